@@ -51,4 +51,4 @@ def trade_columns(payload: str = "payload") -> list[Column]:
 
 def decimal_text(text: Column) -> Column:
     """A number written as text (surrounding spaces ignored) as a double, else null."""
-    return F.try_cast(F.trim(text), "decimal(38,10)").cast("double")
+    return F.trim(text).try_cast("decimal(38,10)").cast("double")
