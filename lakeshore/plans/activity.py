@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from lakeshore.operators.running import running_aggregates
 from lakeshore.session import run_folder
+from lakeshore.plans.sqltext import naive_utc
 from lakeshore.sources.tables import read_table
 
 NUMERIC_COLUMNS = [
@@ -175,11 +176,13 @@ best AS (
 )
 """
 
-IDLE_STREAKS_SQL = _IDLE_RUNS_CTE + """
+IDLE_STREAKS_SQL = naive_utc(
+    _IDLE_RUNS_CTE + """
 SELECT user_name, work_day, CAST(longest_run AS INTEGER) AS longest_run, streak_start
 FROM best WHERE streak_start IS NOT NULL
-"""
-
+""",
+    columns=['streak_start'],
+)
 
 def activity_hours_report(spark: SparkSession, base_dir: str, penalty: str = "0.5", n: int = 6) -> DataFrame:
     """Each user's working hours per day (last minus first sample, rounded half-up
@@ -317,9 +320,12 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
     )
 
 
-ACTIVITY_PARTITIONED_WRITE_SQL = """
+ACTIVITY_PARTITIONED_WRITE_SQL = naive_utc(
+    """
 SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS work_day, lower(trim(technology)) AS tech FROM activity_log
-"""
+""",
+    columns=['date_time'],
+)
 
 SAMPLE_SCHEMA = T.StructType(
     [

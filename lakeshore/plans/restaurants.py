@@ -34,6 +34,7 @@ from lakeshore.operators.documents import (
 )
 from lakeshore.operators.relational import matches_ci, sample_n
 from lakeshore.session import run_folder
+from lakeshore.plans.sqltext import naive_utc
 from lakeshore.sources.tables import read_table
 
 CLOCK = dt.datetime(2026, 3, 30, 0, 0, tzinfo=dt.timezone.utc)
@@ -126,11 +127,13 @@ def restaurant_position_match(spark: SparkSession, base_dir: str, index: int = 1
     )
 
 
-RESTAURANT_POSITION_MATCH_SQL = """
+RESTAURANT_POSITION_MATCH_SQL = naive_utc(
+    """
 SELECT restaurant_id, grades[2].graded_on AS graded_on, grades[2].grade AS grade, grades[2].score AS score
 FROM restaurants WHERE len(grades) >= 2 AND grades[2].score > 20
-"""
-
+""",
+    columns=['graded_on'],
+)
 
 def restaurant_field_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether optional fields exist in each restaurant's extras and the JSON
@@ -170,12 +173,14 @@ def restaurant_reshape(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-RESTAURANT_RESHAPE_SQL = """
+RESTAURANT_RESHAPE_SQL = naive_utc(
+    """
 SELECT restaurant_id, name, address.street AS street, address.zipcode AS zipcode, nullif(borough, 'Missing') AS borough,
        list_transform(grades, lambda g: CASE WHEN g IS NULL THEN NULL ELSE {'graded_on': g.graded_on, 'grade': g.grade} END) AS grades
 FROM restaurants
-"""
-
+""",
+    grade_arrays_without_score=['grades'],
+)
 
 def restaurant_grades_unwind(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per grade entry with its position; restaurants without grades keep one row."""
@@ -186,14 +191,16 @@ def restaurant_grades_unwind(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-RESTAURANT_GRADES_UNWIND_SQL = """
+RESTAURANT_GRADES_UNWIND_SQL = naive_utc(
+    """
 SELECT restaurant_id, cuisine, CAST(i - 1 AS INTEGER) AS idx, grades[i].graded_on AS graded_on,
        grades[i].grade AS grade, grades[i].score AS score
 FROM restaurants, LATERAL (SELECT unnest(range(1, len(grades) + 1)) AS i) WHERE len(grades) > 0
 UNION ALL
 SELECT restaurant_id, cuisine, NULL, NULL, NULL, NULL FROM restaurants WHERE grades IS NULL OR len(grades) = 0
-"""
-
+""",
+    columns=['graded_on'],
+)
 
 def restaurant_array_access(spark: SparkSession, base_dir: str) -> DataFrame:
     """Element access and truth tests over each restaurant's grade texts."""
@@ -243,6 +250,8 @@ WITH c AS (
          lower(regexp_replace(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), ' {2,}', ' ', 'g')) AS clean
   FROM restaurants
 )
+
+
 SELECT restaurant_id, clean, substring(clean, 1, 1) AS initial, CAST(length(name) AS INTEGER) AS n_chars,
        CAST(octet_length(encode(name)) AS INTEGER) AS n_bytes, clean || ' #' || restaurant_id AS label
 FROM c
@@ -337,15 +346,17 @@ def restaurant_grade_replace(spark: SparkSession, base_dir: str, match: str = "Z
     )
 
 
-RESTAURANT_GRADE_REPLACE_SQL = """
+RESTAURANT_GRADE_REPLACE_SQL = naive_utc(
+    """
 SELECT restaurant_id,
   list_transform(grades, lambda g, i: CASE WHEN i = list_position(list_transform(grades, lambda x: x.grade), 'Z')
       THEN {'graded_on': g.graded_on, 'grade': 'C', 'score': g.score} ELSE g END) AS grades_first,
   list_transform(grades, lambda g: CASE WHEN g.grade = 'Z'
       THEN {'graded_on': g.graded_on, 'grade': 'C', 'score': g.score} ELSE g END) AS grades_all
 FROM restaurants
-"""
-
+""",
+    grade_arrays=['grades_first', 'grades_all'],
+)
 
 def restaurant_tag_add_to_set(spark: SparkSession, base_dir: str, values=("wifi", "late")) -> DataFrame:
     """Add each listed tag where absent, keeping the duplicates already there."""
@@ -393,19 +404,23 @@ def restaurant_grade_push(
     return r.select("restaurant_id", push_sorted(F.col("grades"), new, 0, "score", keep).alias("grades"))
 
 
-RESTAURANT_GRADE_PUSH_SQL = """
+RESTAURANT_GRADE_PUSH_SQL = naive_utc(
+    """
 WITH a AS (
   SELECT restaurant_id,
          list_concat([{'graded_on': TIMESTAMPTZ '2026-03-30 00:00:00+00', 'grade': 'A', 'score': 10}],
                      COALESCE(grades, [])) AS arr
   FROM restaurants
 )
+
+
 SELECT restaurant_id,
   list_transform(list_sort(list_transform(arr, lambda g, i: {'k0': g.score IS NULL, 'k1': -g.score, 'k2': i, 'e': g})),
                  lambda s: s.e)[1:3] AS grades
 FROM a
-"""
-
+""",
+    grade_arrays=['grades'],
+)
 
 def restaurant_update_where(
     spark: SparkSession, base_dir: str, clock: dt.datetime = CLOCK, first_only: bool = False
@@ -427,14 +442,16 @@ def restaurant_update_where(
     )
 
 
-RESTAURANT_UPDATE_WHERE_SQL = """
+RESTAURANT_UPDATE_WHERE_SQL = naive_utc(
+    """
 SELECT restaurant_id,
   CASE WHEN cuisine = 'Other' THEN 'Unclassified' ELSE cuisine END AS cuisine,
   CASE WHEN cuisine = 'Other' THEN TIMESTAMPTZ '2026-03-30 00:00:00+00' END AS updated_at,
   CASE WHEN cuisine = 'Other' THEN CAST(least(10, COALESCE(list_min(list_transform(grades, lambda g: g.score)), 10)) AS INTEGER) END AS min_score
 FROM restaurants
-"""
-
+""",
+    columns=['updated_at'],
+)
 
 def restaurant_rename_unset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rename borough to district everywhere; unset extras on bakeries."""
@@ -471,11 +488,14 @@ def restaurant_delete_where(spark: SparkSession, base_dir: str, out: str | None
     return spark.read.schema(snapshot.schema).parquet(out)
 
 
-RESTAURANT_DELETE_WHERE_SQL = """
+RESTAURANT_DELETE_WHERE_SQL = naive_utc(
+    """
 SELECT restaurant_id,
   CASE WHEN address IS NULL THEN NULL ELSE
     {'building': address.building, 'street': address.street, 'zipcode': address.zipcode,
      'coord': CASE WHEN len(address.coord) = 0 THEN NULL ELSE address.coord END} END AS address,
   grades
 FROM restaurants WHERE grades IS NULL OR len(grades) > 0
-"""
+""",
+    grade_arrays=['grades'],
+)
\ No newline at end of file

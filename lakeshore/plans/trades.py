@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, parse_time, trade_columns
 from lakeshore.operators.running import DEFAULT_CHUNK_WIDTH, running_aggregates
+from lakeshore.session import run_folder
+from lakeshore.plans.sqltext import naive_utc
 from lakeshore.sources.tables import read_table
+from lakeshore.streaming.jobs import TRADE_FEED_SCHEMA, start_landing, start_microbatch_counts, start_type_split
+from lakeshore.streaming.sources import run_to_end, table_stream
 from lakeshore.streaming.windows import sliding_totals, tumbling_totals
 
 
@@ -319,3 +323,55 @@ LEFT JOIN LATERAL (
   ORDER BY p.amount DESC, p.msg_offset ASC LIMIT 1
 ) r ON TRUE
 """
+
+
+# --- streaming sinks ----------------------------------------------------------
+
+def _feed_stream(spark: SparkSession, base_dir: str):
+    return table_stream(spark, base_dir, "trade_feed", TRADE_FEED_SCHEMA)
+
+
+def trade_type_split(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Label each trade buy, sell or other and route it to its label's folder
+    through a checkpointed streaming file sink; returns the routed rows."""
+    out = out or run_folder(spark, "trades_by_type")
+    run_to_end(start_type_split(_feed_stream(spark, base_dir), f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}))
+    back = spark.read.parquet(f"{out}/data")
+    return back.select("msg_offset", "label", "payload")
+
+
+TRADE_TYPE_SPLIT_SQL = """
+SELECT msg_offset,
+  CASE upper(trim(CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.Type') END))
+    WHEN 'BUY' THEN 'buy' WHEN 'SELL' THEN 'sell' ELSE 'other' END AS label,
+  payload
+FROM trade_feed
+"""
+
+
+def trade_feed_landing(spark: SparkSession, base_dir: str, rows_per_file: int = 100, out: str | None = None) -> DataFrame:
+    """Land the trade stream in files of at most ``rows_per_file`` records with a
+    checkpoint; returns every landed record."""
+    out = out or run_folder(spark, "trade_landing")
+    run_to_end(
+        start_landing(_feed_stream(spark, base_dir), f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}, rows_per_file)
+    )
+    return spark.read.parquet(f"{out}/data").select("msg_offset", "msg_key", "payload", "ingested_at")
+
+
+TRADE_FEED_LANDING_SQL = naive_utc(
+    "SELECT msg_offset, msg_key, payload, ingested_at FROM trade_feed",
+    columns=['ingested_at'],
+)
+
+def trade_microbatch_counts(
+    spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Trades per broker within each micro-batch of the feed stream, with no state
+    carried between batches; one row per (batch_id, broker)."""
+    out = out or run_folder(spark, "trade_batch_counts")
+    feed = _feed_stream(spark, base_dir)
+    run_to_end(start_microbatch_counts(feed, f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}))
+    return spark.read.schema("broker string, trades bigint, batch_id bigint").parquet(f"{out}/data/batch-*").select(
+        "batch_id", "broker", "trades"
+    )
