@@ -89,14 +89,24 @@ def trade_window_report(
 ) -> DataFrame:
     """Window totals with a 30-minute watermark, evaluated exactly in arrival order.
 
-    The watermark a message meets is the greatest valid creation time among the
-    messages that arrived before it. A message whose window ended at or before
-    that watermark minus the delay is too late and is not counted. The running
+    See ``arrival_watermarked_totals``. The streaming form of the same job is
+    ``lakeshore.streaming.jobs.start_trade_window_stream``.
+    """
+    return arrival_watermarked_totals(timed_trades(spark, base_dir), size, delay_minutes, chunk_width)
+
+
+def arrival_watermarked_totals(
+    timed: DataFrame, size: str = "15 minutes", delay_minutes: int = 30, chunk_width: int = DEFAULT_CHUNK_WIDTH
+) -> DataFrame:
+    """Tumbling BUY and SELL totals where each message meets the watermark of the
+    messages that arrived before it.
+
+    The watermark a message meets is the greatest creation time among messages
+    with a smaller offset. A message whose window ended at or before that
+    watermark minus the delay is too late and is not counted. The running
     maximum over the whole feed is computed in offset chunks (see
-    ``running_aggregates``), so no task holds the whole feed. The streaming form
-    of the same job is ``lakeshore.streaming.jobs.start_trade_window_stream``.
+    ``running_aggregates``), so no task holds the whole feed.
     """
-    timed = timed_trades(spark, base_dir)
     with_mark = running_aggregates(
         timed,
         keys=[],
