@@ -23,7 +23,7 @@ def unit_hash(seed: int, *cols: str) -> Column:
     """A pseudo-random number in [0, 1) from ``seed`` and the key columns; the
     same key always gets the same number, under any partitioning or row order."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(_UNIT)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_UNIT)
 
 
 def hash_split(
