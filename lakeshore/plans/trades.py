@@ -16,7 +16,7 @@ from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, parse_t
 from lakeshore.operators.running import DEFAULT_CHUNK_WIDTH, running_aggregates
 from lakeshore.session import run_folder
 from lakeshore.plans.sqltext import naive_utc
-from lakeshore.sources.tables import read_table
+from lakeshore.sources.tables import read_table, spread
 from lakeshore.streaming.jobs import TRADE_FEED_SCHEMA, start_landing, start_microbatch_counts, start_type_split
 from lakeshore.streaming.sources import run_to_end, table_stream
 from lakeshore.streaming.windows import sliding_totals, tumbling_totals
@@ -24,7 +24,7 @@ from lakeshore.streaming.windows import sliding_totals, tumbling_totals
 
 def trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trade feed with decoded fields next to the offset."""
-    feed = read_table(spark, base_dir, "trade_feed")
+    feed = spread(read_table(spark, base_dir, "trade_feed"))
     return feed.select("msg_offset", *trade_columns("payload"))
 
 
@@ -146,7 +146,7 @@ FROM counted GROUP BY 1, 2
 def trade_time_parse(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
     """Parse each message's creation time, telling a missing time from an
     unparsable one and keeping the raw text of failures."""
-    feed = read_table(spark, base_dir, "trade_feed")
+    feed = spread(read_table(spark, base_dir, "trade_feed"))
     raw = decode_trade(F.col("payload"))["CreatedTime"]
     return (
         feed.select("msg_offset", raw.alias("raw"))

@@ -20,3 +20,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of ``base_dir`` in a UTC session."""
     use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a skinny scan over the cluster's cores before CPU-heavy row work.
+
+    A table stored as one large file yields one scan task, and parsing or
+    tokenising its rows would then run on one core. When the scan has fewer
+    partitions than the cluster has cores, rows are dealt round-robin over that
+    many partitions; a table of many files is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
