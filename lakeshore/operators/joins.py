@@ -106,14 +106,3 @@ def greater_than_any(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> D
 def semi_join(df: DataFrame, sub: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Rows of ``df`` with at least one match in ``sub`` (IN / EXISTS); each once."""
     return df.join(sub, on, "left_semi")
-
-
-def cogroup_lists(left: DataFrame, right: DataFrame, key: str, lval: str, rval: str) -> DataFrame:
-    """Per key from either side, the sorted value lists of both (empty when absent)."""
-    l = left.groupBy(key).agg(F.sort_array(F.collect_list(lval)).alias("left_values"))
-    r = right.groupBy(key).agg(F.sort_array(F.collect_list(rval)).alias("right_values"))
-    return l.join(r, key, "full").select(
-        key,
-        F.coalesce("left_values", F.array().cast(l.schema["left_values"].dataType)).alias("left_values"),
-        F.coalesce("right_values", F.array().cast(r.schema["right_values"].dataType)).alias("right_values"),
-    )

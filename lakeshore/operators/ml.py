@@ -148,3 +148,30 @@ def confusion_counts(scored: DataFrame, label: str, prediction: str, classes: Se
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("count", F.lit(0)).alias("count")
     )
+
+
+def linear_batch_scorer(features: Sequence[str], coefficients, intercept: float, out: str, digits: int = 2):
+    """A ``mapInPandas`` function scoring Arrow batches with a linear model.
+
+    The coefficients travel with the function to every task (a handful of
+    numbers); each batch is scored with one matrix product and rounded half-up
+    to ``digits`` places.
+    """
+    import numpy as np
+
+    coef = np.asarray(list(coefficients), dtype="float64")
+    scale = 10.0**digits
+
+    def score(batches):
+        for frame in batches:
+            x = frame[list(features)].to_numpy(dtype="float64")
+            raw = x @ coef + intercept
+            frame[out] = np.sign(raw) * np.floor(np.abs(raw) * scale + 0.5) / scale
+            yield frame
+
+    return score
+
+
+def apply_python_batches(df: DataFrame, fn, schema) -> DataFrame:
+    """Run a Python function over Arrow batches of every partition (``mapInPandas``)."""
+    return df.mapInPandas(fn, schema)

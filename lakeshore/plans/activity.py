@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshore.operators.running import running_aggregates
 from lakeshore.session import run_folder
@@ -326,14 +325,3 @@ SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS work_day, lower(trim(techn
 """,
     columns=['date_time'],
 )
-
-SAMPLE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_name", T.StringType()),
-        T.StructField("date_time", T.TimestampType()),
-        T.StructField("boot_time", T.StringType()),
-        T.StructField("keyboard", T.DoubleType()),
-        T.StructField("mouse", T.DoubleType()),
-        T.StructField("technology", T.StringType()),
-    ]
-)

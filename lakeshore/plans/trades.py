@@ -19,6 +19,7 @@ from lakeshore.plans.sqltext import naive_utc
 from lakeshore.sources.tables import read_table, spread
 from lakeshore.streaming.jobs import TRADE_FEED_SCHEMA, start_landing, start_microbatch_counts, start_type_split
 from lakeshore.streaming.sources import run_to_end, table_stream
+from lakeshore.streaming.state import RUNNING_OUTPUT_SCHEMA, running_by_broker
 from lakeshore.streaming.windows import sliding_totals, tumbling_totals
 
 
@@ -374,9 +375,7 @@ TRADE_FEED_LANDING_SQL = naive_utc(
     columns=['ingested_at'],
 )
 
-def trade_microbatch_counts(
-    spark: SparkSession, base_dir: str, out: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def trade_microbatch_counts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Trades per broker within each micro-batch of the feed stream, with no state
     carried between batches; one row per (batch_id, broker)."""
     out = out or run_folder(spark, "trade_batch_counts")
@@ -385,3 +384,45 @@ def trade_microbatch_counts(
     return spark.read.schema("broker string, trades bigint, batch_id bigint").parquet(f"{out}/data/batch-*").select(
         "batch_id", "broker", "trades"
     )
+
+
+def broker_running_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Per-record running sum, count, minimum, maximum, mean and extreme record
+    per broker, computed on the trade stream with keyed state.
+
+    Each micro-batch's emitted rows go to their own folder (replaced whole on a
+    replay); the result is every emitted row. Equal to the batch running jobs
+    when messages arrive in offset order.
+    """
+    out = out or run_folder(spark, "broker_running_stream")
+    trades_stream = _feed_stream(spark, base_dir).select("msg_offset", *trade_columns("payload"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/data/batch-{batch_id}")
+
+    query = (
+        running_by_broker(trades_stream).writeStream.outputMode("append")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return spark.read.schema(RUNNING_OUTPUT_SCHEMA).parquet(f"{out}/data/batch-*")
+
+
+BROKER_RUNNING_STREAM_SQL = _TRADES_CTE + """
+, b AS (SELECT * FROM timed WHERE broker IS NOT NULL)
+SELECT m.msg_offset, m.broker, m.created_time, m.amount,
+       COALESCE(SUM(m.amount) OVER w, 0) AS running_sum, COUNT(m.amount) OVER w AS running_count,
+       MIN(m.amount) OVER w AS running_min, MAX(m.amount) OVER w AS running_max,
+       CASE WHEN COUNT(m.amount) OVER w > 0 THEN (SUM(m.amount) OVER w) / (COUNT(m.amount) OVER w) END AS running_avg,
+       r.msg_offset AS max_offset, r.created_time AS max_created_time, r.type AS max_type, r.amount AS max_amount
+FROM b m
+LEFT JOIN LATERAL (
+  SELECT * FROM b p
+  WHERE p.broker = m.broker AND p.msg_offset <= m.msg_offset AND p.amount IS NOT NULL
+  ORDER BY p.amount DESC, p.msg_offset ASC LIMIT 1
+) r ON TRUE
+WINDOW w AS (PARTITION BY m.broker ORDER BY m.msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

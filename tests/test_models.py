@@ -124,3 +124,11 @@ def test_quote_score_requests_answers_every_request(spark, sf_small):
     assert all((r.value is None) == (r.status == 400) for r in rows)
     xml = quotes.quote_score_requests(spark, sf_small, fmt="xml").first().body
     assert xml.startswith("<ROW>") and "<status>" in xml
+
+
+def test_batch_scoring_matches_stream_scoring(spark, sf_small):
+    batch = {(r.symbol, r.bar_time, r.open, r.volume): r.predicted_close for r in quotes.quote_batch_scoring(spark, sf_small).collect()}
+    stream = quotes.quote_feed_scoring(spark, sf_small).collect()
+    assert len(batch) > 0
+    for r in stream:
+        assert batch[(r.symbol, r.bar_time, r.open, r.volume)] == pytest.approx(r.predicted_close, abs=0.0101)

@@ -126,3 +126,35 @@ def test_landing_rolls_files(spark):
     counts = [spark.read.parquet(os.path.join(out, f)).count() for f in files]
     assert max(counts) <= 4 and sum(counts) == len(rows)
     assert sorted(r["msg_offset"] for r in spark.read.parquet(out).collect()) == list(range(len(rows)))
+
+
+def test_keyed_state_stream_matches_batch_jobs_across_batches(spark, sf_tiny):
+    from lakeshore.plans import trades as T
+    from lakeshore.streaming.state import running_by_broker
+
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    src = os.path.join(root, "in")
+    os.makedirs(src)
+    feed = spark.read.parquet(os.path.join(sf_tiny, "trade_feed.parquet")).orderBy("msg_offset").collect()
+    step = len(feed) // 4 + 1
+    _write_batches(spark, src, [feed[i:i + step] for i in range(0, len(feed), step)])
+    stream = file_stream(spark, src + "/*", TRADE_FEED_SCHEMA, max_files_per_trigger=1)
+    decoded = stream.select("msg_offset", *trade_columns("payload"))
+    out = os.path.join(root, "out")
+
+    def write_batch(batch, batch_id):
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch-{batch_id}"))
+
+    q = (running_by_broker(decoded).writeStream.outputMode("append").foreachBatch(write_batch)
+         .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
+    run_to_end(q)
+    got = {r.msg_offset: r for r in spark.read.parquet(os.path.join(out, "batch-*")).collect()}
+    assert len(os.listdir(out)) >= 4
+    sums = {r.msg_offset: r.running_amount for r in T.broker_running_sum(spark, sf_tiny).collect()}
+    mm = {r.msg_offset: (r.running_min, r.running_max) for r in T.broker_running_min_max(spark, sf_tiny).collect()}
+    best = {r.msg_offset: (r.max_offset, r.max_amount, r.max_type) for r in T.broker_running_extreme_record(spark, sf_tiny).collect()}
+    assert set(got) == set(sums)
+    for off, r in got.items():
+        assert r.running_sum == sums[off]
+        assert (r.running_min, r.running_max) == mm[off]
+        assert (r.max_offset, r.max_amount, r.max_type) == best[off]
