@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.documents import (
@@ -32,7 +32,7 @@ from lakeshore.operators.documents import (
     push_sorted,
     replace_field,
 )
-from lakeshore.operators.relational import matches_ci, sample_n
+from lakeshore.operators.relational import matches_ci, sample_n, top_k_per_group
 from lakeshore.session import run_folder
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.sources.tables import read_table
@@ -284,7 +284,8 @@ def restaurant_pair_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per borough, the most frequent 'cuisine - street' pair (smallest text on ties).
 
     The user aggregate's state (pair counts) is a grouped count, partially
-    aggregated before the shuffle; the final step ranks each borough's pairs.
+    aggregated before the shuffle; the final step keeps each borough's best pair,
+    first within salted sub-groups so a borough with many pairs is split.
     """
     r = _restaurants(spark, base_dir)
     pair = F.concat(F.col("cuisine"), F.lit(" - "), F.col("address.street"))
@@ -292,10 +293,10 @@ def restaurant_pair_mode(spark: SparkSession, base_dir: str) -> DataFrame:
         r.select("borough", pair.alias("pair")).where(F.col("pair").isNotNull())
         .groupBy("borough", "pair").agg(F.count(F.lit(1)).alias("pair_count"))
     )
-    w = Window.partitionBy("borough").orderBy(F.col("pair_count").desc(), F.col("pair"))
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-        "borough", F.col("pair").alias("top_pair"), "pair_count"
+    top = top_k_per_group(
+        counts, ["borough"], [F.col("pair_count").desc(), F.col("pair")], 1, F.xxhash64("pair"), rank="_r"
     )
+    return top.select("borough", F.col("pair").alias("top_pair"), "pair_count")
 
 
 RESTAURANT_PAIR_MODE_SQL = """

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, not_in
-from lakeshore.operators.running import running_aggregates
+from lakeshore.operators.running import rank_by_value, running_aggregates
 from lakeshore.operators.relational import keep_latest_n, like, page_rows, row_positions, top_k_per_group
 from lakeshore.sources.tables import read_table
 
@@ -583,18 +583,14 @@ FROM buyers b
 # --- ranking, ordering and paging -------------------------------------------
 
 def purchase_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row number, rank and dense rank of each buyer's purchases by amount."""
-    p = _purchases(spark, base_dir)
-    order = [F.col("purch_amt").desc_nulls_last()]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    return p.select(
-        "ord_no",
-        "customer_id",
-        "purch_amt",
-        F.row_number().over(Window.partitionBy("customer_id").orderBy(*order, F.col("ord_no"))).alias("row_num"),
-        F.rank().over(w).alias("rnk"),
-        F.dense_rank().over(w).alias("dense_rnk"),
-    )
+    """Row number, rank and dense rank of each buyer's purchases by amount
+    (descending, nulls last; row numbers break ties by order number).
+
+    Buyers are skewed, so the ranks come from chunked running counts over the
+    amount order (``rank_by_value``) rather than one window per buyer.
+    """
+    p = _purchases(spark, base_dir).select("ord_no", "customer_id", "purch_amt")
+    return rank_by_value(p, ["customer_id"], "purch_amt", "ord_no")
 
 
 PURCHASE_RANKINGS_SQL = """

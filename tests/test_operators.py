@@ -176,3 +176,28 @@ def test_json_presence_and_type(spark):
     assert [(r.h, r.t, r.d) for r in out] == [
         (True, "number", False), (True, "string", True), (True, "null", False), (False, None, False), (True, "array", False)
     ]
+
+
+def test_rank_by_value_matches_window_ranks_with_hot_key(spark):
+    from decimal import Decimal
+
+    from lakeshore.operators.running import rank_by_value
+
+    rng = random.Random(21)
+    rows = []
+    for i in range(500):
+        key = 1 if rng.random() < 0.5 else rng.randint(2, 6)
+        amt = None if rng.random() < 0.08 else Decimal(rng.choice([100, 250, 250, 999, 1500, 7000])) / 100
+        rows.append((i, key, amt))
+    df = spark.createDataFrame(rows, "ord_no long, customer_id long, purch_amt decimal(12,2)")
+    got = {r.ord_no: (r.row_num, r.rnk, r.dense_rnk) for r in rank_by_value(df, ["customer_id"], "purch_amt", "ord_no", chunk_width=300).collect()}
+    order = [F.col("purch_amt").desc_nulls_last()]
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    want_df = df.select(
+        "ord_no",
+        F.row_number().over(Window.partitionBy("customer_id").orderBy(*order, "ord_no")).alias("a"),
+        F.rank().over(w).alias("b"),
+        F.dense_rank().over(w).alias("c"),
+    )
+    want = {r.ord_no: (r.a, r.b, r.c) for r in want_df.collect()}
+    assert got == want
