@@ -107,10 +107,7 @@ def _user_day_runs(log: DataFrame, n: int) -> DataFrame:
     """
     idle = (F.col("keyboard") == 0) & (F.col("mouse") == 0)
     rows = log.select(
-        "user_name",
-        "date_time",
-        "keyboard",
-        "mouse",
+        "*",
         utc_day(F.col("date_time")).alias("work_day"),
         F.unix_micros("date_time").alias("_t"),
         F.coalesce(idle, F.lit(False)).alias("_idle"),
@@ -122,6 +119,7 @@ def _user_day_runs(log: DataFrame, n: int) -> DataFrame:
         {"_busy_before": ("count", F.when(~F.col("_idle"), F.lit(1)))},
         chunk_width=CHUNK_MICROS,
         tie_order=[F.col("keyboard").asc_nulls_first(), F.col("mouse").asc_nulls_first()],
+        deduplicate=True,
     )
     runs = counted.groupBy("user_name", "work_day", F.when(F.col("_idle"), F.col("_busy_before")).alias("_run")).agg(
         F.min("date_time").alias("_first"),
@@ -136,17 +134,16 @@ def _user_day_runs(log: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _distinct_log(spark, base_dir) -> DataFrame:
-    # Whole-row duplicates are dropped; the six activity columns are then projected.
-    return _log(spark, base_dir).distinct().select(
-        "user_name", "date_time", "boot_time", "keyboard", "mouse", "technology"
-    )
+def _activity_rows(spark, base_dir) -> DataFrame:
+    # Whole rows: repeated rows are dropped inside the chunked pass, on the same
+    # shuffle that groups the samples by user, day and hour.
+    return _log(spark, base_dir)
 
 
 def idle_streaks(spark: SparkSession, base_dir: str, n: int = 6) -> DataFrame:
     """User days containing ``n`` consecutive idle samples, with the longest idle
     run and the start of the first qualifying run."""
-    days = _user_day_runs(_distinct_log(spark, base_dir), n)
+    days = _user_day_runs(_activity_rows(spark, base_dir), n)
     return days.where(F.col("streak_start").isNotNull()).select("user_name", "work_day", "longest_run", "streak_start")
 
 
@@ -190,7 +187,7 @@ def activity_hours_report(spark: SparkSession, base_dir: str, penalty: str = "0.
     One scan of the log: the six activity columns are projected once and the
     hours and idle runs both come from the same chunked pass.
     """
-    days = _user_day_runs(_distinct_log(spark, base_dir), n)
+    days = _user_day_runs(_activity_rows(spark, base_dir), n)
     micros = (F.unix_micros("last_seen") - F.unix_micros("first_seen")).cast("decimal(20,0)")
     hours = F.round(micros / F.lit(3_600_000_000), 2)
     penalised = F.col("streak_start").isNotNull()

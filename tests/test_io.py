@@ -124,3 +124,20 @@ def test_price_bar_ingest_quarantines_invalid_rows(spark, odd_dir):
     assert valid.count() + bad.count() == src.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert {os.path.basename(p).split("=")[0] for p in glob.glob(os.path.join(out, "bars", "*"))} == {"symbol"}
+
+
+def test_hours_report_scans_the_log_once(spark, sf_tiny):
+    report = activity.activity_hours_report(spark, sf_tiny)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
+
+
+def test_no_single_partition_windows_in_chunked_jobs(spark, sf_tiny):
+    from lakeshore.plans import sales, trades
+
+    for df in (trades.broker_running_sum(spark, sf_tiny), sales.purchase_rankings(spark, sf_tiny),
+               activity.idle_streaks(spark, sf_tiny)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan
