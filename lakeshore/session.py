@@ -11,6 +11,28 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are planned for on a large cluster. Adaptive execution
+# re-plans shuffles at run time: it coalesces small partitions, splits skewed
+# join partitions and turns joins whose measured side is small into broadcasts.
+SCALE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
+def configure(builder: SparkSession.Builder, settings: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply ``SCALE_SETTINGS`` (overridden by ``settings``) to a session builder."""
+    for key, value in {**SCALE_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, the zone every table is stored in."""

@@ -8,6 +8,7 @@ transformations downstream do not change with the transport.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,6 +57,32 @@ def kafka_stream(
     return reader.load()
 
 
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines of text from a TCP socket as a stream (``value`` column); for
+    development only, as the socket source keeps no replayable offsets."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def start_kafka_sink(
+    df: DataFrame, bootstrap_servers: str, topic: str, key: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish each row as a keyed JSON message to ``topic``. Needs the Spark
+    Kafka connector; the checkpoint makes restarts resume after the last
+    committed batch."""
+    messages = df.select(
+        F.col(key).cast("string").alias("key"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value")
+    )
+    writer = (
+        messages.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` query has processed all input, re-raising
     any failure of the query."""
