@@ -141,3 +141,50 @@ def test_no_single_partition_windows_in_chunked_jobs(spark, sf_tiny):
                activity.idle_streaks(spark, sf_tiny)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
+
+
+def test_json_reader_accepts_whole_file_arrays(spark):
+    from lakeshore.sources.files import scan_json
+
+    folder = _scratch()
+    with open(os.path.join(folder, "bars.json"), "w") as fh:
+        fh.write('[\n {"symbol": "AAA", "bar_date": "2025-01-02", "open": 1.5, "volume": 10},\n'
+                 ' {"symbol": "BBB", "bar_date": "2025-01-03", "open": null, "volume": 7}\n]\n')
+    rows = scan_json(spark, os.path.join(folder, "*.json"), prices.PRICE_BAR_SCHEMA, multiline=True).collect()
+    assert [(r.symbol, r.open, r.volume) for r in rows] == [("AAA", 1.5, 10), ("BBB", None, 7)]
+    assert rows[0].bar_date == dt.date(2025, 1, 2)
+
+
+def test_lookup_table_rejects_bad_rows(spark):
+    import pytest
+
+    from lakeshore.plans.sales import GRADE_BAND_SCHEMA, lookup_table
+
+    for bad in ([], [(100, None)], [("100", "bronze")], [(100, "bronze", "extra")]):
+        with pytest.raises(ValueError):
+            lookup_table(spark, bad, GRADE_BAND_SCHEMA)
+    assert lookup_table(spark, [(100, "bronze")], GRADE_BAND_SCHEMA).count() == 1
+
+
+def test_details_join_does_not_shuffle_purchases(spark, sf_tiny):
+    from lakeshore.plans import sales
+
+    plan = sales.purchase_details_join(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_republishing_the_same_bars_sends_nothing(spark, sf_tiny):
+    from lakeshore.plans import quotes
+
+    root = os.path.join(_scratch(), "topics")
+    bars = quotes.quote_response_ingest(spark, sf_tiny, topic_root=root)
+    n = bars.count()
+    published = spark.read.parquet(os.path.join(root, "messages"))
+    assert published.count() == n
+    assert {r.topic for r in published.select("topic").distinct().collect()} == {
+        "quotes." + r.symbol for r in bars.select("symbol").distinct().collect()
+    }
+    quotes.quote_response_ingest(spark, sf_tiny, topic_root=root)
+    assert spark.read.parquet(os.path.join(root, "messages")).count() == n
+    rejected = spark.read.parquet(os.path.join(root, "_rejected")).collect()
+    assert all(r.reason in ("http_status", "unparsable_body", "no_time_series") for r in rejected)
