@@ -1,4 +1,4 @@
-"""Helpers for writing the reference SQL that tests run in DuckDB.
+"""Helpers for writing the SQL statements of job results that tests run in DuckDB.
 
 DuckDB returns stored UTC instants as zoned timestamps; Spark in a UTC session
 returns naive UTC wall times. ``naive_utc`` rewrites chosen output columns (and

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL run on the small table set full of nulls, repeated
+"""Jobs without a SQL statement of their result run on the small table set full of nulls, repeated
 rows and repeated keys, and keep their basic guarantees there."""
 
 import pytest

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it must agree with DuckDB.
+"""Every query that has a SQL statement of its result beside it must agree with DuckDB.
 
 A query function ``name`` in ``lakeshore.plans.<module>`` is paired with the
 constant ``NAME_SQL`` of the same module. Each pair runs on the scale-0.01
