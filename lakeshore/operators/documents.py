@@ -110,7 +110,11 @@ def push_sorted(arr: Column, new: Column, position: int, sort_field: str, keep:
     with nulls last, then keep the first ``keep`` elements (push with each,
     position, sort and slice, applied in that order)."""
     base = elements(arr)
-    inserted = F.concat(F.slice(base, 1, position), F.array(new), F.slice(base, position + 1, F.size(base) + 1)) if position > 0 else F.concat(F.array(new), base)
+    if position > 0:
+        tail = F.slice(base, position + 1, F.greatest(F.size(base), F.lit(1)))
+        inserted = F.concat(F.slice(base, 1, position), F.array(new), tail)
+    else:
+        inserted = F.concat(F.array(new), base)
     keyed = F.transform(
         inserted,
         lambda e, i: F.struct(
@@ -138,3 +142,13 @@ def json_value_type(variant_value: Column) -> Column:
 def has_key(json_text: Column, key: str) -> Column:
     """The JSON object text has ``key``, even when its value is null."""
     return F.coalesce(F.array_contains(F.json_object_keys(json_text), key), F.lit(False))
+
+
+def concat_arrays(*arrays: Column) -> Column:
+    """The arrays joined end to end; a null array counts as empty."""
+    return F.concat(*[elements(a) for a in arrays])
+
+
+def array_total(arr: Column) -> Column:
+    """Sum of the non-null numeric elements (0 for an empty or null array)."""
+    return F.aggregate(elements(arr), F.lit(0).cast("double"), lambda acc, x: acc + F.coalesce(x.cast("double"), F.lit(0.0)))

@@ -58,10 +58,18 @@ def _active(col: str) -> F.Column:
     return F.coalesce(F.col(col), F.lit(0.0)) != 0
 
 
-def inactive_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Users none of whose samples shows keyboard or mouse input (null counts as none)."""
+def inactive_users(spark: SparkSession, base_dir: str, literal: bool = False) -> DataFrame:
+    """Users none of whose samples shows keyboard or mouse input (null counts as none).
+
+    With ``literal`` a user is inactive only when every keyboard and mouse value
+    is null (a count of non-null values of zero), the narrower older rule.
+    """
+    if literal:
+        active = F.col("keyboard").isNotNull() | F.col("mouse").isNotNull()
+    else:
+        active = _active("keyboard") | _active("mouse")
     g = _log(spark, base_dir).groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("samples"), F.count_if(_active("keyboard") | _active("mouse")).alias("_active")
+        F.count(F.lit(1)).alias("samples"), F.count_if(active).alias("_active")
     )
     return g.where(F.col("_active") == 0).select("user_name", "samples")
 
@@ -72,13 +80,20 @@ HAVING count(*) FILTER (WHERE COALESCE(keyboard, 0) <> 0 OR COALESCE(mouse, 0) <
 """
 
 
-def late_arrivals(spark: SparkSession, base_dir: str, cutoff: str = "08:30") -> DataFrame:
-    """Distinct sessions whose boot time of day is strictly after ``cutoff`` (HH:mm)."""
+def late_arrivals(spark: SparkSession, base_dir: str, cutoff: str = "08:30", literal: bool = False) -> DataFrame:
+    """Distinct sessions whose boot time of day is strictly after ``cutoff`` (HH:mm).
+
+    With ``literal`` the older rule applies instead: hour after the cutoff hour
+    and minute after the cutoff minute (which misses 08:45 and 09:10).
+    """
     hh, mm = (int(x) for x in cutoff.split(":"))
     boot = F.try_to_timestamp(F.col("boot_time"), F.lit(BOOT_TIME_FORMAT))
     rows = _log(spark, base_dir).select("user_name", boot.alias("boot_time")).where(F.col("boot_time").isNotNull())
-    secs = F.hour("boot_time") * 3600 + F.minute("boot_time") * 60 + F.second("boot_time")
-    late = rows.where(secs > hh * 3600 + mm * 60).distinct()
+    if literal:
+        is_late = (F.hour("boot_time") > hh) & (F.minute("boot_time") > mm)
+    else:
+        is_late = F.hour("boot_time") * 3600 + F.minute("boot_time") * 60 + F.second("boot_time") > hh * 3600 + mm * 60
+    late = rows.where(is_late).distinct()
     return late.select(
         "user_name",
         "boot_time",

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.functions.sql import register_sql_functions
 from lakeshore.operators.ml import assemble, hash_split, regression_metrics
 from lakeshore.plans.activity import write_partitioned
 from lakeshore.session import run_folder
@@ -65,7 +66,7 @@ WITH mb AS (
 
 # --- ingestion and files ------------------------------------------------------
 
-def bar_problem(b=F.col) -> F.Column:
+def bar_problem() -> F.Column:
     """Why a bar is invalid (the first failing rule), or null when it is valid."""
     prices = ["open", "high", "low", "close"]
     missing = F.lit(False)
@@ -157,15 +158,10 @@ COMPRESSED_EXPORT_SQL = "SELECT symbol, bar_date, close FROM price_bars"
 
 # --- chart aggregates ---------------------------------------------------------
 
-def margin_function(spark: SparkSession) -> None:
-    """Register ``margin(a, b) = |a - b|`` (null on null input) as a SQL function."""
-    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION margin(a DOUBLE, b DOUBLE) RETURNS DOUBLE RETURN abs(a - b)")
-
-
 def price_abs_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol, mean and maximum gap between open and close through the
     registered two-argument ``margin`` function."""
-    margin_function(spark)
+    register_sql_functions(spark, ["margin"])
     return spark.sql(
         """
         SELECT symbol, avg(margin(open, close)) AS avg_margin, max(margin(open, close)) AS max_margin,

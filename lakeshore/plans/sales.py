@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.functions.dates import epoch_seconds, iso_week, iso_year, sunday_week
 from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, not_in
 from lakeshore.operators.running import rank_by_value, running_aggregates
 from lakeshore.operators.relational import keep_latest_n, like, page_rows, row_positions, top_k_per_group
@@ -102,7 +103,7 @@ GRADE_BAND_SCHEMA = T.StructType(
 def lookup_table(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
     """A typed table from local rows; empty, null or mistyped rows raise ``ValueError``.
 
-    Meant for small reference tables written in code.
+    Meant for small lookup tables written in code.
     """
     rows = list(rows)
     if not rows:
@@ -138,17 +139,16 @@ def purchase_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar parts of each order date: Sunday-based and ISO weeks, epoch seconds."""
     p = _purchases(spark, base_dir)
     d = F.col("ord_date")
-    doy, dow = F.dayofyear(d), F.dayofweek(d)
     return p.select(
         "ord_no",
         F.year(d).alias("yr"),
         F.month(d).alias("mon"),
-        doy.alias("doy"),
-        dow.alias("dow"),
-        F.floor((doy + 7 - dow) / 7).cast("int").alias("week_sun"),
-        F.weekofyear(d).alias("iso_week"),
-        F.extract(F.lit("YEAROFWEEK"), d).cast("int").alias("iso_year"),
-        F.unix_seconds(F.to_timestamp(d)).alias("epoch_s"),
+        F.dayofyear(d).alias("doy"),
+        F.dayofweek(d).alias("dow"),
+        sunday_week(d).alias("week_sun"),
+        iso_week(d).alias("iso_week"),
+        iso_year(d).alias("iso_year"),
+        epoch_seconds(d).alias("epoch_s"),
         F.date_format(d, "dd/MM/yyyy").alias("label"),
     )
 
