@@ -17,7 +17,14 @@ from lakeshore.operators.running import DEFAULT_CHUNK_WIDTH, running_aggregates
 from lakeshore.session import run_folder
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.sources.tables import read_table, spread
-from lakeshore.streaming.jobs import TRADE_FEED_SCHEMA, start_landing, start_microbatch_counts, start_type_split
+from lakeshore.streaming.jobs import (
+    TRADE_FEED_SCHEMA,
+    latest_window_totals,
+    start_landing,
+    start_microbatch_counts,
+    start_trade_window_stream,
+    start_type_split,
+)
 from lakeshore.streaming.sources import run_to_end, table_stream
 from lakeshore.streaming.state import RUNNING_OUTPUT_SCHEMA, running_by_broker
 from lakeshore.streaming.windows import sliding_totals, tumbling_totals
@@ -386,6 +393,28 @@ def trade_microbatch_counts(spark: SparkSession, base_dir: str, out: str | None
     )
 
 
+def trade_window_stream(
+    spark: SparkSession, base_dir: str, out: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """The window report as a running stream: trades replayed from the feed, a
+    30-minute event-time watermark, updated windows written each micro-batch,
+    and the current totals read back from the update batches.
+
+    Lateness is judged per micro-batch against the watermark of the batches
+    before it, so with the whole feed in one batch nothing is late.
+    """
+    out = out or run_folder(spark, "trade_window_stream")
+    feed = table_stream(spark, base_dir, "trade_feed", TRADE_FEED_SCHEMA, files_per_trigger)
+    run_to_end(start_trade_window_stream(feed, f"{out}/updates", f"{out}/_checkpoint", {"availableNow": True}))
+    updates = spark.read.schema(
+        "window_start timestamp, window_end timestamp, total_buy bigint, total_sell bigint, batch_id bigint"
+    ).parquet(f"{out}/updates/batch-*")
+    return latest_window_totals(updates)
+
+
+TRADE_WINDOW_STREAM_SQL = TRADE_TUMBLING_TOTALS_SQL
+
+
 def broker_running_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Per-record running sum, count, minimum, maximum, mean and extreme record
     per broker, computed on the trade stream with keyed state.

@@ -23,14 +23,16 @@ def file_stream(
     return reader.load(path)
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
+def table_stream(
+    spark: SparkSession, base_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A stored table replayed as a stream of its files.
 
     The stream source lists files by glob pattern; the one-character class
     ``[t]`` makes ``<name>.parquet`` a pattern that matches exactly that name,
     whether it is a single file or a folder of part files.
     """
-    return file_stream(spark, f"{base_dir.rstrip('/')}/{name}.parque[t]", schema)
+    return file_stream(spark, f"{base_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def kafka_stream(
@@ -57,6 +59,29 @@ def kafka_stream(
     return reader.load()
 
 
+def kafka_messages(kafka: DataFrame) -> DataFrame:
+    """Kafka source rows renamed to the message columns the jobs read: topic,
+    kafka_partition, msg_offset, msg_key, msg_value, msg_timestamp."""
+    return kafka.select(
+        "topic",
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("msg_timestamp"),
+    )
+
+
+def kafka_trade_feed(kafka: DataFrame) -> DataFrame:
+    """Kafka source rows as trade-feed rows: msg_offset, msg_key, payload, ingested_at."""
+    return kafka.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("ingested_at"),
+    )
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines of text from a TCP socket as a stream (``value`` column); for
     development only, as the socket source keeps no replayable offsets."""
