@@ -27,8 +27,9 @@ NUMERIC_COLUMNS = [
     "number_of_bytes_sent",
 ]
 
-# Samples of one user-day are processed in chunks of this many microseconds.
-CHUNK_MICROS = 3_600_000_000
+# Samples of one user-day are processed in chunks of this many microseconds
+# (ten minutes), so even the shared account's day is split into 144 chunks.
+CHUNK_MICROS = 600_000_000
 
 BOOT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -320,10 +321,17 @@ def activity_partitioned_write(spark: SparkSession, base_dir: str, out: str | No
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds."""
+def write_partitioned(df: DataFrame, path: str, columns: list[str], files_per_partition: int = 8) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds.
+
+    Rows are shuffled by the partition columns plus a salt of up to
+    ``files_per_partition`` values taken from a hash of the whole row, so a large
+    partition is written by several tasks (as several files) and a rerun
+    places every row in the same file group.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
     (
-        df.repartition(*columns)
+        df.repartition(*columns, salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)

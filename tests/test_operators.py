@@ -201,3 +201,15 @@ def test_rank_by_value_matches_window_ranks_with_hot_key(spark):
     )
     want = {r.ord_no: (r.a, r.b, r.c) for r in want_df.collect()}
     assert got == want
+
+
+def test_global_running_count_with_sparse_order_keys(spark):
+    import lakeshore.operators.running as R
+
+    rng = random.Random(4)
+    keys = sorted(rng.sample(range(1, 1 << 60), 300))
+    df = spark.createDataFrame([(k,) for k in keys], "ord long")
+    out = R.running_aggregates(df, [], "ord", {"before": ("count", F.lit(1))}, global_order=True, include_current=False)
+    got = sorted((r.ord, r.before) for r in out.collect())
+    assert got == [(k, i) for i, k in enumerate(keys)]
+    assert R._global_width(df, "ord", R.DEFAULT_CHUNK_WIDTH) > (keys[-1] - keys[0]) // R.MAX_GLOBAL_CHUNKS
