@@ -190,7 +190,6 @@ def test_rank_by_value_matches_window_ranks_with_hot_key(spark):
         amt = None if rng.random() < 0.08 else Decimal(rng.choice([100, 250, 250, 999, 1500, 7000])) / 100
         rows.append((i, key, amt))
     df = spark.createDataFrame(rows, "ord_no long, customer_id long, purch_amt decimal(12,2)")
-    got = {r.ord_no: (r.row_num, r.rnk, r.dense_rnk) for r in rank_by_value(df, ["customer_id"], "purch_amt", "ord_no", chunk_width=300).collect()}
     order = [F.col("purch_amt").desc_nulls_last()]
     w = Window.partitionBy("customer_id").orderBy(*order)
     want_df = df.select(
@@ -200,7 +199,9 @@ def test_rank_by_value_matches_window_ranks_with_hot_key(spark):
         F.dense_rank().over(w).alias("c"),
     )
     want = {r.ord_no: (r.a, r.b, r.c) for r in want_df.collect()}
-    assert got == want
+    for chunks in (1, 3, 1000):
+        ranked = rank_by_value(df, ["customer_id"], "purch_amt", "ord_no", max_chunks_per_key=chunks)
+        assert {r.ord_no: (r.row_num, r.rnk, r.dense_rnk) for r in ranked.collect()} == want
 
 
 def test_global_running_count_with_sparse_order_keys(spark):
