@@ -6,7 +6,7 @@ generation and work the same on batch and streaming frames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,15 +38,28 @@ def decode_trade(payload: Column) -> Column:
     return F.from_json(payload, TRADE_PAYLOAD_SCHEMA)
 
 
-def trade_columns(payload: str = "payload") -> list[Column]:
-    """created_time, type, amount and broker decoded from a payload column."""
-    t = decode_trade(F.col(payload))
-    return [
-        parse_time(t["CreatedTime"]).alias("created_time"),
-        t["Type"].alias("type"),
-        t["Amount"].alias("amount"),
-        t["BrokerCode"].alias("broker"),
-    ]
+def parse_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """``df`` with ``expr`` computed once per row as column ``name``.
+
+    The value is produced by a generator over a one-element array, which the
+    optimizer neither inlines into every later reference nor splits per field
+    (it would otherwise run one JSON parse per decoded field, plus one for each
+    filter pushed below a shuffle).
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
+def decode_trades(df: DataFrame, payload: str = "payload", keep=("msg_offset",)) -> DataFrame:
+    """created_time, type, amount and broker decoded from ``payload`` (one JSON
+    parse per row), next to the ``keep`` columns."""
+    parsed = parse_once(df.select(*keep, payload), decode_trade(F.col(payload)), "_t")
+    return parsed.select(
+        *keep,
+        parse_time(F.col("_t.CreatedTime")).alias("created_time"),
+        F.col("_t.Type").alias("type"),
+        F.col("_t.Amount").alias("amount"),
+        F.col("_t.BrokerCode").alias("broker"),
+    )
 
 
 def decimal_text(text: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, parse_time, trade_columns
+from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, decode_trades, parse_time
 from lakeshore.operators.running import DEFAULT_CHUNK_WIDTH, running_aggregates
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.session import run_folder
@@ -33,7 +33,7 @@ from lakeshore.streaming.windows import sliding_totals, tumbling_totals
 def trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trade feed with decoded fields next to the offset."""
     feed = spread(read_table(spark, base_dir, "trade_feed"))
-    return feed.select("msg_offset", *trade_columns("payload"))
+    return decode_trades(feed)
 
 
 def timed_trades(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,7 +424,7 @@ def broker_running_stream(spark: SparkSession, base_dir: str, out: str | None =
     when messages arrive in offset order.
     """
     out = out or run_folder(spark, "broker_running_stream")
-    trades_stream = _feed_stream(spark, base_dir).select("msg_offset", *trade_columns("payload"))
+    trades_stream = decode_trades(_feed_stream(spark, base_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/data/batch-{batch_id}")

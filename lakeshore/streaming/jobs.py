@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.functions.parsing import decode_trade, trade_columns
+from lakeshore.functions.parsing import decode_trade, decode_trades
 from lakeshore.streaming.windows import watermarked_totals
 
 TRADE_FEED_SCHEMA = T.StructType(
@@ -61,7 +61,7 @@ def start_microbatch_counts(feed: DataFrame, out: str, checkpoint: str, trigger:
     """Trades per broker within each micro-batch, carrying no state between
     batches. Each batch's counts go to their own folder, replaced whole on a
     replay."""
-    trades = feed.select(*trade_columns("payload"))
+    trades = decode_trades(feed, keep=())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("broker").agg(F.count(F.lit(1)).alias("trades"))
@@ -93,7 +93,7 @@ def start_trade_window_stream(
     windows that closed more than ``delay`` behind the latest event time of the
     previous batches are dropped and their state evicted.
     """
-    trades = feed.select(*trade_columns("payload"))
+    trades = decode_trades(feed, keep=())
     totals = watermarked_totals(trades, size, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

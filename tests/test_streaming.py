@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from lakeshore.functions.parsing import trade_columns
+from lakeshore.functions.parsing import decode_trades
 from lakeshore.plans.trades import arrival_watermarked_totals
 from lakeshore.streaming.jobs import (
     TRADE_FEED_SCHEMA,
@@ -44,7 +44,7 @@ def _totals(df):
 
 def _decoded(spark, trades):
     feed = spark.createDataFrame(_feed_rows(trades), TRADE_FEED_SCHEMA)
-    return feed.select("msg_offset", *trade_columns("payload"))
+    return decode_trades(feed)
 
 
 def test_tumbling_windows(spark):
@@ -139,7 +139,7 @@ def test_keyed_state_stream_matches_batch_jobs_across_batches(spark, sf_tiny):
     step = len(feed) // 4 + 1
     _write_batches(spark, src, [feed[i:i + step] for i in range(0, len(feed), step)])
     stream = file_stream(spark, src + "/*", TRADE_FEED_SCHEMA, max_files_per_trigger=1)
-    decoded = stream.select("msg_offset", *trade_columns("payload"))
+    decoded = decode_trades(stream)
     out = os.path.join(root, "out")
 
     def write_batch(batch, batch_id):
