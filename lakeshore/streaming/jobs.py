@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions.parsing import decode_trade, decode_trades
-from lakeshore.streaming.windows import watermarked_totals
+from lakeshore.operators.running import running_aggregates
+from lakeshore.streaming.windows import tumbling_totals, watermarked_totals
 
 TRADE_FEED_SCHEMA = T.StructType(
     [
@@ -115,3 +116,78 @@ def latest_window_totals(updates: DataFrame) -> DataFrame:
     return updates.groupBy("window_start", "window_end").agg(
         F.max_by("total_buy", "batch_id").alias("total_buy"), F.max_by("total_sell", "batch_id").alias("total_sell")
     )
+
+
+def start_arrival_window_stream(
+    feed: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    size: str = "15 minutes",
+    delay_minutes: int = 30,
+) -> StreamingQuery:
+    """Window totals where each message meets the watermark of every message
+    that arrived before it, exactly, whatever the micro-batch boundaries.
+
+    Each micro-batch reads the state left by the batches before it (the
+    greatest creation time seen and the window totals), evaluates lateness
+    per message with that mark and a running maximum inside the batch (offset
+    chunks, see ``running_aggregates``), adds its counted amounts to the
+    totals, and stores the new state under its batch id. A replayed batch
+    rewrites its own state from the same inputs, so output is exactly-once.
+    """
+    trades = decode_trades(feed)
+    totals_schema = "window_start timestamp, window_end timestamp, total_buy bigint, total_sell bigint, batch_id bigint"
+    marks_schema = "mark timestamp, batch_id bigint"
+
+    def previous(spark, path, schema, batch_id):
+        try:
+            state = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+            last = state.agg(F.max("batch_id")).first()[0]
+        except Exception:
+            # The first batch finds no stored state.
+            return None
+        return None if last is None else state.where(F.col("batch_id") == last)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = batch.where(F.col("created_time").isNotNull())
+        prior_marks = previous(spark, f"{out}/marks", marks_schema, batch_id)
+        prior_mark = None if prior_marks is None else prior_marks.first()["mark"]
+        marked = running_aggregates(
+            timed, [], "msg_offset", {"_w": ("max", F.col("created_time"))}, global_order=True, include_current=False
+        )
+        mark = F.greatest(F.col("_w"), F.lit(prior_mark).cast("timestamp")) if prior_mark else F.col("_w")
+        window_end = F.window("created_time", size)["end"]
+        counted = marked.where(mark.isNull() | (window_end > mark - F.make_interval(mins=F.lit(delay_minutes))))
+        added = tumbling_totals(counted, size)
+        prior_totals = previous(spark, f"{out}/totals", totals_schema, batch_id)
+        if prior_totals is not None:
+            added = added.unionByName(prior_totals.drop("batch_id"))
+        merged = added.groupBy("window_start", "window_end").agg(
+            F.sum("total_buy").alias("total_buy"), F.sum("total_sell").alias("total_sell")
+        )
+        merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out}/totals/batch_id={batch_id}"
+        )
+        new_mark = timed.agg(F.max("created_time")).first()[0]
+        best = max([m for m in (prior_mark, new_mark) if m is not None], default=None)
+        spark.createDataFrame([(best, batch_id)], marks_schema).write.mode("overwrite").parquet(
+            f"{out}/marks/batch_id={batch_id}"
+        )
+
+    return (
+        trades.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
+        .start()
+    )
+
+
+def current_window_totals(spark, out: str) -> DataFrame:
+    """The totals stored by the latest batch of ``start_arrival_window_stream``."""
+    state = spark.read.schema(
+        "window_start timestamp, window_end timestamp, total_buy bigint, total_sell bigint, batch_id bigint"
+    ).parquet(f"{out}/totals")
+    last = state.agg(F.max("batch_id")).first()[0]
+    return state.where(F.col("batch_id") == last).drop("batch_id")
