@@ -62,6 +62,8 @@ def test_incremental_import_twice_imports_nothing_new(spark, sf_tiny):
     rows2, mark2 = warehouse.incremental_import(src, "ord_no", mark1, f"{root}/t", f"{root}/m")
     assert rows2.count() == 0 and mark2 == mark1
     assert warehouse.read_mark(spark, f"{root}/m") == mark1
+    table = spark.read.parquet(f"{root}/t")
+    assert table.count() == src.count() and "batch" in table.columns
     mid = src.orderBy("ord_no").collect()[len(src.collect()) // 2].ord_no
     root2 = _scratch()
     a, m_a = warehouse.incremental_import(src, "ord_no", mid - 50, f"{root2}/t", f"{root2}/m")
