@@ -85,11 +85,10 @@ def not_in(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> DataFrame:
     stats = sub.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(sub_col).isNull()).alias("nulls"))
     n_sub = stats.select("n").scalar()
     n_null = stats.select("nulls").scalar()
-    absent = df.join(
-        sub.select(F.col(sub_col).alias("_sub")).where(F.col("_sub").isNotNull()),
-        F.col(col) == F.col("_sub"),
-        "left_anti",
-    )
+    # Distinct values first: partial aggregation removes a hot value's repeats
+    # before the shuffle, so no task receives all of them.
+    values = sub.select(F.col(sub_col).alias("_sub")).where(F.col("_sub").isNotNull()).distinct()
+    absent = df.join(values, F.col(col) == F.col("_sub"), "left_anti")
     # With an empty ``sub`` the anti join already kept every row.
     return absent.where((n_sub == 0) | (F.col(col).isNotNull() & (n_null == 0)))
 
@@ -104,5 +103,10 @@ def greater_than_any(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> D
 
 
 def semi_join(df: DataFrame, sub: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Rows of ``df`` with at least one match in ``sub`` (IN / EXISTS); each once."""
-    return df.join(sub, on, "left_semi")
+    """Rows of ``df`` with at least one match in ``sub`` (IN / EXISTS); each once.
+
+    ``sub`` is reduced to its distinct keys first (partial aggregation before
+    the shuffle), so a key repeated across a third of ``sub`` costs one row.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return df.join(sub.select(*keys).distinct(), keys, "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.dates import epoch_seconds, iso_week, iso_year, sunday_week
-from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, not_in
+from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, not_in, semi_join
 from lakeshore.operators.running import rank_by_value, running_aggregates
 from lakeshore.operators.relational import keep_latest_n, like, page_rows, row_positions, top_k_per_group
 from lakeshore.sources.tables import read_table
@@ -460,11 +460,7 @@ WHERE customer_id NOT IN (SELECT customer_id FROM purchases)
 def buyers_with_large_orders(spark: SparkSession, base_dir: str, amount: str = "5000.00") -> DataFrame:
     """Buyers with at least one purchase at or above ``amount``; each once."""
     big = _purchases(spark, base_dir).where(F.col("purch_amt") >= F.lit(amount).cast("decimal(12,2)"))
-    return (
-        _buyers(spark, base_dir)
-        .join(big.select("customer_id"), "customer_id", "left_semi")
-        .select("customer_id", "cust_name", "grade")
-    )
+    return semi_join(_buyers(spark, base_dir), big, "customer_id").select("customer_id", "cust_name", "grade")
 
 
 BUYERS_WITH_LARGE_ORDERS_SQL = """
@@ -476,13 +472,14 @@ WHERE customer_id IN (SELECT customer_id FROM purchases WHERE purch_amt >= 5000.
 def purchases_above_buyer_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases strictly above their buyer's average amount (exact comparison).
 
-    Per-buyer sums and counts are aggregated before the shuffle; the purchases
-    then join the per-buyer table, which adaptive execution splits for hot buyers.
+    Per-buyer sums and counts are aggregated before the shuffle; the per-buyer
+    table is broadcast after a size check (otherwise the join shuffles and
+    adaptive execution splits hot buyers), so the purchases are not reshuffled.
     The test ``amt * count > sum`` is exact in decimals.
     """
     p = _purchases(spark, base_dir)
     g = p.groupBy("customer_id").agg(F.sum("purch_amt").alias("_s"), F.count("purch_amt").alias("_c"))
-    j = p.join(g, "customer_id")
+    j = p.join(bounded_broadcast(g), "customer_id")
     return j.where(F.col("purch_amt") * F.col("_c") > F.col("_s")).select(
         "ord_no", "customer_id", "purch_amt", (F.col("_s").cast("double") / F.col("_c")).alias("buyer_avg")
     )
@@ -547,7 +544,7 @@ def daily_top_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     p = _purchases(spark, base_dir)
     top = p.groupBy("ord_date").agg(F.max("purch_amt").alias("purch_amt")).where(F.col("purch_amt").isNotNull())
-    return p.join(top, ["ord_date", "purch_amt"]).select("ord_date", "ord_no", "customer_id", "purch_amt")
+    return p.join(bounded_broadcast(top), ["ord_date", "purch_amt"]).select("ord_date", "ord_no", "customer_id", "purch_amt")
 
 
 DAILY_TOP_PURCHASES_SQL = """
@@ -607,7 +604,7 @@ def second_lowest_amount(spark: SparkSession, base_dir: str, n: int = 2) -> Data
     p = _purchases(spark, base_dir)
     values = p.select("purch_amt").where(F.col("purch_amt").isNotNull()).distinct()
     nth = values.orderBy("purch_amt").offset(n - 1).limit(1)
-    return p.join(nth, "purch_amt", "left_semi").select("ord_no", "purch_amt")
+    return p.join(F.broadcast(nth), "purch_amt", "left_semi").select("ord_no", "purch_amt")
 
 
 SECOND_LOWEST_AMOUNT_SQL = """
