@@ -338,7 +338,9 @@ def city_first_names(spark: SparkSession, base_dir: str, limit: int = 3, sep: st
             F.transform(F.array_sort(F.collect_list(F.struct("r", "name"))), lambda e: e["name"]), sep
         ).alias("names")
     )
-    return names.join(counts, "city").select("city", "names", "n")
+    # Null-safe: salesmen without a city form one group of their own.
+    c = counts.withColumnRenamed("city", "_city")
+    return names.join(c, names["city"].eqNullSafe(c["_city"])).select("city", "names", "n")
 
 
 CITY_FIRST_NAMES_SQL = """

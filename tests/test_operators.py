@@ -214,3 +214,15 @@ def test_global_running_count_with_sparse_order_keys(spark):
     got = sorted((r.ord, r.before) for r in out.collect())
     assert got == [(k, i) for i, k in enumerate(keys)]
     assert R._global_width(df, "ord", R.DEFAULT_CHUNK_WIDTH) > (keys[-1] - keys[0]) // R.MAX_GLOBAL_CHUNKS
+
+
+def test_city_first_names_keeps_a_null_city_group(spark, tmp_path):
+    from lakeshore.plans import sales
+
+    # Made-up salesmen for the test, two of them without a city.
+    rows = [(1, "Cara", "X", 0.1), (2, "Abe", None, 0.1), (3, "Bea", None, 0.1), (4, "Dan", "X", None)]
+    spark.createDataFrame(rows, "salesman_id long, name string, city string, commission double").write.parquet(
+        str(tmp_path / "salesmen.parquet")
+    )
+    got = {r.city: (r.names, r.n) for r in sales.city_first_names(spark, str(tmp_path), limit=1).collect()}
+    assert got == {"X": ("Cara", 2), None: ("Abe", 2)}
