@@ -27,75 +27,84 @@ RUNNING_STATE_SCHEMA = (
 )
 
 
-def fold_running(key, batches, state):
-    """Fold one key's new records into its state and emit one row per record."""
-    import numpy as np
-    import pandas as pd
-
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-    if state.exists:
-        total, n, low, high, best_amount, best_offset, best_time, best_type = state.get
-    else:
-        total, n, low, high, best_amount, best_offset, best_time, best_type = 0, 0, None, None, None, None, None, None
-
-    amount = frame["amount"].astype("float64").to_numpy()
-    present = ~np.isnan(amount)
-    filled = np.where(present, amount, 0.0)
-    run_sum = total + np.cumsum(filled)
-    run_n = n + np.cumsum(present)
-    lo = np.fmin.accumulate(np.where(present, amount, np.nan))
-    hi = np.fmax.accumulate(np.where(present, amount, np.nan))
-    if low is not None:
-        lo = np.fmin(lo, low)
-        hi = np.fmax(hi, high)
-
-    # The record holding the running maximum: a record takes over only when it
-    # is strictly greater, so the earliest of equal amounts stays.
-    prior = -np.inf if best_amount is None else float(best_amount)
-    masked = np.where(present, amount, -np.inf)
-    before = np.concatenate([[prior], np.maximum.accumulate(np.concatenate([[prior], masked]))[1:-1]])
-    takes_over = present & (masked > before)
-    idx = np.where(takes_over, np.arange(len(frame)), -1)
-    idx = np.maximum.accumulate(idx)
-    has_new = idx >= 0
-    safe = np.where(has_new, idx, 0)
-
-    offsets = frame["msg_offset"].to_numpy()
-    times = frame["created_time"].to_numpy()
-    types = frame["type"].to_numpy(dtype=object)
-    out = pd.DataFrame(
-        {
-            "msg_offset": offsets,
-            "broker": key[0],
-            "created_time": frame["created_time"],
-            "amount": frame["amount"],
-            "running_sum": run_sum.astype("int64"),
-            "running_count": run_n.astype("int64"),
-            "running_min": pd.array(np.where(np.isnan(lo), None, lo), dtype="Int64"),
-            "running_max": pd.array(np.where(np.isnan(hi), None, hi), dtype="Int64"),
-            "running_avg": np.where(run_n > 0, run_sum / np.maximum(run_n, 1), np.nan),
-            "max_offset": pd.array(np.where(has_new, offsets[safe], best_offset), dtype="Int64"),
-            "max_created_time": np.where(has_new, times[safe], best_time),
-            "max_type": np.where(has_new, types[safe], best_type),
-            "max_amount": pd.array(np.where(has_new, amount[safe], best_amount), dtype="Int64"),
-        }
-    )
-    out["running_avg"] = out["running_avg"].where(run_n > 0, None)
-    last = out.iloc[-1]
-    state.update(
-        (
-            int(last["running_sum"]),
-            int(last["running_count"]),
-            None if pd.isna(last["running_min"]) else int(last["running_min"]),
-            None if pd.isna(last["running_max"]) else int(last["running_max"]),
-            None if pd.isna(last["max_amount"]) else int(last["max_amount"]),
-            None if pd.isna(last["max_offset"]) else int(last["max_offset"]),
-            None if pd.isna(last["max_created_time"]) else pd.Timestamp(last["max_created_time"]).to_pydatetime(),
-            None if last["max_type"] is None or (isinstance(last["max_type"], float) and pd.isna(last["max_type"])) else str(last["max_type"]),
+def running_fold():
+    """The per-key fold for ``applyInPandasWithState``.
+
+    Built inside a function so the closure is shipped to the Python workers by
+    value; workers then need only numpy and pandas, not this package.
+    """
+
+    def fold_running(key, batches, state):
+        """Fold one key's new records into its state and emit one row per record."""
+        import numpy as np
+        import pandas as pd
+
+        frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
+        if state.exists:
+            total, n, low, high, best_amount, best_offset, best_time, best_type = state.get
+        else:
+            total, n, low, high, best_amount, best_offset, best_time, best_type = 0, 0, None, None, None, None, None, None
+
+        amount = frame["amount"].astype("float64").to_numpy()
+        present = ~np.isnan(amount)
+        filled = np.where(present, amount, 0.0)
+        run_sum = total + np.cumsum(filled)
+        run_n = n + np.cumsum(present)
+        lo = np.fmin.accumulate(np.where(present, amount, np.nan))
+        hi = np.fmax.accumulate(np.where(present, amount, np.nan))
+        if low is not None:
+            lo = np.fmin(lo, low)
+            hi = np.fmax(hi, high)
+
+        # The record holding the running maximum: a record takes over only when it
+        # is strictly greater, so the earliest of equal amounts stays.
+        prior = -np.inf if best_amount is None else float(best_amount)
+        masked = np.where(present, amount, -np.inf)
+        before = np.concatenate([[prior], np.maximum.accumulate(np.concatenate([[prior], masked]))[1:-1]])
+        takes_over = present & (masked > before)
+        idx = np.where(takes_over, np.arange(len(frame)), -1)
+        idx = np.maximum.accumulate(idx)
+        has_new = idx >= 0
+        safe = np.where(has_new, idx, 0)
+
+        offsets = frame["msg_offset"].to_numpy()
+        times = frame["created_time"].to_numpy()
+        types = frame["type"].to_numpy(dtype=object)
+        out = pd.DataFrame(
+            {
+                "msg_offset": offsets,
+                "broker": key[0],
+                "created_time": frame["created_time"],
+                "amount": frame["amount"],
+                "running_sum": run_sum.astype("int64"),
+                "running_count": run_n.astype("int64"),
+                "running_min": pd.array(np.where(np.isnan(lo), None, lo), dtype="Int64"),
+                "running_max": pd.array(np.where(np.isnan(hi), None, hi), dtype="Int64"),
+                "running_avg": np.where(run_n > 0, run_sum / np.maximum(run_n, 1), np.nan),
+                "max_offset": pd.array(np.where(has_new, offsets[safe], best_offset), dtype="Int64"),
+                "max_created_time": np.where(has_new, times[safe], best_time),
+                "max_type": np.where(has_new, types[safe], best_type),
+                "max_amount": pd.array(np.where(has_new, amount[safe], best_amount), dtype="Int64"),
+            }
         )
-    )
-    out["max_created_time"] = pd.to_datetime(out["max_created_time"])
-    yield out
+        out["running_avg"] = out["running_avg"].where(run_n > 0, None)
+        last = out.iloc[-1]
+        state.update(
+            (
+                int(last["running_sum"]),
+                int(last["running_count"]),
+                None if pd.isna(last["running_min"]) else int(last["running_min"]),
+                None if pd.isna(last["running_max"]) else int(last["running_max"]),
+                None if pd.isna(last["max_amount"]) else int(last["max_amount"]),
+                None if pd.isna(last["max_offset"]) else int(last["max_offset"]),
+                None if pd.isna(last["max_created_time"]) else pd.Timestamp(last["max_created_time"]).to_pydatetime(),
+                None if last["max_type"] is None or (isinstance(last["max_type"], float) and pd.isna(last["max_type"])) else str(last["max_type"]),
+            )
+        )
+        out["max_created_time"] = pd.to_datetime(out["max_created_time"])
+        yield out
+
+    return fold_running
 
 
 def running_by_broker(trades: DataFrame) -> DataFrame:
@@ -103,5 +112,5 @@ def running_by_broker(trades: DataFrame) -> DataFrame:
     (msg_offset, broker, created_time, type, amount)."""
     kept = trades.where(F.col("created_time").isNotNull() & F.col("broker").isNotNull())
     return kept.groupBy("broker").applyInPandasWithState(
-        fold_running, RUNNING_OUTPUT_SCHEMA, RUNNING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        running_fold(), RUNNING_OUTPUT_SCHEMA, RUNNING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Run from a folder outside the checkout, so Python workers can only use
+# code shipped with the job, as on a cluster.
+os.chdir(tempfile.mkdtemp(prefix="lakeshore-cwd-", dir="/tmp"))
 
 
 def data_root() -> str:
