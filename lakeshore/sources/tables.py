@@ -30,7 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the cluster has cores, rows are dealt round-robin over that
     many partitions; a table of many files is returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) read as they are.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
