@@ -141,11 +141,18 @@ def start_arrival_window_stream(
     marks_schema = "mark timestamp, batch_id bigint"
 
     def previous(spark, path, schema, batch_id):
+        # Batch ids are consecutive, so the state to continue from is normally
+        # the previous batch's folder; a scan for the latest earlier batch is
+        # the fallback. The first batch finds no stored state.
+        try:
+            prior = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
+            return prior.withColumn("batch_id", F.lit(batch_id - 1).cast("bigint"))
+        except Exception:
+            pass
         try:
             state = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
             last = state.agg(F.max("batch_id")).first()[0]
         except Exception:
-            # The first batch finds no stored state.
             return None
         return None if last is None else state.where(F.col("batch_id") == last)
 
