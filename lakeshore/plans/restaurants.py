@@ -250,8 +250,6 @@ WITH c AS (
          lower(regexp_replace(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), ' {2,}', ' ', 'g')) AS clean
   FROM restaurants
 )
-
-
 SELECT restaurant_id, clean, substring(clean, 1, 1) AS initial, CAST(length(name) AS INTEGER) AS n_chars,
        CAST(octet_length(encode(name)) AS INTEGER) AS n_bytes, clean || ' #' || restaurant_id AS label
 FROM c
@@ -413,8 +411,6 @@ WITH a AS (
                      COALESCE(grades, [])) AS arr
   FROM restaurants
 )
-
-
 SELECT restaurant_id,
   list_transform(list_sort(list_transform(arr, lambda g, i: {'k0': g.score IS NULL, 'k1': -g.score, 'k2': i, 'e': g})),
                  lambda s: s.e)[1:3] AS grades
