@@ -72,6 +72,7 @@ def row_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> D
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_start"),
     )
+    # One row per partition of the sorted table.
     out = with_part.join(F.broadcast(starts), "_part")
     local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
     return out.select(*df.columns, (F.col("_start") + local + 1).cast("bigint").alias(pos))

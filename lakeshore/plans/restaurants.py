@@ -32,6 +32,7 @@ from lakeshore.operators.documents import (
     push_sorted,
     replace_field,
 )
+from lakeshore.operators.joins import bounded_broadcast
 from lakeshore.operators.relational import matches_ci, sample_n, top_k_per_group
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.session import run_folder
@@ -323,7 +324,7 @@ def restaurant_cuisine_index(spark: SparkSession, base_dir: str) -> DataFrame:
         [(label, i) for i, label in enumerate(model.labelsArray[0])], "cuisine string, idx int"
     )
     counts = r.groupBy("cuisine").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(F.broadcast(labels), "cuisine").select("cuisine", "n", "idx")
+    return counts.join(bounded_broadcast(labels), "cuisine").select("cuisine", "n", "idx")
 
 
 RESTAURANT_CUISINE_INDEX_SQL = """

@@ -125,6 +125,7 @@ def grade_band_lookup(spark: SparkSession, base_dir: str, bands=GRADE_BANDS) ->
     """Each buyer labelled with the band of its grade (null when unlisted)."""
     lookup = lookup_table(spark, bands, GRADE_BAND_SCHEMA)
     b = _buyers(spark, base_dir)
+    # The lookup is the handful of rows written in code.
     return b.join(F.broadcast(lookup), "grade", "left").select("customer_id", "grade", "band")
 
 
@@ -606,6 +607,7 @@ def second_lowest_amount(spark: SparkSession, base_dir: str, n: int = 2) -> Data
     p = _purchases(spark, base_dir)
     values = p.select("purch_amt").where(F.col("purch_amt").isNotNull()).distinct()
     nth = values.orderBy("purch_amt").offset(n - 1).limit(1)
+    # ``nth`` is at most one row.
     return p.join(F.broadcast(nth), "purch_amt", "left_semi").select("ord_no", "purch_amt")
 
 
