@@ -155,10 +155,10 @@ def purchase_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PURCHASE_DATE_PARTS_SQL = """
-SELECT ord_no, year(ord_date) AS yr, month(ord_date) AS mon, dayofyear(ord_date) AS doy,
-       dayofweek(ord_date) + 1 AS dow,
+SELECT ord_no, CAST(year(ord_date) AS INTEGER) AS yr, CAST(month(ord_date) AS INTEGER) AS mon,
+       CAST(dayofyear(ord_date) AS INTEGER) AS doy, CAST(dayofweek(ord_date) + 1 AS INTEGER) AS dow,
        CAST(floor((dayofyear(ord_date) + 7 - (dayofweek(ord_date) + 1)) / 7) AS INTEGER) AS week_sun,
-       weekofyear(ord_date) AS iso_week, isoyear(ord_date) AS iso_year,
+       CAST(weekofyear(ord_date) AS INTEGER) AS iso_week, CAST(isoyear(ord_date) AS INTEGER) AS iso_year,
        epoch(CAST(ord_date AS TIMESTAMP))::BIGINT AS epoch_s, strftime(ord_date, '%d/%m/%Y') AS label
 FROM purchases
 """
@@ -203,7 +203,7 @@ def purchase_amount_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PURCHASE_AMOUNT_STATS_SQL = """
-SELECT count(*) AS n_rows, count(purch_amt) AS n_amt, sum(purch_amt) AS total,
+SELECT count(*) AS n_rows, count(purch_amt) AS n_amt, CAST(sum(purch_amt) AS DECIMAL(22,2)) AS total,
        avg(purch_amt)::DOUBLE AS mean, min(purch_amt) AS min, max(purch_amt) AS max,
        stddev_pop(purch_amt::DOUBLE) AS stddev_pop
 FROM purchases
@@ -248,7 +248,7 @@ def salesman_totals_having(spark: SparkSession, base_dir: str, min_avg: float =
 
 SALESMAN_TOTALS_HAVING_SQL = """
 SELECT salesman_id, count(*) AS orders, count(purch_amt) AS priced, count(DISTINCT customer_id) AS buyers,
-       sum(purch_amt) AS total_amt, sum(purch_amt)::DOUBLE / count(purch_amt) AS avg_amt, max(purch_amt) AS max_amt
+       CAST(sum(purch_amt) AS DECIMAL(22,2)) AS total_amt, sum(purch_amt)::DOUBLE / count(purch_amt) AS avg_amt, max(purch_amt) AS max_amt
 FROM purchases GROUP BY salesman_id
 HAVING sum(purch_amt)::DOUBLE / count(purch_amt) > 1000
 """
@@ -262,7 +262,7 @@ def buyers_total_over_max(spark: SparkSession, base_dir: str, margin: str = "100
 
 
 BUYERS_TOTAL_OVER_MAX_SQL = """
-SELECT customer_id, sum(purch_amt) AS total_amt, max(purch_amt) AS max_amt
+SELECT customer_id, CAST(sum(purch_amt) AS DECIMAL(22,2)) AS total_amt, max(purch_amt) AS max_amt
 FROM purchases GROUP BY customer_id HAVING sum(purch_amt) > max(purch_amt) + 1000.00
 """
 
@@ -291,7 +291,7 @@ def salesman_period_totals(
 
 
 SALESMAN_PERIOD_TOTALS_SQL = """
-SELECT CAST(5001 AS BIGINT) AS salesman_id, count(*) AS orders, sum(purch_amt) AS total_amt
+SELECT CAST(5001 AS BIGINT) AS salesman_id, count(*) AS orders, CAST(sum(purch_amt) AS DECIMAL(22,2)) AS total_amt
 FROM purchases WHERE salesman_id = 5001 AND ord_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
 """
 
@@ -534,7 +534,7 @@ def salesman_totals_joined(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SALESMAN_TOTALS_JOINED_SQL = """
 SELECT s.salesman_id, s.name, s.city, g.orders, g.total_amt
-FROM salesmen s JOIN (SELECT salesman_id, count(*) AS orders, sum(purch_amt) AS total_amt
+FROM salesmen s JOIN (SELECT salesman_id, count(*) AS orders, CAST(sum(purch_amt) AS DECIMAL(22,2)) AS total_amt
                       FROM purchases GROUP BY salesman_id) g ON s.salesman_id = g.salesman_id
 """
 

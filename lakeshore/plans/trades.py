@@ -73,8 +73,8 @@ WITH decoded AS (
 TRADE_TUMBLING_TOTALS_SQL = _TRADES_CTE + """
 SELECT time_bucket(INTERVAL 15 MINUTE, created_time) AS window_start,
        time_bucket(INTERVAL 15 MINUTE, created_time) + INTERVAL 15 MINUTE AS window_end,
-       COALESCE(SUM(amount) FILTER (WHERE type = 'BUY'), 0) AS total_buy,
-       COALESCE(SUM(amount) FILTER (WHERE type = 'SELL'), 0) AS total_sell
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'BUY'), 0) AS BIGINT) AS total_buy,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'SELL'), 0) AS BIGINT) AS total_sell
 FROM timed GROUP BY 1, 2
 """
 
@@ -84,8 +84,8 @@ TRADE_SLIDING_TOTALS_SQL = _TRADES_CTE + """
   FROM timed t, range(0, 3) r(k)
 )
 SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end,
-       COALESCE(SUM(amount) FILTER (WHERE type = 'BUY'), 0) AS total_buy,
-       COALESCE(SUM(amount) FILTER (WHERE type = 'SELL'), 0) AS total_sell
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'BUY'), 0) AS BIGINT) AS total_buy,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'SELL'), 0) AS BIGINT) AS total_sell
 FROM starts GROUP BY 1, 2
 """
 
@@ -158,8 +158,8 @@ TRADE_WINDOW_REPORT_SQL = _TRADES_CTE + """
 )
 SELECT time_bucket(INTERVAL 15 MINUTE, created_time) AS window_start,
        time_bucket(INTERVAL 15 MINUTE, created_time) + INTERVAL 15 MINUTE AS window_end,
-       COALESCE(SUM(amount) FILTER (WHERE type = 'BUY'), 0) AS total_buy,
-       COALESCE(SUM(amount) FILTER (WHERE type = 'SELL'), 0) AS total_sell
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'BUY'), 0) AS BIGINT) AS total_buy,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE type = 'SELL'), 0) AS BIGINT) AS total_sell
 FROM counted GROUP BY 1, 2
 """
 
@@ -241,7 +241,7 @@ def trade_facet_totals(spark: SparkSession, base_dir: str, large_at: int = 1000)
 
 TRADE_FACET_TOTALS_SQL = _TRADES_CTE + """
 SELECT broker, type, CASE WHEN amount >= 1000 THEN 'large' ELSE 'small' END AS size,
-       SUM(amount) AS total, AVG(amount) AS avg, COUNT(*) AS n
+       CAST(SUM(amount) AS BIGINT) AS total, AVG(amount) AS avg, COUNT(*) AS n
 FROM decoded WHERE type IN ('BUY', 'SELL') AND amount IS NOT NULL
 GROUP BY 1, 2, 3
 """
@@ -325,8 +325,8 @@ def broker_running_average(
 
 BROKER_RUNNING_SUM_SQL = _TRADES_CTE + """
 SELECT msg_offset, broker, amount,
-       COALESCE(SUM(amount) OVER (PARTITION BY broker ORDER BY msg_offset
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS running_amount
+       CAST(COALESCE(SUM(amount) OVER (PARTITION BY broker ORDER BY msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS running_amount
 FROM timed WHERE broker IS NOT NULL
 """
 
@@ -339,7 +339,7 @@ WINDOW w AS (PARTITION BY broker ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PREC
 
 BROKER_RUNNING_AVERAGE_SQL = _TRADES_CTE + """
 SELECT msg_offset, broker,
-       COALESCE(SUM(amount) OVER w, 0) AS running_sum, COUNT(amount) OVER w AS running_count,
+       CAST(COALESCE(SUM(amount) OVER w, 0) AS BIGINT) AS running_sum, COUNT(amount) OVER w AS running_count,
        CASE WHEN COUNT(amount) OVER w > 0 THEN (SUM(amount) OVER w) / (COUNT(amount) OVER w) END AS running_avg
 FROM timed WHERE broker IS NOT NULL
 WINDOW w AS (PARTITION BY broker ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -458,7 +458,7 @@ def broker_running_stream(spark: SparkSession, base_dir: str, out: str | None =
 BROKER_RUNNING_STREAM_SQL = _TRADES_CTE + """
 , b AS (SELECT * FROM timed WHERE broker IS NOT NULL)
 SELECT m.msg_offset, m.broker, m.created_time, m.amount,
-       COALESCE(SUM(m.amount) OVER w, 0) AS running_sum, COUNT(m.amount) OVER w AS running_count,
+       CAST(COALESCE(SUM(m.amount) OVER w, 0) AS BIGINT) AS running_sum, COUNT(m.amount) OVER w AS running_count,
        MIN(m.amount) OVER w AS running_min, MAX(m.amount) OVER w AS running_max,
        CASE WHEN COUNT(m.amount) OVER w > 0 THEN (SUM(m.amount) OVER w) / (COUNT(m.amount) OVER w) END AS running_avg,
        r.msg_offset AS max_offset, r.created_time AS max_created_time, r.type AS max_type, r.amount AS max_amount

@@ -39,7 +39,10 @@ def running_fold():
         import numpy as np
         import pandas as pd
 
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        frame = pd.concat(parts, ignore_index=True).sort_values("msg_offset", kind="stable")
         if state.exists:
             total, n, low, high, best_amount, best_offset, best_time, best_type = state.get
         else:
