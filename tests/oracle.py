@@ -58,9 +58,29 @@ def close(a, b) -> bool:
     return a == b
 
 
+_SCALAR_TYPES = {
+    "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+    "timestamp": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN",
+}
+
+
+def _type_mismatches(spark_df, description):
+    out = []
+    for (name, spark_type), d in zip(spark_df.dtypes, description):
+        if spark_type.startswith(("array", "map", "struct")):
+            continue
+        want = spark_type.upper().replace(" ", "") if spark_type.startswith("decimal") else _SCALAR_TYPES.get(spark_type)
+        got = str(d[1]).replace(" ", "")
+        if want is not None and want != got:
+            out.append((name, spark_type, got))
+    return out
+
+
 def compare(spark_df, sql: str, base_dir: str) -> None:
     con = duck(base_dir)
     rel = con.execute(sql)
+    mismatched = _type_mismatches(spark_df, rel.description)
+    assert not mismatched, f"column types differ: {mismatched}"
     want_cols = [d[0] for d in rel.description]
     want = [tuple(norm(x) for x in r) for r in rel.fetchall()]
     got_cols = spark_df.columns
