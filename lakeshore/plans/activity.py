@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.joins import bounded_broadcast
 from lakeshore.operators.running import running_aggregates
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.session import run_folder
@@ -321,17 +322,25 @@ def activity_partitioned_write(spark: SparkSession, base_dir: str, out: str | No
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], files_per_partition: int = 8) -> None:
+def write_partitioned(df: DataFrame, path: str, columns: list[str], rows_per_file: int = 2_000_000) -> None:
     """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds.
 
-    Rows are shuffled by the partition columns plus a salt of up to
-    ``files_per_partition`` values taken from a hash of the whole row, so a large
-    partition is written by several tasks (as several files) and a rerun
-    places every row in the same file group.
+    Each partition is written as about ``rows / rows_per_file`` files: a
+    grouped count (one small row per partition) sets how many, and rows are
+    shuffled by the partition columns plus a salt in that range taken from a
+    hash of the whole row. A large partition is thus written by several tasks,
+    a small one by one, and a rerun puts every row in the same file group.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
+    sizes = df.groupBy(*columns).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files")
+    )
+    sizes = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in columns], "_files")
+    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in columns]
+    sized = df.join(bounded_broadcast(sizes), cond).drop(*[f"_p_{c}" for c in columns])
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files"))
     (
-        df.repartition(*columns, salt)
+        sized.repartition(*columns, salt)
+        .drop("_files")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
