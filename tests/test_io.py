@@ -190,3 +190,20 @@ def test_republishing_the_same_bars_sends_nothing(spark, sf_tiny):
     assert spark.read.parquet(os.path.join(root, "messages")).count() == n
     rejected = spark.read.parquet(os.path.join(root, "_rejected")).collect()
     assert all(r.reason in ("http_status", "unparsable_body", "no_time_series") for r in rejected)
+
+
+def test_filters_reach_the_sources(spark, sf_tiny):
+    from lakeshore.plans import sales
+
+    # Plan strings shorten long scan metadata; show all of it for the check.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = sales.salesman_period_totals(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(salesman_id,5001)" in plan and "GreaterThanOrEqual(ord_date,2025-01-01)" in plan
+    src = spark.read.parquet(os.path.join(sf_tiny, "purchases.parquet"))
+    url = embedded_url()
+    jdbc_export(src, url, "P_PUSH")
+    q = jdbc_split_import(spark, url, "P_PUSH", "ord_no", 3).where(F.col("ord_date") >= F.lit(dt.date(2025, 7, 1))).select("ord_no")
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(ord_date), *GreaterThanOrEqual(ord_date,2025-07-01)]" in plan
+    assert "ReadSchema: struct<ord_no:bigint>" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
