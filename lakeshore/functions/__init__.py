@@ -1,0 +1 @@
+"""Column expressions: payload decoding, numbers and times, calendar parts, SQL functions."""

@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: relational, joins, running aggregates, documents,
+table changes, text and machine-learning helpers."""

@@ -1,0 +1 @@
+"""Table readers, file scans and sinks, and JDBC import and export."""

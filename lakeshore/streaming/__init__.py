@@ -1,0 +1 @@
+"""Stream sources, event-time windows, keyed state and checkpointed sinks."""
