@@ -386,8 +386,11 @@ def trade_feed_landing(spark: SparkSession, base_dir: str, rows_per_file: int =
     """Land the trade stream in files of at most ``rows_per_file`` records with a
     checkpoint; returns every landed record."""
     out = out or run_folder(spark, "trade_landing")
+    writers = spark.sparkContext.defaultParallelism
     run_to_end(
-        start_landing(_feed_stream(spark, base_dir), f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}, rows_per_file)
+        start_landing(
+            _feed_stream(spark, base_dir), f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}, rows_per_file, writers
+        )
     )
     return spark.read.parquet(f"{out}/data").select("msg_offset", "msg_key", "payload", "ingested_at")
 

@@ -47,8 +47,17 @@ def start_type_split(feed: DataFrame, out: str, checkpoint: str, trigger: dict)
     )
 
 
-def start_landing(feed: DataFrame, out: str, checkpoint: str, trigger: dict, rows_per_file: int = 100) -> StreamingQuery:
-    """Land the raw feed unchanged in files of at most ``rows_per_file`` records."""
+def start_landing(
+    feed: DataFrame, out: str, checkpoint: str, trigger: dict, rows_per_file: int = 100, writers: int | None = None
+) -> StreamingQuery:
+    """Land the raw feed unchanged in files of at most ``rows_per_file`` records.
+
+    ``writers`` deals each micro-batch round-robin over that many tasks first;
+    leave it unset when the source is already split (one task per topic
+    partition), set it when a replayed file arrives as one partition.
+    """
+    if writers:
+        feed = feed.repartition(writers)
     return (
         feed.writeStream.format("parquet")
         .option("maxRecordsPerFile", rows_per_file)

@@ -9,6 +9,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.parsing import decode_trades
@@ -113,7 +114,8 @@ def test_type_split_restart_neither_loses_nor_repeats(spark):
     assert sorted(os.listdir(out)) == ["_spark_metadata", "label=buy", "label=other", "label=sell"]
 
 
-def test_landing_rolls_files(spark):
+@pytest.mark.parametrize("writers", [None, 3])
+def test_landing_rolls_files(spark, writers):
     root = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     src = os.path.join(root, "in")
     os.makedirs(src)
@@ -121,7 +123,7 @@ def test_landing_rolls_files(spark):
     _write_batches(spark, src, [rows])
     out = os.path.join(root, "out")
     feed = file_stream(spark, src + "/*", TRADE_FEED_SCHEMA)
-    run_to_end(start_landing(feed, out, os.path.join(root, "ck"), {"availableNow": True}, rows_per_file=4))
+    run_to_end(start_landing(feed, out, os.path.join(root, "ck"), {"availableNow": True}, rows_per_file=4, writers=writers))
     files = [f for f in os.listdir(out) if f.endswith(".parquet")]
     counts = [spark.read.parquet(os.path.join(out, f)).count() for f in files]
     assert max(counts) <= 4 and sum(counts) == len(rows)
