@@ -368,7 +368,10 @@ def trade_type_split(spark: SparkSession, base_dir: str, out: str | None = None)
     """Label each trade buy, sell or other and route it to its label's folder
     through a checkpointed streaming file sink; returns the routed rows."""
     out = out or run_folder(spark, "trades_by_type")
-    run_to_end(start_type_split(_feed_stream(spark, base_dir), f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}))
+    writers = spark.sparkContext.defaultParallelism
+    run_to_end(
+        start_type_split(_feed_stream(spark, base_dir), f"{out}/data", f"{out}/_checkpoint", {"availableNow": True}, writers)
+    )
     back = spark.read.parquet(f"{out}/data")
     return back.select("msg_offset", "label", "payload")
 

@@ -34,9 +34,16 @@ def trade_label(payload: str = "payload") -> F.Column:
     return F.when(t == "BUY", "buy").when(t == "SELL", "sell").otherwise("other")
 
 
-def start_type_split(feed: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def start_type_split(
+    feed: DataFrame, out: str, checkpoint: str, trigger: dict, writers: int | None = None
+) -> StreamingQuery:
     """Route each message to the folder of its label (``label=buy`` and so on)
-    through a checkpointed file sink, which commits each batch exactly once."""
+    through a checkpointed file sink, which commits each batch exactly once.
+
+    ``writers`` deals each micro-batch over that many tasks first (for a source
+    that arrives as one partition)."""
+    if writers:
+        feed = feed.repartition(writers)
     labelled = feed.select("msg_offset", trade_label().alias("label"), "payload")
     return (
         labelled.writeStream.format("parquet")
