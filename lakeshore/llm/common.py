@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import _parse_datatype_string
 
 from lakeshore.session import run_folder
 from lakeshore.sources.tables import read_table, spread
@@ -27,19 +27,43 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def text_function(schema: str, prepare: Callable[[], Callable[[str | None], tuple]]):
-    """A column function from a text to a struct of ``schema``.
+def batch_function(schema: str, prepare: Callable[[], Callable[[pd.Series], pd.DataFrame]]):
+    """A column function from Arrow batches of texts to structs of ``schema``.
 
     ``prepare`` runs once per task (to load a broadcast model, say) and returns
-    the function that is applied to each text; texts arrive in Arrow batches.
+    the function that is applied to each batch.
     """
-    struct = _parse_datatype_string(schema)
-    assert isinstance(struct, StructType)
-    names = struct.fieldNames()
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         apply = prepare()
         for texts in batches:
-            yield pd.DataFrame([apply(text) for text in texts], columns=names)
+            yield apply(texts)
+
+    return F.pandas_udf(run, _parse_datatype_string(schema))
+
 
-    return F.pandas_udf(run, struct)
+def text_function(schema: str, prepare: Callable[[], Callable[[str | None], tuple]]):
+    """Like ``batch_function`` for a function of one text that returns a tuple."""
+    names = _parse_datatype_string(schema).fieldNames()
+
+    def prepare_batch():
+        apply = prepare()
+        return lambda texts: pd.DataFrame([apply(text) for text in texts], columns=names)
+
+    return batch_function(schema, prepare_batch)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with a known 0/1 ``label``, at most ``limit`` ids of each class.
+
+    The ids with the smallest hashes are taken, so the choice is uniform and
+    repeatable. Only those ids, at most ``2 * limit``, are broadcast; the texts
+    are not shuffled. An id that is labelled twice counts as 1 if any label is 1.
+    """
+    known = labels.select(F.col(doc_id).alias("key"), F.col(label).cast("int").alias("label")).where(
+        F.col("key").isNotNull() & F.col("label").isin(0, 1)
+    )
+    known = known.groupBy("key").agg(F.max("label").alias("label"))
+    order = F.xxhash64("key"), F.col("key")
+    ids = known.where("label = 0").orderBy(*order).limit(limit).union(known.where("label = 1").orderBy(*order).limit(limit))
+    return docs.join(F.broadcast(ids), docs[doc_id] == ids["key"]).drop("key")
