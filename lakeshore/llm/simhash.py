@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.common import read_spread, stage, text_function
 from lakeshore.llm.graph import components
+from lakeshore.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -55,9 +56,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, point``: each document's fingerprint as a signed 64-bit number."""
+    """``doc_id, doc_key, point``: each document's fingerprint as a signed 64-bit number.
+
+    ``doc_key`` is the same for equal rows only.
+    """
     make = text_function("point long", lambda: lambda body: (fingerprint(body, shingle_words),))
-    return docs.select(F.col(doc_id).alias("doc_id"), make(F.col(text)).alias("f")).select("doc_id", "f.point")
+    key = F.xxhash64(doc_id, text).alias("doc_key")
+    return docs.select(F.col(doc_id).alias("doc_id"), key, make(F.col(text)).alias("f")).select("doc_id", "doc_key", "f.point")
 
 
 def distances(points: np.ndarray, vantage: int) -> np.ndarray:
@@ -182,7 +187,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """``doc_id, point, component_id`` for every document.
+    """``doc_id, doc_key, point, component_id`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links of
     at most ``max_bits`` differing bits. Other columns of ``docs`` are ignored.
@@ -195,7 +200,25 @@ def near_duplicate_groups(
     )
     least = named.groupBy("group").agg(F.min("first").alias("component_id"))
     names = named.join(least, "group").select("point", "component_id")
-    return marked.join(names, "point").select("doc_id", "point", "component_id")
+    return marked.join(names, "point").select("doc_id", "doc_key", "point", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs``, all columns, with one document of each near-duplicate group.
+
+    The one with the smallest id stays, the first of equal rows.
+    """
+    groups = stage(near_duplicate_groups(docs, doc_id, text), "near-duplicates")
+    # Documents without an id form groups of their own, by fingerprint.
+    group = F.coalesce("component_id", "point"), F.col("component_id").isNull().alias("unnamed")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")
+    chosen = groups.groupBy(*group).agg(F.min(order)["doc_key"].alias("doc_key")).select("doc_key")
+    copies = groups.groupBy("doc_key").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = stage(chosen.join(copies, "doc_key"), "chosen-documents")
+    match = F.xxhash64(docs[doc_id], docs[text]) == chosen["doc_key"]
+    single, repeated = (chosen.where(test) for test in ("copies = 1", "copies > 1"))
+    once = docs.join(bounded_broadcast(single), match, "left_semi")
+    return once.union(docs.join(bounded_broadcast(repeated), match, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
