@@ -1,6 +1,6 @@
 """Joins and subquery forms, planned so the large side is not reshuffled or skewed.
 
-Small dimension tables are broadcast only after their row count is checked
+Small dimension tables are broadcast only after their rows and bytes are checked
 against a bound; above it the join falls back to a shuffled sort-merge join,
 where adaptive execution splits skewed partitions. Subquery forms compile to
 semi and anti joins or to one-row scalar subqueries.
@@ -13,17 +13,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side at or below this many rows is broadcast to every task.
+# A side within both bounds is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes in memory: its text, and 8 for each plain value."""
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for name, dtype in df.dtypes:
+        quoted = F.col(f"`{name}`")
+        if dtype in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(quoted), F.lit(0))
+        elif dtype.startswith(("array", "map", "struct")):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(quoted))), F.lit(0))
+    return size
 
-    The count runs over ``df`` (for a Parquet dimension this reads footers and
-    few columns). Larger inputs are returned unmarked and join by shuffle.
+
+def measure_size(df: DataFrame) -> DataFrame:
+    """One row with the ``rows`` and ``bytes`` of ``df``; each task sends one partial sum."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, computed: bool = False) -> DataFrame:
+    """``df`` marked for broadcast when it is within ``max_rows`` and ``BROADCAST_MAX_BYTES``.
+
+    Larger inputs are returned unmarked and join by shuffle. With ``computed``,
+    ``df`` is the result of an aggregation or join: it is cached, so that
+    measuring and joining it computes it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if computed:
+        df = df.persist()
+    size = measure_size(df).first()
+    if size["rows"] <= max_rows and size["bytes"] <= BROADCAST_MAX_BYTES:
         return F.broadcast(df)
     return df
 

@@ -336,7 +336,7 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str], rows_per_fil
     )
     sizes = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in columns], "_files")
     cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in columns]
-    sized = df.join(bounded_broadcast(sizes), cond).drop(*[f"_p_{c}" for c in columns])
+    sized = df.join(bounded_broadcast(sizes, computed=True), cond).drop(*[f"_p_{c}" for c in columns])
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files"))
     (
         sized.repartition(*columns, salt)

@@ -482,7 +482,7 @@ def purchases_above_buyer_average(spark: SparkSession, base_dir: str) -> DataFra
     """
     p = _purchases(spark, base_dir)
     g = p.groupBy("customer_id").agg(F.sum("purch_amt").alias("_s"), F.count("purch_amt").alias("_c"))
-    j = p.join(bounded_broadcast(g), "customer_id")
+    j = p.join(bounded_broadcast(g, computed=True), "customer_id")
     return j.where(F.col("purch_amt") * F.col("_c") > F.col("_s")).select(
         "ord_no", "customer_id", "purch_amt", (F.col("_s").cast("double") / F.col("_c")).alias("buyer_avg")
     )
@@ -547,7 +547,7 @@ def daily_top_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     p = _purchases(spark, base_dir)
     top = p.groupBy("ord_date").agg(F.max("purch_amt").alias("purch_amt")).where(F.col("purch_amt").isNotNull())
-    return p.join(bounded_broadcast(top), ["ord_date", "purch_amt"]).select("ord_date", "ord_no", "customer_id", "purch_amt")
+    return p.join(bounded_broadcast(top, computed=True), ["ord_date", "purch_amt"]).select("ord_date", "ord_no", "customer_id", "purch_amt")
 
 
 DAILY_TOP_PURCHASES_SQL = """
