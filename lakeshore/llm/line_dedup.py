@@ -166,7 +166,7 @@ def drop_repeated_lines(
     # Equal rows share their key, so a line number can occur more than once.
     flags = judged.join(bounded_broadcast(changed, computed=True), "doc_key").groupBy("doc_key", "line_no").agg(F.max("kept").alias("kept"))
     flags = flags.groupBy("doc_key").agg(F.array_sort(F.collect_list(F.struct("line_no", "kept"))).alias("flags"))
-    flags = stage(flags.select(F.struct("doc_key", "flags.kept").alias("line_flags")), "line-flags")
+    flags = stage(flags.select(F.struct("doc_key", F.col("flags.kept").alias("kept")).alias("line_flags")), "line-flags")
     match = F.xxhash64(docs[doc_id], docs[text]) == flags["line_flags"]["doc_key"]
     left = F.filter(F.split(docs[text], "\n"), lambda line, i: F.get(flags["line_flags"]["kept"], i))
     new = F.when(flags["line_flags"].isNull(), docs[text]).otherwise(F.array_join(left, "\n"))
