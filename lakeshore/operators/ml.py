@@ -77,11 +77,11 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
     return stats.select(
         "n",
         rmse.alias("rmse"),
-        (1 - F.col("ss_res") / (F.col("var_y") * F.col("n"))).alias("r2"),
+        (1 - F.try_divide(F.col("ss_res"), F.col("var_y") * F.col("n"))).alias("r2"),
         "mean_prediction",
         "mean_label",
-        (rmse / F.col("mean_prediction")).alias("rmse_over_mean_prediction"),
-        (rmse / F.col("mean_label")).alias("rmse_over_mean_label"),
+        F.try_divide(rmse, F.col("mean_prediction")).alias("rmse_over_mean_prediction"),
+        F.try_divide(rmse, F.col("mean_label")).alias("rmse_over_mean_label"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,3 +87,16 @@ def write_csv(
     """Export chosen fields as delimited text, optionally compressed (gzip,
     deflate or bzip2)."""
     write_format(df.select(*fields), path, "csv", mode, header=header, compression=compression)
+
+
+def read_if_present(read, path: str) -> DataFrame | None:
+    """``read(path)``, or None if nothing has been written there yet.
+
+    Any other failure is raised, so state that cannot be read never counts as empty.
+    """
+    try:
+        return read(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

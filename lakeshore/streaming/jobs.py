@@ -154,23 +154,14 @@ def start_arrival_window_stream(
     """
     trades = decode_trades(feed)
     totals_schema = "window_start timestamp, window_end timestamp, total_buy bigint, total_sell bigint, batch_id bigint"
-    marks_schema = "mark timestamp, batch_id bigint"
+    marks_schema = "mark bigint, batch_id bigint"  # microseconds since the epoch
 
     def previous(spark, path, schema, batch_id):
-        # Batch ids are consecutive, so the state to continue from is normally
-        # the previous batch's folder; a scan for the latest earlier batch is
-        # the fallback. The first batch finds no stored state.
-        try:
-            prior = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
-            return prior.withColumn("batch_id", F.lit(batch_id - 1).cast("bigint"))
-        except Exception:
-            pass
-        try:
-            state = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-            last = state.agg(F.max("batch_id")).first()[0]
-        except Exception:
+        # Batch ids are consecutive and every batch stores its state. Only the
+        # first batch starts without any; later ones fail if it is missing.
+        if batch_id == 0:
             return None
-        return None if last is None else state.where(F.col("batch_id") == last)
+        return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -180,7 +171,7 @@ def start_arrival_window_stream(
         marked = running_aggregates(
             timed, [], "msg_offset", {"_w": ("max", F.col("created_time"))}, global_order=True, include_current=False
         )
-        mark = F.greatest(F.col("_w"), F.lit(prior_mark).cast("timestamp")) if prior_mark else F.col("_w")
+        mark = F.col("_w") if prior_mark is None else F.greatest(F.col("_w"), F.timestamp_micros(F.lit(prior_mark)))
         window_end = F.window("created_time", size)["end"]
         counted = marked.where(mark.isNull() | (window_end > mark - F.make_interval(mins=F.lit(delay_minutes))))
         added = tumbling_totals(counted, size)
@@ -193,7 +184,7 @@ def start_arrival_window_stream(
         merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out}/totals/batch_id={batch_id}"
         )
-        new_mark = timed.agg(F.max("created_time")).first()[0]
+        new_mark = timed.agg(F.max(F.unix_micros("created_time"))).first()[0]
         best = max([m for m in (prior_mark, new_mark) if m is not None], default=None)
         spark.createDataFrame([(best, batch_id)], marks_schema).write.mode("overwrite").parquet(
             f"{out}/marks/batch_id={batch_id}"

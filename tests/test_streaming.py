@@ -190,3 +190,19 @@ def test_arrival_window_stream_is_exact_for_any_batching(spark, sf_tiny):
     got = current_window_totals(spark, os.path.join(root, "out"))
     want = trade_window_report(spark, sf_tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_missing_state_stops_the_window_stream(spark, sf_tiny, tmp_path):
+    """A resumed stream must not start its totals again when its state is gone."""
+    from lakeshore.streaming import jobs
+    out, checkpoint = str(tmp_path / "state"), str(tmp_path / "checkpoint")
+    feed = spark.read.parquet(f"{sf_tiny}/trade_feed.parquet").limit(50)
+    feed.write.parquet(str(tmp_path / "feed"))
+    stream = lambda where: jobs.start_arrival_window_stream(
+        spark.readStream.schema(feed.schema).parquet(str(tmp_path / "feed")), where, checkpoint, {"availableNow": True}
+    )
+    stream(out).awaitTermination()
+    assert jobs.current_window_totals(spark, out).count() > 0
+    feed.write.mode("append").parquet(str(tmp_path / "feed"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream(str(tmp_path / "elsewhere")).awaitTermination()
