@@ -105,14 +105,14 @@ class ToxicWords:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
-def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel values between ``words`` and landmark feature rows."""
+def _kernel(words: list[str], landmarks: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Kernel values between ``words`` and landmarks; ``column`` says where a subsequence's weights are."""
     out = np.zeros((len(words), len(landmarks)))
     for start in range(0, len(words), 500):
         part = words[start : start + 500]
         word, feature, weight = subsequences(part)
         edges = np.searchsorted(word, np.arange(len(part)))
-        out[start : start + 500] = np.add.reduceat(landmarks[:, feature] * weight, edges, axis=1).T
+        out[start : start + 500] = np.add.reduceat(landmarks[:, column[feature]] * weight, edges, axis=1).T
     return out
 
 
@@ -180,15 +180,19 @@ def train_on_words(toxic: list[list[str]], clean: list[list[str]], seed: int = 7
     negatives = hard = others[:NEGATIVES]
     for _ in range(2):
         marks = common[: LANDMARKS // 2] + hard[: LANDMARKS // 2]
-        rows = np.zeros((len(marks), 64**3), np.float32)
         word, feature, weight = subsequences(marks)
-        rows[word, feature] = weight
-        values, vectors = np.linalg.eigh(_kernel(marks, rows))
+        used = np.unique(feature)
+        # The last column stays empty, for subsequences that no landmark has.
+        column = np.full(64**3, len(used))
+        column[used] = np.arange(len(used))
+        rows = np.zeros((len(marks), len(used) + 1))
+        rows[word, column[feature]] = weight
+        values, vectors = np.linalg.eigh(_kernel(marks, rows, column))
         keep = values > 1e-6
         whiten = vectors[:, keep] / np.sqrt(values[keep])
-        x = _kernel(common + negatives, rows) @ whiten
+        x = _kernel(common + negatives, rows, column) @ whiten
         w = _support_vectors(x, np.repeat([1.0, -1.0], [len(common), len(negatives)]))
-        model = ToxicWords(rows.T @ (whiten @ w[:-1]), float(w[-1]))
+        model = ToxicWords((rows.T @ (whiten @ w[:-1]))[column], float(w[-1]))
         # Then once more with the clean words that looked most toxic.
         scores = np.concatenate([model.score_words(others[i : i + 20_000]) for i in range(0, len(others), 20_000)])
         hard = [others[i] for i in np.argsort(-scores)[: NEGATIVES // 2]]
