@@ -5,7 +5,8 @@ subsequence counts less the longer the stretch it spans, so an insult is still
 recognised with characters inserted, left out or swapped for others. A support
 vector machine separates insults from other words. It sees the kernel through
 its values at some landmark words (the Nystrom method). A sentence is as toxic
-as its worst word and a document as its worst sentence.
+as its worst words and a document as its worst sentence; the second worst word
+counts too, as one odd word alone is often harmless.
 
 Labels belong to whole documents, so training first looks for witnesses: words
 that occur in toxic documents far more often than by chance. Witnesses are the
@@ -17,6 +18,7 @@ toxic in it. Without any toxic or any clean training document every score is 0.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,15 +52,11 @@ def text_words(text: str | None) -> list[str]:
     plain = _NOT_ALNUM.sub("", (text or "").lower())
     words = set(plain.split())
     words.update("".join(run.split()) for run in _SPELLED_OUT.findall(plain))
-    return [
-        piece
-        for word in words
-        for piece in (
-            [word]
-            if len(word) <= PIECE_CHARS
-            else [word[i : i + PIECE_CHARS] for i in range(0, len(word) - PIECE_CHARS // 2, PIECE_CHARS // 2)]
-        )
-    ]
+    half = PIECE_CHARS // 2
+    long = [word for word in words if len(word) > PIECE_CHARS]
+    words.difference_update(long)
+    words.update(word[i : i + PIECE_CHARS] for word in long for i in range(0, len(word) - half, half))
+    return list(words)
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,7 +90,7 @@ class ToxicWords:
 
     weights: np.ndarray
     bias: float
-    slope: float = 1.0
+    slopes: tuple[float, float] = (1.0, 1.0)
     offset: float = 0.0
 
     def score_words(self, words: list[str]) -> np.ndarray:
@@ -102,7 +100,12 @@ class ToxicWords:
         return np.bincount(word, weight * self.weights[feature], len(words)) + self.bias
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(worst @ np.array(self.slopes) + self.offset, -30, 30)))
+
+
+def worst_two(scores: Iterable[float]) -> list[float]:
+    """The two highest word scores; -1, a harmless word's score, stands for missing and lower ones."""
+    return sorted([-1.0, -1.0, *scores])[:-3:-1]
 
 
 def _kernel(words: list[str], landmarks: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -134,18 +137,16 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps:
 
 
 def _calibrate(model: ToxicWords, worst: np.ndarray, toxic: np.ndarray) -> None:
-    """Fit the sigmoid from a document's worst word to the chance that it is toxic."""
+    """Fit the sigmoid from a document's two worst words to the chance that it is toxic."""
     n1, n0 = toxic.sum(), (~toxic).sum()
     want = np.where(toxic, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
-    a, b = 1.0, 0.0
-    x = np.column_stack([worst, np.ones(len(worst))])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a * worst + b, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + 1e-6 * np.eye(2)
-        step = np.linalg.solve(hessian, x.T @ (p - want))
-        step *= min(1, 2 / max(abs(step).max(), 1e-9))
-        a, b = a - step[0], b - step[1]
-    model.slope, model.offset = max(a, 1e-3), b
+    x, w, ridge = np.column_stack([worst, np.ones(len(worst))]), np.zeros(3), np.diag([1.0, 1.0, 0.0])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge
+        step = np.linalg.solve(hessian, x.T @ (p - want) + ridge @ w)
+        w -= step * min(1, 2 / max(abs(step).max(), 1e-9))
+    model.slopes, model.offset = (max(w[0], 1e-3), max(w[1], 0.0)), w[2]
 
 
 def _without_copies(docs: list[tuple[int, list[str]]]) -> list[list[str]]:
@@ -163,7 +164,7 @@ def _without_copies(docs: list[tuple[int, list[str]]]) -> list[list[str]]:
 def train_on_words(toxic: list[list[str]], clean: list[list[str]], seed: int = 7) -> ToxicWords:
     """Fit the model on the distinct words of toxic and clean documents."""
     if not any(toxic) or not any(clean):
-        return ToxicWords(np.zeros(64**3), 0.0, 1.0, -30.0)
+        return ToxicWords(np.zeros(64**3), 0.0, offset=-30.0)
     in_toxic, in_clean = (Counter(word for words in docs for word in words) for docs in (toxic, clean))
     base = len(toxic) / (len(toxic) + len(clean))
 
@@ -172,7 +173,12 @@ def train_on_words(toxic: list[list[str]], clean: list[list[str]], seed: int = 7
         n, k = in_toxic[word] + in_clean[word], in_toxic[word]
         return (k - n * base) / np.sqrt(n * base * (1 - base))
 
-    common = sorted((w for w in in_toxic if typical(w) >= TYPICAL), key=lambda w: (-in_toxic[w], w))
+    # Words that merely keep an insult company are rarely among the most typical of their documents.
+    degree, explains = {word: typical(word) for word in in_toxic}, Counter()
+    for words in toxic:
+        most = max(map(degree.__getitem__, words), default=0)
+        explains.update(word for word in words if degree[word] >= max(TYPICAL, most / 2))
+    common = sorted((w for w, n in explains.items() if 2 * n > in_toxic[w]), key=lambda w: (-in_toxic[w], w))
     common = common or sorted({max(words, key=lambda w: (typical(w), w)) for words in toxic if words})
     rng = np.random.default_rng(seed)
     others = sorted(set(in_clean) - set(common))
@@ -197,7 +203,7 @@ def train_on_words(toxic: list[list[str]], clean: list[list[str]], seed: int = 7
         scores = np.concatenate([model.score_words(others[i : i + 20_000]) for i in range(0, len(others), 20_000)])
         hard = [others[i] for i in np.argsort(-scores)[: NEGATIVES // 2]]
         negatives = hard + others[: NEGATIVES // 2]
-    worst = np.array([model.score_words(words).max(initial=-1.0) for words in toxic + clean])
+    worst = np.array([worst_two(model.score_words(words).tolist()) for words in toxic + clean])
     _calibrate(model, worst, np.arange(len(worst)) < len(toxic))
     return model
 
@@ -227,7 +233,7 @@ def toxicity(spark: SparkSession, model: ToxicWords):
         fitted, known = ToxicWords(**shared.value), {}
 
         def score(texts: pd.Series) -> pd.DataFrame:
-            worst = np.empty(len(texts))
+            worst = np.empty((len(texts), 2))
             for start in range(0, len(texts), 500):
                 docs = [text_words(t) for t in texts[start : start + 500]]
                 new = list({w for words in docs for w in words if w not in known})
@@ -236,7 +242,7 @@ def toxicity(spark: SparkSession, model: ToxicWords):
                     new = list({w for words in docs for w in words})
                 for i in range(0, len(new), 20_000):
                     known.update(zip(new[i : i + 20_000], fitted.score_words(new[i : i + 20_000]).tolist()))
-                worst[start : start + 500] = [max(map(known.__getitem__, words), default=-1.0) for words in docs]
+                worst[start : start + 500] = [worst_two(map(known.__getitem__, words)) for words in docs]
             return pd.DataFrame({"score": fitted.probability(worst)})
 
         return score
