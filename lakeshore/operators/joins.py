@@ -61,8 +61,10 @@ def join_outer_filled(
     fill: str = "NULL",
     left_present: str | None = None,
     right_present: str | None = None,
+    how: str = "full",
 ) -> DataFrame:
-    """Full outer join with one merged key and a placeholder for a missing side.
+    """Outer join (``how``: full, left or right) with one merged key and a
+    placeholder for a missing side.
 
     ``left_cols`` / ``right_cols`` map output names to source columns. Text
     columns of the absent side become ``fill``; other columns become null. A
@@ -79,7 +81,7 @@ def join_outer_filled(
         F.col(right_key).alias("_rk"), F.lit(True).alias("_rhas"),
         *[F.col(src).alias(f"_r_{out}") for out, src in right_cols.items()],
     )
-    joined = l.join(r, F.col("_lk") == F.col("_rk"), "full")
+    joined = l.join(r, F.col("_lk") == F.col("_rk"), how)
     lhas = F.coalesce(F.col("_lhas"), F.lit(False))
     rhas = F.coalesce(F.col("_rhas"), F.lit(False))
 
@@ -124,6 +126,15 @@ def greater_than_any(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> D
     return df.where(F.col(col) > low)
 
 
+def less_than_any(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> DataFrame:
+    """Rows with ``col < ANY (sub)``: less than the greatest non-null value.
+
+    An empty set (or one of only nulls) and a null ``col`` never qualify.
+    """
+    high = sub.select(F.max(sub_col)).scalar()
+    return df.where(F.col(col) < high)
+
+
 def semi_join(df: DataFrame, sub: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Rows of ``df`` with at least one match in ``sub`` (IN / EXISTS); each once.
 

@@ -114,7 +114,7 @@ def format_roundtrip_scan(spark: SparkSession, base_dir: str, out: str | None =
     out = out or run_folder(spark, "bar_formats")
     b = bars(spark, base_dir)
     readers = {
-        "csv": lambda p: scan_csv(spark, p, PRICE_BAR_SCHEMA, header=True),
+        "csv": lambda p: scan_csv(spark, p, PRICE_BAR_SCHEMA, exact=True),
         "json": lambda p: scan_json(spark, p, PRICE_BAR_SCHEMA),
         "parquet": lambda p: scan_parquet(spark, p, PRICE_BAR_SCHEMA),
         "avro": lambda p: scan_avro(spark, p, PRICE_BAR_SCHEMA),
@@ -150,7 +150,7 @@ def compressed_export(
     b = bars(spark, base_dir)
     write_csv(b, path, list(fields), mode=mode, compression=codec, header=True)
     schema = T.StructType([PRICE_BAR_SCHEMA[f] for f in fields])
-    return scan_csv(spark, path, schema, header=True)
+    return scan_csv(spark, path, schema, exact=True)
 
 
 COMPRESSED_EXPORT_SQL = "SELECT symbol, bar_date, close FROM price_bars"

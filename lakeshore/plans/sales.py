@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.dates import epoch_seconds, iso_week, iso_year, sunday_week
-from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, not_in, semi_join
+from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, less_than_any, not_in, semi_join
 from lakeshore.operators.running import rank_by_value, running_aggregates
 from lakeshore.operators.relational import keep_latest_n, like, page_rows, row_positions, top_k_per_group
 from lakeshore.sources.tables import read_table
@@ -377,6 +377,54 @@ FROM buyers b FULL OUTER JOIN salesmen s ON b.salesman_id = s.salesman_id
 """
 
 
+def purchase_buyer_left_filled(spark: SparkSession, base_dir: str, fill: str = "NULL") -> DataFrame:
+    """Every purchase with its buyer's name and city, or ``fill`` where the buyer is unknown."""
+    buyers = _buyers(spark, base_dir).select("customer_id", "cust_name", "city")
+    return join_outer_filled(
+        _purchases(spark, base_dir),
+        bounded_broadcast(buyers),
+        left_key="customer_id",
+        right_key="customer_id",
+        key="customer_id",
+        left_cols={"ord_no": "ord_no", "purch_amt": "purch_amt"},
+        right_cols={"cust_name": "cust_name", "city": "city"},
+        fill=fill,
+        left_present="ord_no",
+        how="left",
+    ).select("ord_no", "customer_id", "purch_amt", "cust_name", "city")
+
+
+PURCHASE_BUYER_LEFT_FILLED_SQL = """
+SELECT p.ord_no, p.customer_id, p.purch_amt,
+       CASE WHEN b.customer_id IS NULL THEN 'NULL' ELSE b.cust_name END AS cust_name,
+       CASE WHEN b.customer_id IS NULL THEN 'NULL' ELSE b.city END AS city
+FROM purchases p LEFT JOIN buyers b ON p.customer_id = b.customer_id
+"""
+
+
+def buyer_salesman_right_filled(spark: SparkSession, base_dir: str, fill: str = "NULL") -> DataFrame:
+    """Every salesman with each of their buyers, or ``fill`` where they have none."""
+    return join_outer_filled(
+        _buyers(spark, base_dir),
+        _salesmen(spark, base_dir),
+        left_key="salesman_id",
+        right_key="salesman_id",
+        key="salesman_id",
+        left_cols={"customer_id": "customer_id", "cust_name": "cust_name", "buyer_city": "city"},
+        right_cols={"salesman_name": "name"},
+        fill=fill,
+        how="right",
+    ).select("salesman_id", "salesman_name", "customer_id", "cust_name", "buyer_city")
+
+
+BUYER_SALESMAN_RIGHT_FILLED_SQL = """
+SELECT s.salesman_id, s.name AS salesman_name, b.customer_id,
+       CASE WHEN b.salesman_id IS NULL THEN 'NULL' ELSE b.cust_name END AS cust_name,
+       CASE WHEN b.salesman_id IS NULL THEN 'NULL' ELSE b.city END AS buyer_city
+FROM buyers b RIGHT JOIN salesmen s ON b.salesman_id = s.salesman_id
+"""
+
+
 def purchase_details_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every purchase with its buyer and salesman, for a detail report.
 
@@ -522,6 +570,41 @@ WHERE purch_amt > ANY (SELECT purch_amt FROM purchases WHERE salesman_id = 5001
 """
 
 
+def purchases_below_any(spark: SparkSession, base_dir: str, city: str = "Saint Ulric") -> DataFrame:
+    """Purchases less than ANY amount bought by the buyers of ``city``."""
+    p = _purchases(spark, base_dir)
+    sub = semi_join(p, _buyers(spark, base_dir).where(F.col("city") == city), "customer_id")
+    return less_than_any(p, "purch_amt", sub, "purch_amt").select("ord_no", "customer_id", "purch_amt")
+
+
+PURCHASES_BELOW_ANY_SQL = """
+SELECT ord_no, customer_id, purch_amt FROM purchases
+WHERE purch_amt < ANY (SELECT purch_amt FROM purchases WHERE purch_amt IS NOT NULL
+                       AND customer_id IN (SELECT customer_id FROM buyers WHERE city = 'Saint Ulric'))
+"""
+
+
+def salesmen_outselling_buyer(spark: SparkSession, base_dir: str, buyer: int = 3001) -> DataFrame:
+    """Salesmen with a purchase larger than every purchase of ``buyer``.
+
+    The inequality is a comparison of each salesman's largest purchase with the
+    buyer's largest, so no purchases are joined with each other. A buyer without
+    an amount sets no bar.
+    """
+    p = _purchases(spark, base_dir)
+    bar = p.where(F.col("customer_id") == buyer).select(F.max("purch_amt")).scalar()
+    best = p.groupBy("salesman_id").agg(F.max("purch_amt").alias("best"))
+    above = best.where(F.col("best").isNotNull() & F.coalesce(F.col("best") > bar, bar.isNull()))
+    return semi_join(_salesmen(spark, base_dir), above, "salesman_id").select("salesman_id", "name", "city", "commission")
+
+
+SALESMEN_OUTSELLING_BUYER_SQL = """
+SELECT salesman_id, name, city, commission FROM salesmen s
+WHERE EXISTS (SELECT 1 FROM purchases p WHERE p.salesman_id = s.salesman_id AND p.purch_amt IS NOT NULL
+              AND p.purch_amt > COALESCE((SELECT max(purch_amt) FROM purchases WHERE customer_id = 3001), p.purch_amt - 1))
+"""
+
+
 def salesman_totals_joined(spark: SparkSession, base_dir: str) -> DataFrame:
     """Salesmen joined to per-salesman purchase totals; only those who sold."""
     g = _purchases(spark, base_dir).groupBy("salesman_id").agg(
@@ -557,6 +640,33 @@ JOIN (SELECT ord_date, max(purch_amt) AS m FROM purchases GROUP BY ord_date) t
 """
 
 
+def daily_extreme_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order date, every purchase at its highest and at its lowest amount, with its salesman.
+
+    One aggregate finds both amounts of a date, over all its purchases.
+    """
+    p = _purchases(spark, base_dir)
+    ends = p.groupBy("ord_date").agg(F.max("purch_amt").alias("high"), F.min("purch_amt").alias("low"))
+    labels = F.array_compact(
+        F.array(
+            F.when(F.col("purch_amt") == F.col("high"), "highest on"),
+            F.when(F.col("purch_amt") == F.col("low"), "lowest on"),
+        )
+    )
+    found = p.join(bounded_broadcast(ends, computed=True), "ord_date").withColumn("label", F.explode(labels))
+    sellers = bounded_broadcast(_salesmen(spark, base_dir).select("salesman_id", "name"))
+    return found.join(sellers, "salesman_id").select("ord_date", "label", "ord_no", "salesman_id", "name", "purch_amt")
+
+
+DAILY_EXTREME_PURCHASES_SQL = """
+WITH e AS (SELECT ord_date, max(purch_amt) AS high, min(purch_amt) AS low FROM purchases GROUP BY ord_date),
+     l AS (SELECT p.*, 'highest on' AS label FROM purchases p JOIN e ON p.ord_date = e.ord_date AND p.purch_amt = e.high
+           UNION ALL
+           SELECT p.*, 'lowest on' FROM purchases p JOIN e ON p.ord_date = e.ord_date AND p.purch_amt = e.low)
+SELECT l.ord_date, l.label, l.ord_no, l.salesman_id, s.name, l.purch_amt FROM l JOIN salesmen s ON l.salesman_id = s.salesman_id
+"""
+
+
 def buyer_purchase_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each buyer with its purchases embedded as an array sorted by order number
     (a document lookup stage); empty when none."""

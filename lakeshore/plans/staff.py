@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lakeshore.operators.changes import audit_log, table_diff, upsert
 from lakeshore.session import run_folder, unique_name
+from lakeshore.sources.files import CSV_WRITE_OPTIONS, scan_csv
 from lakeshore.sources.tables import read_table
 
 COLUMNS = ["empname", "designation", "department", "joiningdate"]
@@ -106,15 +107,14 @@ def staff_table_load(spark: SparkSession, base_dir: str, location: str | None =
     location = location or run_folder(spark, "employee_table")
     name = unique_name("employee")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in EMPLOYEE_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING csv OPTIONS (header 'false', sep '|') LOCATION '{location}'"
-    )
+    options = ", ".join(f"{key} '{value}'" for key, value in {"header": "false", "sep": "|", **CSV_WRITE_OPTIONS}.items())
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options}) LOCATION '{location}'")
     rows = snapshot(spark, base_dir, 2)
     rows.write.insertInto(name)
     spark.createDataFrame([], EMPLOYEE_SCHEMA).write.insertInto(name, overwrite=True)
     rows.write.insertInto(name)
     spark.sql(f"DROP TABLE {name}")
-    return spark.read.schema(EMPLOYEE_SCHEMA).option("sep", "|").csv(location)
+    return scan_csv(spark, location, EMPLOYEE_SCHEMA, header=False, sep="|", exact=True)
 
 
 STAFF_TABLE_LOAD_SQL = """

@@ -302,6 +302,24 @@ def broker_running_extreme_record(
     )
 
 
+def broker_running_lowest_record(
+    spark: SparkSession, base_dir: str, chunk_width: int = DEFAULT_CHUNK_WIDTH
+) -> DataFrame:
+    """Per broker, the whole earlier-or-current trade holding the running minimum
+    amount; the earliest wins ties."""
+    t = _broker_trades(spark, base_dir).select("msg_offset", "broker", "created_time", "type", "amount")
+    record = F.when(F.col("amount").isNotNull(), F.struct("amount", F.col("msg_offset").alias("offset"), "created_time", "type"))
+    out = running_aggregates(t, ["broker"], "msg_offset", {"low": ("min", record)}, chunk_width)
+    return out.select(
+        "msg_offset",
+        "broker",
+        F.col("low.offset").alias("min_offset"),
+        F.col("low.created_time").alias("min_created_time"),
+        F.col("low.type").alias("min_type"),
+        F.col("low.amount").alias("min_amount"),
+    )
+
+
 def broker_running_average(
     spark: SparkSession, base_dir: str, chunk_width: int = DEFAULT_CHUNK_WIDTH
 ) -> DataFrame:
@@ -357,6 +375,18 @@ LEFT JOIN LATERAL (
 ) r ON TRUE
 """
 
+BROKER_RUNNING_LOWEST_RECORD_SQL = _TRADES_CTE + """
+, b AS (SELECT * FROM timed WHERE broker IS NOT NULL)
+SELECT m.msg_offset, m.broker, r.msg_offset AS min_offset, r.created_time AS min_created_time,
+       r.type AS min_type, r.amount AS min_amount
+FROM b m
+LEFT JOIN LATERAL (
+  SELECT * FROM b p
+  WHERE p.broker = m.broker AND p.msg_offset <= m.msg_offset AND p.amount IS NOT NULL
+  ORDER BY p.amount, p.msg_offset LIMIT 1
+) r ON TRUE
+"""
+
 
 # --- streaming sinks ----------------------------------------------------------
 

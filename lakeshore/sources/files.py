@@ -19,12 +19,27 @@ from pyspark.sql import types as T
 # Spark ships the Avro format as a module addressed by its class name here.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Keep text as it is in delimited files: outer spaces stay, and quotes are doubled.
+CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Read such files back: an absent value is null, a quoted empty one is empty text,
+# and line breaks may stand inside quotes, so one task reads a whole file.
+CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\\N", "multiLine": "true"}
+
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    header: bool = True,
+    sep: str = ",",
+    exact: bool = False,
 ) -> DataFrame:
-    """Delimited text with a header; typed by ``schema`` or, without one, inferred."""
-    reader = spark.read.option("header", header).option("sep", sep)
+    """Delimited text with a header; typed by ``schema`` or, without one, inferred.
+
+    ``exact`` reads files of ``write_csv`` with their text unchanged; without it,
+    empty text is null and every line is a row.
+    """
+    reader = spark.read.options(header=header, sep=sep, **(CSV_READ_OPTIONS if exact else {}))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
@@ -64,6 +79,8 @@ def scan_text_records(spark: SparkSession, path: str, schema: str | None = None,
 
 def write_format(df: DataFrame, path: str, fmt: str, mode: str = "error", **options) -> None:
     """Write ``df`` in ``fmt`` (csv, json, parquet, avro or text) to ``path``."""
+    if fmt == "csv":
+        options = {**CSV_WRITE_OPTIONS, **options}
     writer = df.write.mode(mode).options(**{k: v for k, v in options.items() if v is not None})
     if fmt == "avro":
         writer.format(AVRO_FORMAT).save(path)
