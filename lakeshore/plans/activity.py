@@ -314,12 +314,12 @@ def activity_partitioned_write(spark: SparkSession, base_dir: str, out: str | No
     those days' partitions. The output folder is new for each run unless given.
     """
     out = out or run_folder(spark, "activity_by_day")
-    log = _log(spark, base_dir)
-    rows = log.withColumns(
-        {"work_day": utc_day(F.col("date_time")), "tech": F.lower(F.trim(F.col("technology")))}
-    )
+    tech = F.lower(F.trim(F.col("technology")))
+    rows = _log(spark, base_dir).withColumns({"work_day": utc_day(F.col("date_time")), "tech": tech})
     write_partitioned(rows, out, ["work_day", "tech"])
-    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+    back = spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+    # Folder names cannot hold empty text: a blank technology shares the folder of the missing ones.
+    return back.withColumn("tech", F.coalesce("tech", tech))
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str], rows_per_file: int = 2_000_000) -> None:

@@ -83,22 +83,30 @@ def bar_problem() -> F.Column:
     )
 
 
+def _checked_bars(spark: SparkSession, out: str) -> DataFrame:
+    schema = T.StructType([*PRICE_BAR_SCHEMA.fields, T.StructField("year", T.IntegerType()), T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out}/bars").select(*schema.fieldNames())
+
+
+def quarantined_bars(spark: SparkSession, out: str) -> DataFrame:
+    """The invalid bars that ``price_bar_ingest`` found, with the reason."""
+    return _checked_bars(spark, out).where(F.col("reason").isNotNull())
+
+
 def price_bar_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Load bars with the declared schema, drop repeated rows, quarantine invalid
-    bars with a reason, and write the valid ones partitioned by symbol and year.
+    bars with a reason, and write them partitioned by symbol and year.
 
-    Partitions are overwritten dynamically, so a reload replaces only the
-    (symbol, year) partitions present in its input. Returns the valid table
-    read back.
+    Valid and quarantined bars share the partitions and differ in ``reason``, so
+    a reload replaces both for the (symbol, year) pairs present in its input and
+    nothing else. Returns the valid bars read back.
     """
     out = out or run_folder(spark, "price_bars_ingest")
     src = spark.read.schema(PRICE_BAR_SCHEMA).parquet(table_path(base_dir, "price_bars")).distinct()
-    checked = src.withColumn("reason", bar_problem())
-    valid = checked.where(F.col("reason").isNull()).drop("reason").withColumn("year", F.year("bar_date"))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_partitioned(valid, f"{out}/bars", ["symbol", "year"])
-    schema = T.StructType(PRICE_BAR_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{out}/bars").select(*[f.name for f in schema.fields])
+    checked = src.withColumn("reason", bar_problem()).withColumn("year", F.year("bar_date")).persist()
+    write_partitioned(checked, f"{out}/bars", ["symbol", "year"])
+    checked.unpersist()
+    return _checked_bars(spark, out).where(F.col("reason").isNull()).drop("reason")
 
 
 PRICE_BAR_INGEST_SQL = """

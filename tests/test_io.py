@@ -121,7 +121,7 @@ def test_clustered_layout_keeps_keys_together(spark, sf_tiny):
 def test_price_bar_ingest_quarantines_invalid_rows(spark, odd_dir):
     out = os.path.join(_scratch(), "ingest")
     valid = prices.price_bar_ingest(spark, odd_dir, out=out)
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    bad = prices.quarantined_bars(spark, out)
     src = spark.read.parquet(os.path.join(odd_dir, "price_bars.parquet")).distinct()
     assert valid.count() + bad.count() == src.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
