@@ -48,23 +48,22 @@ def running_fold():
         else:
             total, n, low, high, best_amount, best_offset, best_time, best_type = 0, 0, None, None, None, None, None, None
 
-        amount = frame["amount"].astype("float64").to_numpy()
-        present = ~np.isnan(amount)
-        filled = np.where(present, amount, 0.0)
-        run_sum = total + np.cumsum(filled)
+        # Whole numbers throughout: sums beyond 2**53 are not exact as floating point.
+        amount, present = frame["amount"].to_numpy(np.int64), frame["present"].to_numpy(bool)
+        least, most = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+        run_sum = total + np.cumsum(np.where(present, amount, 0))
         run_n = n + np.cumsum(present)
-        lo = np.fmin.accumulate(np.where(present, amount, np.nan))
-        hi = np.fmax.accumulate(np.where(present, amount, np.nan))
-        if low is not None:
-            lo = np.fmin(lo, low)
-            hi = np.fmax(hi, high)
+        seen = run_n > 0
+        lo = np.minimum(np.minimum.accumulate(np.where(present, amount, most)), most if low is None else low)
+        hi = np.maximum(np.maximum.accumulate(np.where(present, amount, least)), least if high is None else high)
+
+        def whole(values, known=seen):
+            return pd.arrays.IntegerArray(values.astype(np.int64), ~known)
 
         # The record holding the running maximum: a record takes over only when it
         # is strictly greater, so the earliest of equal amounts stays.
-        prior = -np.inf if best_amount is None else float(best_amount)
-        masked = np.where(present, amount, -np.inf)
-        before = np.concatenate([[prior], np.maximum.accumulate(np.concatenate([[prior], masked]))[1:-1]])
-        takes_over = present & (masked > before)
+        before = np.concatenate([[least if high is None else high], hi[:-1]])
+        takes_over = present & (amount > before)
         idx = np.where(takes_over, np.arange(len(frame)), -1)
         idx = np.maximum.accumulate(idx)
         has_new = idx >= 0
@@ -78,32 +77,25 @@ def running_fold():
                 "msg_offset": offsets,
                 "broker": key[0],
                 "created_time": frame["created_time"],
-                "amount": frame["amount"],
-                "running_sum": run_sum.astype("int64"),
+                "amount": whole(amount, present),
+                "running_sum": run_sum,
                 "running_count": run_n.astype("int64"),
-                "running_min": pd.array(np.where(np.isnan(lo), None, lo), dtype="Int64"),
-                "running_max": pd.array(np.where(np.isnan(hi), None, hi), dtype="Int64"),
+                "running_min": whole(lo),
+                "running_max": whole(hi),
                 "running_avg": np.where(run_n > 0, run_sum / np.maximum(run_n, 1), np.nan),
-                "max_offset": pd.array(np.where(has_new, offsets[safe], best_offset), dtype="Int64"),
+                "max_offset": whole(np.where(has_new, offsets[safe], best_offset or 0)),
                 "max_created_time": np.where(has_new, times[safe], best_time),
                 "max_type": np.where(has_new, types[safe], best_type),
-                "max_amount": pd.array(np.where(has_new, amount[safe], best_amount), dtype="Int64"),
+                "max_amount": whole(hi),
             }
         )
         out["running_avg"] = out["running_avg"].where(run_n > 0, None)
         last = out.iloc[-1]
-        state.update(
-            (
-                int(last["running_sum"]),
-                int(last["running_count"]),
-                None if pd.isna(last["running_min"]) else int(last["running_min"]),
-                None if pd.isna(last["running_max"]) else int(last["running_max"]),
-                None if pd.isna(last["max_amount"]) else int(last["max_amount"]),
-                None if pd.isna(last["max_offset"]) else int(last["max_offset"]),
-                None if pd.isna(last["max_created_time"]) else pd.Timestamp(last["max_created_time"]).to_pydatetime(),
-                None if last["max_type"] is None or (isinstance(last["max_type"], float) and pd.isna(last["max_type"])) else str(last["max_type"]),
-            )
-        )
+        record = (None,) * 6
+        if seen[-1]:
+            when = pd.Timestamp(last["max_created_time"]).to_pydatetime()
+            record = int(lo[-1]), int(hi[-1]), int(hi[-1]), int(last["max_offset"]), when, last["max_type"]
+        state.update((int(run_sum[-1]), int(run_n[-1]), *record))
         out["max_created_time"] = pd.to_datetime(out["max_created_time"])
         yield out
 
@@ -114,6 +106,8 @@ def running_by_broker(trades: DataFrame) -> DataFrame:
     """Per-record running aggregates per broker from a stream of decoded trades
     (msg_offset, broker, created_time, type, amount)."""
     kept = trades.where(F.col("created_time").isNotNull() & F.col("broker").isNotNull())
+    # Nulls would turn the column into floating point on its way to pandas.
+    kept = kept.withColumns({"present": F.col("amount").isNotNull(), "amount": F.coalesce("amount", F.lit(0).cast("long"))})
     return kept.groupBy("broker").applyInPandasWithState(
         running_fold(), RUNNING_OUTPUT_SCHEMA, RUNNING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -206,3 +206,30 @@ def test_missing_state_stops_the_window_stream(spark, sf_tiny, tmp_path):
     feed.write.mode("append").parquet(str(tmp_path / "feed"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stream(str(tmp_path / "elsewhere")).awaitTermination()
+
+
+def test_running_sums_stay_exact_beyond_double_precision():
+    """Sums are whole numbers, also after a restart from saved state."""
+    import pandas as pd
+
+    from lakeshore.streaming.state import running_fold
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def frame(offset, amounts):
+        n = len(amounts)
+        return pd.DataFrame({
+            "msg_offset": range(offset, offset + n), "created_time": pd.Timestamp("2026-03-02"), "type": "BUY",
+            "amount": [a or 0 for a in amounts], "present": [a is not None for a in amounts],
+        })
+
+    state, fold = State(), running_fold()
+    (first,) = fold(("X",), iter([frame(0, [None, 2**53, 1])]), state)
+    (second,) = fold(("X",), iter([frame(3, [1, None])]), state)
+    assert first["running_sum"].tolist() == [0, 2**53, 2**53 + 1]
+    assert second["running_sum"].tolist() == [2**53 + 2] * 2
+    assert second["max_offset"].tolist() == [1, 1] and second["running_min"].tolist() == [1, 1]
