@@ -19,6 +19,7 @@ from lakeshore.operators.documents import (
     add_to_set,
     all_elements,
     any_element,
+    array_total,
     contains_all,
     contains_value,
     count_elements,
@@ -496,4 +497,24 @@ SELECT restaurant_id,
 FROM restaurants WHERE grades IS NULL OR len(grades) > 0
 """,
     grade_arrays=['grades'],
-)
\ No newline at end of file
+)
+
+
+def restaurant_score_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each restaurant's summed inspection scores, and its tags and grades as one list.
+
+    The list is null where tags or grades are missing altogether.
+    """
+    return _restaurants(spark, base_dir).select(
+        "restaurant_id",
+        array_total(F.col("grades.score")).cast("bigint").alias("total_score"),
+        F.concat("tags", "grades.grade").alias("labels"),
+    )
+
+
+RESTAURANT_SCORE_LABELS_SQL = """
+SELECT restaurant_id, CAST(COALESCE(list_sum(list_transform(grades, lambda g: g.score)), 0) AS BIGINT) AS total_score,
+       CASE WHEN tags IS NOT NULL AND grades IS NOT NULL
+            THEN list_concat(tags, list_transform(grades, lambda g: g.grade)) END AS labels
+FROM restaurants
+"""
