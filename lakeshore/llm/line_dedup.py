@@ -1,4 +1,4 @@
-"""Line dedup: lines that repeat earlier ones, exactly or within a few edits.
+"""Line dedup: lines that repeat earlier ones, exactly, within a few edits or but for a changed word.
 
 Lines are joined by segments. A line is cut into one segment more than the edits
 allowed, so two lines within that distance share a segment. Each line is filed
@@ -11,6 +11,12 @@ by all of the line but one of sixteen pieces, the one that holds the edit. So ev
 a large family of similar lines does not lead to comparing all its pairs. With
 more edits allowed, all lines that share a segment are compared.
 
+Lines of at least ``LONG_CHARS`` characters also count as similar if they differ
+in one stretch of at most ``STRETCH_CHARS``, such as a changed word. At least half
+of what surrounds the stretch lies on one side of it, so such lines share their
+beginning or their end. Where many lines share one, they are joined again by all
+that lies around the stretch.
+
 Null and empty texts have no lines to compare. Lines of fewer than ``MIN_CHARS``
 characters are always kept. Equal rows (same id and text) count as one document.
 Of repeated lines, that of the smallest document id is kept, a missing id first.
@@ -26,6 +32,9 @@ from lakeshore.operators.joins import bounded_broadcast
 
 MAX_EDITS = 1
 MIN_CHARS = 20
+# A changed word with the signs beside it, and the lines that are long enough to stay the same in spite of it.
+STRETCH_CHARS = 12
+LONG_CHARS = 40
 # Lines that may meet in a segment before they are told apart by smaller pieces.
 BUCKET_LINES = 32
 PIECES = 16
@@ -66,7 +75,21 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     return (F.abs(apart) <= edits) & (F.call_function("shiftright", last, apart + edits).bitwiseAND(F.lit(1)) == 1)
 
 
-def _segments(edits: int) -> list[Column]:
+def within_stretch(left: Column, right: Column, stretch: int) -> Column:
+    """Whether two texts are equal but for one stretch of at most ``stretch`` characters."""
+    sizes = F.char_length(left), F.char_length(right)
+
+    def longer(same: Column, step: Column) -> Column:
+        """The common beginning is found by halving steps."""
+        equal = F.substring(left, same + 1, step) == F.substring(right, same + 1, step)
+        return same + F.when((step <= F.least(*sizes) - same) & equal, step).otherwise(0)
+
+    same = F.aggregate(F.array(*[F.lit(1 << i) for i in range(30, -1, -1)]), F.lit(0), longer)
+    rest = F.greatest(F.greatest(*sizes) - stretch - same, F.lit(0))
+    return (F.abs(sizes[0] - sizes[1]) <= stretch) & (F.substring(left, -rest, rest) == F.substring(right, -rest, rest))
+
+
+def _segments(edits: int) -> Column:
     """Where a line is filed and what it looks up: ``bucket``, and ``filed`` for the former."""
     length, keys = F.char_length("line"), []
     for longer in range(edits + 1):
@@ -78,10 +101,10 @@ def _segments(edits: int) -> list[Column]:
             for shift in range(max(-i, i - edits - longer), min(i, edits - i - longer) + 1):
                 bucket = F.xxhash64(whole, F.lit(i), F.substring("line", first + shift + 1, size))
                 keys.append(F.struct(bucket.alias("bucket"), F.lit(longer == shift == 0).alias("filed")))
-    return keys
+    return F.array(*keys)
 
 
-def _pieces() -> list[Column]:
+def _pieces() -> Column:
     """The same for one edit, by the line without the piece that holds it."""
     length, keys = F.char_length("line"), []
     for longer in (0, 1):
@@ -92,12 +115,43 @@ def _pieces() -> list[Column]:
             tail = F.substring("line", length - after + 1, after)
             bucket = F.xxhash64(whole, F.lit(i), F.substring("line", F.lit(1), before), tail)
             keys.append(F.struct(bucket.alias("bucket"), F.lit(not longer).alias("filed")))
-    return keys
+    return F.array(*keys)
+
+
+def _sides(stretch: int) -> Column:
+    """A line's beginning and end, of the sizes that it shares with lines up to ``stretch`` longer."""
+    keys, step = [], stretch // 2 + 2
+    for longer in (0, stretch):
+        size = (F.floor((F.char_length("line") + longer - stretch) / (2 * step)) * step).cast("int")
+        for side, part in enumerate((F.substring("line", F.lit(1), size), F.substring("line", -size, size))):
+            keys.append(F.struct(F.xxhash64(F.lit(side), size, part).alias("bucket"), F.lit(True).alias("filed")))
+    return F.array(*keys)
+
+
+def _surroundings(stretch: int) -> Column:
+    """What lies around each place of a line that could hold the stretch, in whole steps of about an eighth of the line."""
+    length = F.char_length("line")
+
+    def around(step: Column) -> Column:
+        def ends(i: Column) -> Column:
+            left = length - i * step
+            least = F.greatest(F.ceil((left - stretch - 2 * (step - 1)) / step).cast("int"), F.lit(0))
+            return F.transform(F.sequence(least, F.floor(left / step).cast("int")), lambda j: key(i, j))
+
+        def key(i: Column, j: Column) -> Column:
+            tail = F.substring("line", -j * step, j * step)
+            bucket = F.xxhash64(step, i, j, F.substring("line", F.lit(1), i * step), tail)
+            return F.struct(bucket.alias("bucket"), F.lit(True).alias("filed"))
 
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.floor(length / step).cast("int")), ends))
 
-def _meetings(lines: DataFrame, keys: list[Column]) -> DataFrame:
+    steps = F.array(*[F.pow(F.lit(2), F.floor(F.log2((length + longer) / 8))).cast("int") for longer in (0, stretch)])
+    return F.flatten(F.transform(F.array_distinct(steps), around))
+
+
+def _meetings(lines: DataFrame, keys: Column) -> DataFrame:
     """``bucket, filed, line_id`` in the buckets where different lines meet, with their number of ``lines``."""
-    dealt = lines.select("line_id", F.explode(F.array(*keys)).alias("key")).select("line_id", "key.*")
+    dealt = lines.select("line_id", F.explode(keys).alias("key")).select("line_id", "key.*")
     mark = F.xxhash64("line_id")
     shared = dealt.groupBy("bucket").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.max("filed").alias("filed"))
     shared = stage(shared.where("filed AND low != high").select("bucket"), "shared-segments")
@@ -111,38 +165,59 @@ def _pairs(met: DataFrame) -> DataFrame:
     return found.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
 
 
-def _candidates(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a, b`` of ids that include all lines at most ``edits`` apart."""
-    met = _meetings(lines, _segments(edits))
-    if edits != 1:
+def _candidates(lines: DataFrame, keys: Column, narrower: Column | None) -> DataFrame:
+    """Pairs ``a, b`` of ids that share one of ``keys``, or of the ``narrower`` ones where many lines meet."""
+    met = _meetings(lines, keys)
+    if narrower is None:
         return stage(_pairs(met).distinct(), "line-pairs")
     crowded = stage(met.where(F.col("lines") > BUCKET_LINES).select("line_id").distinct(), "crowded-lines")
-    again = _meetings(lines.join(bounded_broadcast(crowded), "line_id"), _pieces())
+    again = _meetings(lines.join(bounded_broadcast(crowded), "line_id"), narrower)
     return stage(_pairs(met.where(F.col("lines") <= BUCKET_LINES)).union(_pairs(again)).distinct(), "line-pairs")
 
 
+def _paired(lines: DataFrame, pairs: DataFrame, content: Column) -> DataFrame:
+    """``pairs`` with the ``content`` of both lines as ``left`` and ``right``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    paired = lines.join(bounded_broadcast(ids, computed=True), "line_id").dropDuplicates(["line_id"])
+    stored = stage(paired.select("line_id", content.alias("content")), "paired-lines")
+    return pairs.join(stored.toDF("a", "left"), "a").join(stored.toDF("b", "right"), "b")
+
+
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Links ``a, b`` between the ids of different lines at most ``edits`` apart."""
     long_enough = lines.where(F.char_length("line") >= max(min_chars, 2 * edits + 2)).select("line_id", "line")
-    pairs = _candidates(long_enough, edits)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    paired = long_enough.join(bounded_broadcast(ids, computed=True), "line_id").dropDuplicates(["line_id"])
-    letters = stage(paired.select("line_id", F.split("line", "").alias("letters")), "paired-lines")
-    both = pairs.join(letters.toDF("a", "left"), "a").join(letters.toDF("b", "right"), "b")
+    pairs = _candidates(long_enough, _segments(edits), _pieces() if edits == 1 else None)
+    both = _paired(long_enough, pairs, F.split("line", ""))
     return both.where(within_edits(F.col("left"), F.col("right"), edits)).select("a", "b")
 
 
+def reworded_lines(lines: DataFrame, stretch: int = STRETCH_CHARS, min_chars: int = LONG_CHARS) -> DataFrame:
+    """Links ``a, b`` between the ids of different lines that are equal but for one stretch."""
+    long_enough = lines.where(F.char_length("line") >= max(min_chars, 3 * stretch)).select("line_id", "line")
+    pairs = _candidates(long_enough, _sides(stretch), _surroundings(stretch))
+    both = _paired(long_enough, pairs, F.col("line"))
+    return both.where(within_stretch(F.col("left"), F.col("right"), stretch)).select("a", "b")
+
+
+def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Links ``a, b`` between the ids of all lines that count as similar."""
+    # A single edit is a stretch too, so long lines need not be compared twice.
+    rest = lines if edits > 1 else lines.where(F.char_length("line") <= LONG_CHARS)
+    reworded = reworded_lines(lines, min_chars=max(min_chars, LONG_CHARS))
+    return similar_lines(rest, edits, min_chars).union(reworded).distinct()
+
+
 def judge_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """Every line's class of similar lines, and whether it is the first of its class.
 
     Returns ``doc_id, doc_key, line_no, class_id, n_links, kept``. ``n_links``
-    counts the different lines within ``edits`` of it. Other columns of ``docs``
+    counts the different lines that are similar to it. Other columns of ``docs``
     are ignored.
     """
     lines = stage(document_lines(docs, doc_id, text), "lines")
-    links = stage(similar_lines(lines, edits, min_chars), "line-links")
+    links = stage(line_links(lines, edits, min_chars), "line-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
     linked = stage(components(links).withColumnRenamed("node", "line_id").join(degree, "line_id"), "line-classes")
     place = F.struct("doc_id", "doc_key", "line_no").alias("place")

@@ -41,6 +41,37 @@ def test_links_match_all_pairs(spark, monkeypatch, edits, crowd):
     assert got == want and want
 
 
+def apart(a, b):
+    """Size of the one stretch in which two texts differ."""
+    n = min(len(a), len(b))
+    start = next((i for i in range(n) if a[i] != b[i]), n)
+    end = next((i for i in range(n - start) if a[-1 - i] != b[-1 - i]), n - start)
+    return max(len(a), len(b)) - start - end
+
+
+@pytest.mark.parametrize("crowd", [32, 1])
+def test_lines_with_a_changed_word_match_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(d, "BUCKET_LINES", crowd)
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ab é", k=rng.choice([40, 52, 63, 64, 130, 250]))) for _ in range(12)]
+    for _ in range(150):
+        line = rng.choice(lines)
+        i = rng.randrange(len(line))
+        lines.append(line[:i] + "".join(rng.choices("abc", k=rng.randrange(15))) + line[i + rng.randrange(15) :])
+    lines = sorted({x for x in lines if len(x) >= 40})
+    table = d.document_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    names = {bytes(r.line_id): r.line for r in table.collect()}
+    got = {tuple(sorted((names[bytes(r.a)], names[bytes(r.b)]))) for r in d.reworded_lines(table).collect()}
+    want = {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if apart(a, b) <= 12}
+    assert got == want and len(want) > 50
+
+
+def test_a_line_with_a_changed_word_goes(spark):
+    rows = [(1, "the boats come back to the harbour before the storm"), (2, "the boats come back to the village before the storm\nown")]
+    out = d.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "own"}
+
+
 def test_repeated_lines_go(spark):
     long = "this line is long enough to be compared"
     rows = [
