@@ -12,6 +12,7 @@ secrets. Every row is scanned by itself, repeated rows included.
 """
 
 import re
+from collections.abc import Iterator
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SENSITIVE = re.compile(r"passw|passphrase|secret|token|credential|private|bearer|auth|api.?key|access.?key", re.IGNORECASE)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_TOKEN_CHAR = re.compile(r"[A-Za-z0-9+/_=-]")
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
-# How far after a sensitive word a candidate may start, and how much text on
-# each side of it primes the dictionary.
+# How far from a sensitive word a candidate may be, before or after it, and how
+# much text on each side of the candidate primes the dictionary.
 CONTEXT_CHARS = 60
 AROUND_CHARS = 2_000
 # Bytes that a candidate must add to the frame, per character.
@@ -57,6 +59,21 @@ def novelty(candidate: str, around: str) -> float:
     return (len(packer.compress(body)) - len(packer.compress(b""))) / len(body)
 
 
+def _tokens_near(text: str, word: re.Match, done: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of the long tokens close to ``word``, from ``done`` on."""
+    first = max(done, word.start() - CONTEXT_CHARS)
+    # A token can begin before the stretch that it reaches into.
+    while first > done and _TOKEN_CHAR.match(text, first - 1):
+        first -= 1
+    for m in _TOKEN.finditer(text, first, word.start()):
+        # What touches the word is part of a name that holds it.
+        if m.end() < word.start():
+            yield m.span()
+    for m in _TOKEN.finditer(text, max(done, word.end()), word.end() + CONTEXT_CHARS + 16):
+        if m.start() - word.end() <= CONTEXT_CHARS:
+            yield m.start(), _TOKEN.match(text, m.start()).end()
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then by kind."""
     text = text or ""
@@ -66,9 +83,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     taken = sorted((start, end) for _, start, end in spans)
     done = 0
     for word in _SENSITIVE.finditer(text):
-        for m in _TOKEN.finditer(text, max(done, word.end()), word.end() + CONTEXT_CHARS + 16):
-            start, end = m.start(), _TOKEN.match(text, m.start()).end()
-            if start < done or start - word.end() > CONTEXT_CHARS:
+        for start, end in _tokens_near(text, word, done):
+            if start < done:
                 continue
             done = end
             value = text[start:end]
