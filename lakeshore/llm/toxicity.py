@@ -6,7 +6,7 @@ recognised with characters inserted, left out or swapped for others. A support
 vector machine separates insults from other words. It sees the kernel through
 its values at some landmark words (the Nystrom method). A sentence is as toxic
 as its worst words and a document as its worst sentence; the second worst word
-counts too, as one odd word alone is often harmless.
+counts too, as one odd word alone is often harmless. A repeated word fills both places.
 
 Labels belong to whole documents, so training first looks for witnesses: words
 that occur in toxic documents far more often than by chance. Witnesses are the
@@ -48,15 +48,16 @@ _STEPS = [(i, i + j) for i in range(1, MAX_SPAN) for j in range(1, MAX_SPAN - i
 
 
 def text_words(text: str | None) -> list[str]:
-    """Distinct words without punctuation; letters set apart by spaces are also joined."""
+    """Words without punctuation, repeated ones twice; letters set apart by spaces are also joined."""
     plain = _NOT_ALNUM.sub("", (text or "").lower())
-    words = set(plain.split())
+    words = Counter(plain.split())
     words.update("".join(run.split()) for run in _SPELLED_OUT.findall(plain))
     half = PIECE_CHARS // 2
     long = [word for word in words if len(word) > PIECE_CHARS]
-    words.difference_update(long)
-    words.update(word[i : i + PIECE_CHARS] for word in long for i in range(0, len(word) - half, half))
-    return list(words)
+    for word in long:
+        pieces = {word[i : i + PIECE_CHARS] for i in range(0, len(word) - half, half)}
+        words.update(dict.fromkeys(pieces, words.pop(word)))
+    return [word for word, n in words.items() for _ in range(min(n, 2))]
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,10 +163,10 @@ def _without_copies(docs: list[tuple[int, list[str]]]) -> list[list[str]]:
 
 
 def train_on_words(toxic: list[list[str]], clean: list[list[str]], seed: int = 7) -> ToxicWords:
-    """Fit the model on the distinct words of toxic and clean documents."""
+    """Fit the model on the words of toxic and clean documents."""
     if not any(toxic) or not any(clean):
         return ToxicWords(np.zeros(64**3), 0.0, offset=-30.0)
-    in_toxic, in_clean = (Counter(word for words in docs for word in words) for docs in (toxic, clean))
+    in_toxic, in_clean = (Counter(word for words in docs for word in set(words)) for docs in (toxic, clean))
     base = len(toxic) / (len(toxic) + len(clean))
 
     def typical(word: str) -> float:
@@ -177,7 +178,7 @@ def train_on_words(toxic: list[list[str]], clean: list[list[str]], seed: int = 7
     degree, explains = {word: typical(word) for word in in_toxic}, Counter()
     for words in toxic:
         most = max(map(degree.__getitem__, words), default=0)
-        explains.update(word for word in words if degree[word] >= max(TYPICAL, most / 2))
+        explains.update(word for word in set(words) if degree[word] >= max(TYPICAL, most / 2))
     common = sorted((w for w, n in explains.items() if 2 * n > in_toxic[w]), key=lambda w: (-in_toxic[w], w))
     common = common or sorted({max(words, key=lambda w: (typical(w), w)) for words in toxic if words})
     rng = np.random.default_rng(seed)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lakeshore.llm import toxicity as t
@@ -39,6 +40,20 @@ def test_held_out_accuracy_and_changed_spellings(spark):
     assert not [r for r in wrong if r.doc_id >= 900]
 
 
+def test_a_repeated_insult_counts_more_than_one():
+    rng = random.Random(4)
+    clean = [t.text_words(text) for _, text, toxic in made_up_docs(400, 3) if not toxic]
+    # Toxic documents hold two insults, as real ones mostly do.
+    toxic = [words + rng.sample(INSULTS, 2) for words in clean[:100]]
+    model = t.train_on_words(toxic, clean[100:])
+
+    def score(text):
+        return model.probability(np.array([t.worst_two(model.score_words(t.text_words(text)).tolist())]))[0]
+
+    once, often = score("ter lo blorkhead mi"), score("blorkhead ter blorkhead lo mi blorkhead")
+    assert once < often and often >= 0.5
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(None, 1), (1, None), (5, 1)], "doc_id long, toxic int")
