@@ -4,8 +4,9 @@ Two words are similar if they share subsequences of three characters; a
 subsequence counts less the longer the stretch it spans, so an insult is still
 recognised with characters inserted, left out or swapped for others. A support
 vector machine separates insults from other words. It sees the kernel through
-its values at some landmark words (the Nystrom method). A sentence is as toxic
-as its worst words and a document as its worst sentence; the second worst word
+its values at some landmark words (the Nystrom method). A document is as toxic
+as its worst word; sentences are not judged, so a toxic phrase of ordinary words
+is not recognised. The second worst word
 counts too, as one odd word alone is often harmless. A repeated word fills both places.
 
 Labels belong to whole documents, so training first looks for witnesses: words
