@@ -1,6 +1,7 @@
 """Packing: fill training sequences with documents that are about the same things.
 
-Documents are tokenised and dealt into shards. Each shard holds an inverted index
+Documents are tokenised, sorted by the tokens that set them apart most and cut into
+shards, so documents on one subject share a shard. Each shard holds an inverted index
 with BM25 weights, whose document frequencies cover the whole corpus. A sequence
 starts with a seed document; the index returns the unused documents most like it,
 which fill the sequence one after another. The one that reaches the end is cut
@@ -29,6 +30,8 @@ SHARD_TOKENS = 3_000_000
 # Tokens of a seed that are looked up, and neighbours that are returned at a time.
 QUERY_TERMS = 24
 NEIGHBOURS = 64
+# Heaviest tokens by which documents are sorted into shards.
+SUBJECT_TERMS = 3
 K1, B = 1.2, 0.75
 CACHE_WORDS = 500_000
 
@@ -112,17 +115,39 @@ def document_frequencies(tokens: DataFrame, dtype: str) -> dict[int, int]:
     return {r.token: r.n for r in sums.collect()}
 
 
+def bm25(ids: np.ndarray, rarity: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
+    """A document's distinct tokens and their weights."""
+    term, n = np.unique(ids, return_counts=True)
+    norm = K1 * (1 - B + B * len(ids) / mean_length)
+    return term, (rarity[term] * n * (K1 + 1) / (n + norm)).astype(np.float32)
+
+
+def by_subject(tokens: DataFrame, dtype: str, rarity: np.ndarray, shared: np.ndarray, mean_length: float) -> DataFrame:
+    """``tokens`` with a ``subject``: the heaviest tokens that other documents hold too."""
+    known = tokens.sparkSession.sparkContext.broadcast((rarity, shared))
+
+    def subjects(documents: pd.Series) -> pd.Series:
+        weights, common = known.value
+        out = []
+        for ids in documents:
+            term, weight = bm25(np.frombuffer(ids, dtype), weights, mean_length)
+            weight = np.where(common[term], weight, 0)
+            out.append(term[np.argsort(-weight, kind="stable")[:SUBJECT_TERMS]].tolist())
+        return pd.Series(out)
+
+    return tokens.withColumn("subject", F.pandas_udf(subjects, "array<int>")("ids"))
+
+
 class ShardIndex:
     """An inverted index of one shard's documents, with BM25 weights."""
 
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         terms, owners, weights = [], [], []
         for i, ids in enumerate(docs):
-            term, n = np.unique(ids, return_counts=True)
-            norm = K1 * (1 - B + B * len(ids) / mean_length)
+            term, weight = bm25(ids, rarity, mean_length)
             terms.append(term)
             owners.append(np.full(len(term), i, np.int32))
-            weights.append((rarity[term] * n * (K1 + 1) / (n + norm)).astype(np.float32))
+            weights.append(weight)
         self.queries = [t[np.argsort(-w, kind="stable")[:QUERY_TERMS]] for t, w in zip(terms, weights)]
         term = np.concatenate(terms)
         order = np.argsort(term, kind="stable")
@@ -191,7 +216,12 @@ def pack_documents(
         rarity[token] = np.log(1 + (count - n + 0.5) / (n + 0.5))
     mean_length = total / max(count, 1)
 
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
+    def pack(frames):
+        parts = [frame for frame in frames if len(frame)]
+        if parts:
+            yield pack_shard(pd.concat(parts), TaskContext.get().partitionId())
+
+    def pack_shard(shard: pd.DataFrame, number: int) -> pd.DataFrame:
         shard = shard.sort_values("deal", ignore_index=True)
         own = [np.frombuffer(ids, dtype) for ids in shard["ids"]]
         pieces = list(fill_sequences(own, ShardIndex(own, rarity, mean_length), sequence_tokens))
@@ -202,14 +232,21 @@ def pack_documents(
             "length": length,
             "ids": [own[d][s : s + n].astype("<u4").tobytes() for d, s, n, *_ in pieces],
             "doc_tokens": shard["n"].to_numpy()[doc],
-            "sequence_id": sequence + (int(shard["shard"].iloc[0]) << 32),
+            "sequence_id": sequence + (number << 32),
             "offset": offset,
         })
 
     shards = int(total // SHARD_TOKENS) + 1
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    dealt = tokens.withColumn("shard", F.pmod("deal", F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(
+    if shards > 1:
+        shared = np.zeros(len(rarity), bool)
+        shared[[token for token, n in frequencies.items() if n > 1]] = True
+        tokens = stage(by_subject(tokens, dtype, rarity, shared, mean_length), "subjects")
+        # The last column splits subjects that are larger than a shard.
+        dealt = tokens.repartitionByRange(shards, "subject", "deal").drop("subject")
+    else:
+        dealt = tokens.repartition(1)
+    return dealt.mapInPandas(
         pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

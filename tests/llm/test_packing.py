@@ -39,5 +39,16 @@ def test_neighbours_share_a_sequence():
     assert all(len(set(t)) == 1 for t in topics.values())
 
 
+def test_documents_on_a_rare_subject_share_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(p, "SHARD_TOKENS", 3_000)
+    rng = random.Random(3)
+    common = "the river runs past old stone houses and green fields to a quiet sea".split()
+    texts = [" ".join(rng.choices(common, k=60) + ["volcano"] * 4 * (i % 50 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = p.pack_documents(docs, sequence_tokens=512).collect()
+    assert len({r.sequence_id >> 32 for r in rows}) > 4
+    assert len({r.sequence_id >> 32 for r in rows if r.doc_id % 50 == 0}) <= 2
+
+
 def test_empty_table(spark):
     assert p.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
