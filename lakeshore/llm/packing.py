@@ -171,9 +171,11 @@ def fill_sequences(docs: list[np.ndarray], index: ShardIndex, room: int):
     sequence, offset, seed, following = 0, 0, None, None
     first_unused = iter(range(len(docs)))
     for _ in repeat(None, len(docs)):
-        if seed is not None and following is None:
-            following = iter(index.neighbours(seed))
         doc = next((d for d in following or () if index.unused[d]), None)
+        if seed is not None and doc is None:
+            # The index returns some neighbours at a time; more may be left.
+            following = iter(index.neighbours(seed))
+            doc = next(following, None)
         if doc is None:
             doc = next(d for d in first_unused if index.unused[d])
             following = None

@@ -39,6 +39,16 @@ def test_neighbours_share_a_sequence():
     assert all(len(set(t)) == 1 for t in topics.values())
 
 
+def test_short_documents_are_followed_by_all_their_neighbours(monkeypatch):
+    monkeypatch.setattr(p, "NEIGHBOURS", 2)
+    docs = [np.array([i % 4 + 1, 5], "<u2") for i in range(40)]
+    index = p.ShardIndex(docs, np.r_[0, np.ones(4), 0].astype(np.float32), 2.0)
+    topics = {}
+    for doc, _, _, sequence, _ in p.fill_sequences(docs, index, 20):
+        topics.setdefault(sequence, set()).add(doc % 4)
+    assert all(len(t) == 1 for t in topics.values())
+
+
 def test_documents_on_a_rare_subject_share_a_shard(spark, monkeypatch):
     monkeypatch.setattr(p, "SHARD_TOKENS", 3_000)
     rng = random.Random(3)
