@@ -146,7 +146,7 @@ def manifest(rows: DataFrame, order: Column, group: Column, digest: Column, clai
     above = table[-1].select("tree", "place", F.lit("").alias("proof"), F.lit("").alias("subroot"), F.col("digest").alias("root"))
     for nodes in reversed(table[:-1]):
         above = _descend(nodes, above)
-    above = stage(above.select(F.col("group").alias("tree"), F.lit(0).alias("place"), "proof", F.col("digest").alias("subroot"), "root"), "merkle-roots")
+    above = stage(above.select(F.col("group").alias("tree"), F.lit(0).cast("long").alias("place"), "proof", F.col("digest").alias("subroot"), "root"), "merkle-roots")
     for nodes in reversed(trees[1:-1]):
         above = stage(_descend(nodes, above), "merkle-proofs")
     return _descend(trees[0], above).select(

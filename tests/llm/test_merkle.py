@@ -29,10 +29,12 @@ def field(value):
     return "-" if value is None else f"{len(str(value).encode())}:{value}"
 
 
-@pytest.mark.parametrize("levels", [8, 1, 2])
+@pytest.mark.parametrize("levels", [8, 1, 2, 7])
 def test_manifest_equals_whole_trees(spark, monkeypatch, levels):
     monkeypatch.setattr(m, "LEVELS", levels)
     monkeypatch.setattr(m, "BLOCK", 3**levels)
+    # Both sides of each exchange must be dealt alike, also if no partitions are joined.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", levels == 8)
     rng = random.Random(levels)
     rows = [(i * 7, rng.choice(["a", "a", "a", "é", "Z", None]), rng.choice(["x\ny", "", None, "long " * 999])) for i in range(60)]
     rows += [(900, "single", "one\n"), (None, "a", "no id"), (14, "a", "repeated"), (14, "a", "repeated")]
@@ -40,6 +42,7 @@ def test_manifest_equals_whole_trees(spark, monkeypatch, levels):
     lost = F.replace("text", F.lit("\n"), F.lit(""))
     digests = [m.field_digest(F.col("doc_id"), F.col("source"), text) for text in (F.col("text"), lost)]
     got = m.manifest(docs, F.col("doc_id"), F.col("source"), *digests).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     groups = sorted({r[1] for r in rows}, key=lambda s: (s is not None, (s or "").encode()))
     trees = {}
