@@ -2,16 +2,16 @@
 
 Phrases are counted by fingerprint. Every word is hashed from its characters and every
 run of words from the hashes of its words, both by prefix sums of a polynomial, so a
-batch of texts is hashed by a few array operations. Tasks add up their own fingerprints,
-with the key of a document that holds the phrase; only these numbers are shuffled.
+batch of texts is hashed by a few array operations. Tasks add up their own fingerprints;
+only these numbers are shuffled.
 
 Phrases are counted from short to long. A phrase can only be frequent if the two phrases
 without its last and without its first word are, so all others are passed over. Tasks
 know the frequent fingerprints from a bit map of fixed size. A bit that two of them share
 lets a phrase be counted in vain but never loses one.
 
-Only frequent phrases are written out: their documents are read again and searched for
-the fingerprints. A second, independent fingerprint tells whether several phrases share the
+Only frequent phrases are written out: another pass finds a document for each of them,
+which is read again and searched for the fingerprint. A second, independent fingerprint tells whether several phrases share the
 first one; such phrases are counted by their texts instead.
 
 Letters A-Z count as small ones. Null and empty texts have no words, a missing language
@@ -39,7 +39,7 @@ UNKNOWN_LANG = "und"
 FINGERPRINT_BITS = 64
 MAP_BITS = 27
 # Fingerprints that a task adds up before passing them on, and bytes that it hashes at once.
-HELD = 3_000_000
+HELD = 2_000_000
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 1 << 23
 
@@ -150,55 +150,79 @@ def map_place(prints: np.ndarray) -> np.ndarray:
     return mixed(prints) >> np.uint64(64 - MAP_BITS)
 
 
-def _count(docs: DataFrame, length: int, known) -> DataFrame:
-    """``print, n, doc, low, high`` of all phrases of ``length`` words that could be frequent.
+def _count(docs: DataFrame, lengths: tuple[int, ...], known) -> DataFrame:
+    """``words, print, n`` of all phrases of ``lengths`` words that could be frequent.
 
-    ``doc`` is the key of a document that holds the phrase; ``low`` and ``high`` are the least and
-    greatest of the second fingerprints found. ``known`` is the broadcast map of shorter phrases.
+    ``known`` is the broadcast map of the phrases one word shorter.
     """
 
     def count(batches):
-        held: list[tuple] = []
-
-        def add_up() -> pa.RecordBatch:
-            prints, seconds, ns, keys = (np.concatenate(column) for column in zip(*held))
-            order = np.lexsort((seconds, prints))
-            prints, seconds, ns, keys = prints[order], seconds[order], ns[order], keys[order]
-            new = np.flatnonzero(np.concatenate([[True], (prints[1:] != prints[:-1]) | (seconds[1:] != seconds[:-1])]))
-            held[:] = [(prints[new], seconds[new], np.add.reduceat(ns, new), keys[new])]
-
-        def passed_on():
-            add_up()
-            prints, seconds, ns, keys = held.pop()
+        held: dict[int, list] = {length: [] for length in lengths}
+
+        def add_up(length: int) -> None:
+            prints, ns = (np.concatenate(column) for column in zip(*held[length]))
+            order = np.argsort(prints)
+            prints, ns = prints[order], ns[order]
+            new = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
+            held[length] = [(prints[new], np.add.reduceat(ns, new))]
+
+        def passed_on(length: int):
+            prints, ns = held[length].pop()
             for at in range(0, len(prints), 100_000):
-                part = slice(at, at + 100_000)
-                columns = [prints[part].view(np.int64), seconds[part].view(np.int64), ns[part], keys[part]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["print", "second", "n", "doc"])
+                columns = [prints[at : at + 100_000].view(np.int64), ns[at : at + 100_000]]
+                lengths_of = np.full(len(columns[0]), length, np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (lengths_of, *columns)], ["words", "print", "n"])
 
         bits = None if known is None else known.value
         for batch in slices(batches):
             words, langs = Words(batch.column("body")), lang_salts(batch.column("lang").to_pylist())
-            at, prints, seconds = words.phrases(length, langs)
-            if bits is not None and len(at):
-                starts, shorter, _ = words.phrases(length - 1, langs)
-                frequent = np.zeros(len(words.starts) + 1, bool)
-                frequent[starts] = marked(bits, shorter)
-                both = frequent[at] & frequent[at + 1]
-                at, prints, seconds = at[both], prints[both], seconds[both]
-            if len(at):
-                keys = batch.column("doc").to_numpy()[words.docs[at]]
-                held.append((prints, seconds, np.ones(len(at), np.int64), keys))
-            if sum(len(part[0]) for part in held) > HELD:
-                add_up()
-                if len(held[0][0]) > HELD // 2:
-                    yield from passed_on()
-        if held:
-            yield from passed_on()
-
-    parts = docs.mapInArrow(count, "print long, second long, n long, doc long")
-    return parts.groupBy("print").agg(
-        F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min("second").alias("low"), F.max("second").alias("high")
-    )
+            for length in lengths:
+                at, prints, _ = words.phrases(length, langs)
+                if bits is not None and len(at):
+                    starts, shorter, _ = words.phrases(length - 1, langs)
+                    frequent = np.zeros(len(words.starts) + 1, bool)
+                    frequent[starts] = marked(bits, shorter)
+                    prints = prints[frequent[at] & frequent[at + 1]]
+                if len(prints):
+                    held[length].append((prints, np.ones(len(prints), np.int64)))
+                if sum(len(part[0]) for part in held[length]) > HELD:
+                    add_up(length)
+                    if len(held[length][0][0]) > HELD // 2:
+                        yield from passed_on(length)
+        for length in lengths:
+            if held[length]:
+                add_up(length)
+                yield from passed_on(length)
+
+    parts = docs.mapInArrow(count, "words int, print long, n long")
+    return parts.groupBy("words", "print").agg(F.sum("n").alias("n"))
+
+
+def _located(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``frequent`` with the key of a ``doc`` that holds the phrase, and the least and greatest second fingerprint."""
+    maps = {length: _bit_map(docs.sparkSession, frequent.where(F.col("words") == length)) for length in range(MAX_WORDS + 1)}
+
+    def locate(batches):
+        seen = set()
+        for batch in slices(batches):
+            words, langs, keys = Words(batch.column("body")), lang_salts(batch.column("lang").to_pylist()), batch.column("doc").to_numpy()
+            for length, known in maps.items():
+                at, prints, seconds = words.phrases(length, langs)
+                hit = np.flatnonzero(marked(known.value, prints))
+                # Each phrase once, by both fingerprints together, and not again if it is remembered.
+                both, first = np.unique(mixed(prints[hit]) + seconds[hit], return_index=True)
+                new = np.array([phrase not in seen for phrase in both.tolist()], bool)
+                if len(seen) < HELD // 4:
+                    seen.update(both[new].tolist())
+                hit = hit[first[new]]
+                columns = [prints[hit].view(np.int64), seconds[hit].view(np.int64), keys[words.docs[at[hit]]]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (np.full(len(columns[0]), length, np.int32), *columns)], ["words", "print", "second", "doc"]
+                )
+
+    places = docs.mapInArrow(locate, "words int, print long, second long, doc long").groupBy("words", "print")
+    places = places.agg(F.min("doc").alias("doc"), F.min("second").alias("low"), F.max("second").alias("high"))
+    return stage(frequent.join(places, ["words", "print"]), "phrase-places")
 
 
 def _bit_map(spark: SparkSession, frequent: DataFrame):
@@ -236,7 +260,7 @@ def _written_out(docs: DataFrame, frequent: DataFrame) -> DataFrame:
 
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int64()), ("n", pa.int64())])
     wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("words", "print", "low", "n")).alias("wanted"))
-    found = docs.join(bounded_broadcast(stage(wanted, "phrase-places")), "doc").select("body", "lang", "wanted")
+    found = docs.join(bounded_broadcast(stage(wanted, "phrase-documents")), "doc").select("body", "lang", "wanted")
     return found.mapInArrow(search, "lang string, phrase string, words long, n long").distinct()
 
 
@@ -272,16 +296,16 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", do
     rows = docs.select(
         F.col(text).alias("body"), F.coalesce(lang, F.lit(UNKNOWN_LANG)).alias("lang"), F.xxhash64(doc_id, text, lang).alias("doc")
     )
-    levels, known = [], None
-    for length in range(MAX_WORDS + 1):
-        counts = _count(rows, length, known).where(F.col("n") >= (min_count if length else 1))
-        levels.append(stage(counts.withColumn("words", F.lit(length)), "phrase-counts"))
+    frequent, known = None, None
+    for lengths in ((0, 1), *[(length,) for length in range(2, MAX_WORDS + 1)]):
+        counts = _count(rows, lengths, known).where((F.col("n") >= min_count) | (F.col("words") == 0))
+        counts = stage(counts, "phrase-counts")
         if known is not None:
             known.unpersist()
-        known = _bit_map(spark, levels[-1]) if length else None
-    frequent = levels[0]
-    for level in levels[1:]:
-        frequent = frequent.union(level)
+        known = _bit_map(spark, counts.where(F.col("words") == lengths[-1]))
+        frequent = counts if frequent is None else frequent.union(counts)
+    known.unpersist()
+    frequent = _located(rows, frequent)
     written = _written_out(rows, frequent.where("low = high"))
     shared = frequent.where("low != high")
     if not shared.isEmpty():
