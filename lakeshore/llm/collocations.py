@@ -37,7 +37,7 @@ TOP = 2000
 UNKNOWN_LANG = "und"
 # Bits of a fingerprint, and of the number that finds its place in the bit map.
 FINGERPRINT_BITS = 64
-MAP_BITS = 27
+MAP_BITS = 26
 # Fingerprints that a task adds up before passing them on, and bytes that it hashes at once.
 HELD = 2_000_000
 BLOCK_BYTES = 1 << 20
@@ -200,13 +200,13 @@ def _count(docs: DataFrame, lengths: tuple[int, ...], known) -> DataFrame:
 
 def _located(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     """``frequent`` with the key of a ``doc`` that holds the phrase, and the least and greatest second fingerprint."""
-    maps = {length: _bit_map(docs.sparkSession, frequent.where(F.col("words") == length)) for length in range(MAX_WORDS + 1)}
+    known = _bit_map(docs.sparkSession, frequent)
 
     def locate(batches):
         seen = set()
         for batch in slices(batches):
             words, langs, keys = Words(batch.column("body")), lang_salts(batch.column("lang").to_pylist()), batch.column("doc").to_numpy()
-            for length, known in maps.items():
+            for length in range(MAX_WORDS + 1):
                 at, prints, seconds = words.phrases(length, langs)
                 hit = np.flatnonzero(marked(known.value, prints))
                 # Each phrase once, by both fingerprints together, and not again if it is remembered.
@@ -222,7 +222,9 @@ def _located(docs: DataFrame, frequent: DataFrame) -> DataFrame:
 
     places = docs.mapInArrow(locate, "words int, print long, second long, doc long").groupBy("words", "print")
     places = places.agg(F.min("doc").alias("doc"), F.min("second").alias("low"), F.max("second").alias("high"))
-    return stage(frequent.join(places, ["words", "print"]), "phrase-places")
+    located = stage(frequent.join(places, ["words", "print"]), "phrase-places")
+    known.unpersist()
+    return located
 
 
 def _bit_map(spark: SparkSession, frequent: DataFrame):
@@ -266,14 +268,13 @@ def _written_out(docs: DataFrame, frequent: DataFrame) -> DataFrame:
 
 def _recounted(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """The same for fingerprints that several phrases share, by counting the phrases themselves."""
-    spark = docs.sparkSession
-    maps = {length: _bit_map(spark, shared.where(F.col("words") == length)) for length in range(MAX_WORDS + 1)}
+    known = _bit_map(docs.sparkSession, shared)
 
     def count(batches):
         for batch in slices(batches):
             words, langs, counts = Words(batch.column("body")), batch.column("lang").to_pylist(), Counter()
             salts = lang_salts(langs)
-            for length, known in maps.items():
+            for length in range(MAX_WORDS + 1):
                 at, prints, _ = words.phrases(length, salts)
                 hit = marked(known.value, prints)
                 for first, own in zip(at[hit].tolist(), prints[hit].view(np.int64).tolist()):
