@@ -99,6 +99,30 @@ def join_outer_filled(
     )
 
 
+def cogroup_values(left: DataFrame, right: DataFrame, key: str, left_values: dict[str, str], right_values: dict[str, str]) -> DataFrame:
+    """Per ``key`` found on either side, the values of both sides as sorted lists.
+
+    ``left_values`` and ``right_values`` map output names to columns. Lists keep
+    repeats and nulls, nulls first, and are empty where a side lacks the key. A null
+    key is a key like any other. Both sides are united and collected by a single
+    aggregation: nothing is joined, so a key repeated on both sides doesn't multiply.
+    """
+    sides = [(left, left_values), (right, right_values)]
+    types = {out: dict(df.dtypes)[column] for df, values in sides for out, column in values.items()}
+    rows = None
+    for df, values in sides:
+        # A struct around each value tells a null value from the other side's rows.
+        side = df.select(
+            key,
+            *[
+                (F.struct(F.col(values[out]).alias("v")) if out in values else F.lit(None).cast(f"struct<v:{dtype}>")).alias(out)
+                for out, dtype in types.items()
+            ],
+        )
+        rows = side if rows is None else rows.union(side)
+    return rows.groupBy(key).agg(*[F.sort_array(F.collect_list(out))["v"].alias(out) for out in types])
+
+
 def not_in(df: DataFrame, col: str, sub: DataFrame, sub_col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` is NOT IN ``sub.sub_col``, with SQL null semantics.
 

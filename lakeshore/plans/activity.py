@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions.dates import day_start
+from lakeshore.functions.parsing import parse_time
 from lakeshore.operators.joins import bounded_broadcast
-from lakeshore.operators.running import running_aggregates
+from lakeshore.operators.running import previous_values, running_aggregates
 from lakeshore.plans.sqltext import naive_utc
-from lakeshore.session import run_folder
-from lakeshore.sources.tables import read_table
+from lakeshore.session import run_folder, unique_name
+from lakeshore.sources.tables import read_table, save_table
 
 NUMERIC_COLUMNS = [
     "keyboard",
@@ -354,3 +356,80 @@ SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS work_day, lower(trim(techn
 """,
     columns=['date_time'],
 )
+
+
+def activity_input_lags(spark: SparkSession, base_dir: str, n: int = 6) -> DataFrame:
+    """Every distinct sample with the ``n`` mouse readings before it of the same user,
+    across days; ``mouse_1`` is the nearest."""
+    chunk = F.floor(F.unix_micros("date_time") / F.lit(CHUNK_MICROS))
+    lagged = previous_values(
+        _log(spark, base_dir), ["user_name"], ["date_time", "keyboard", "mouse"], chunk, "mouse", n, deduplicate=True
+    )
+    return lagged.select("user_name", "date_time", "keyboard", "mouse", *[f"mouse_{i}" for i in range(1, n + 1)])
+
+
+ACTIVITY_INPUT_LAGS_SQL = naive_utc(
+    "SELECT user_name, date_time, keyboard, mouse, "
+    + ", ".join(f"lag(mouse, {i}) OVER w AS mouse_{i}" for i in range(1, 7))
+    + """
+FROM (SELECT DISTINCT * FROM activity_log)
+WINDOW w AS (PARTITION BY user_name ORDER BY date_time, keyboard NULLS FIRST, mouse NULLS FIRST)
+""",
+    columns=['date_time'],
+)
+
+
+def activity_local_days(spark: SparkSession, base_dir: str, zone: str = "Asia/Kolkata") -> DataFrame:
+    """Each user's active span per calendar day of ``zone``: when that day begins, the
+    seconds from there to the first sample, and from the first sample to the last.
+
+    A day may last 23 or 25 hours, and need not begin at midnight where the clocks
+    change at that time."""
+    log = _log(spark, base_dir)
+    day = F.to_date(F.from_utc_timestamp("date_time", zone))
+    spans = log.groupBy("user_name", day.alias("day")).agg(F.min("date_time").alias("first"), F.max("date_time").alias("last"))
+    seconds = lambda start, end: F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000))
+    spans = spans.withColumn("day_start", day_start(F.col("day"), zone))
+    return spans.select(
+        "user_name",
+        F.date_format("day", "yyyy-MM-dd").alias("local_day"),
+        "day_start",
+        seconds("day_start", "first").alias("first_s"),
+        seconds("first", "last").alias("span_s"),
+    )
+
+
+ACTIVITY_LOCAL_DAYS_SQL = """
+WITH d AS (
+  SELECT user_name, CAST(timezone('Asia/Kolkata', date_time) AS DATE) AS day, min(date_time) AS a, max(date_time) AS b
+  FROM activity_log GROUP BY 1, 2
+), s AS (SELECT *, timezone('Asia/Kolkata', CAST(day AS TIMESTAMP)) AS start FROM d)
+SELECT user_name, strftime(day, '%Y-%m-%d') AS local_day, timezone('UTC', start) AS day_start,
+       (epoch_us(a) - epoch_us(start)) // 1000000 AS first_s, (epoch_us(b) - epoch_us(a)) // 1000000 AS span_s
+FROM s
+"""
+
+
+def activity_store_scan(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Read the activity log from the catalog by table name, taking only the six columns
+    that the log analysis needs, renamed and with the boot time parsed.
+
+    Without ``table``, the log is first stored under a new name."""
+    if table is None:
+        table = unique_name("activity_log")
+        save_table(_log(spark, base_dir), table, run_folder(spark, "activity_store"))
+    return spark.table(table).select(
+        F.col("user_name").alias("username"),
+        "technology",
+        "keyboard",
+        "mouse",
+        parse_time(F.col("boot_time"), BOOT_TIME_FORMAT).alias("BootTime"),
+        F.col("date_time").alias("DateTime"),
+    )
+
+
+ACTIVITY_STORE_SCAN_SQL = """
+SELECT user_name AS username, technology, keyboard, mouse, try_strptime(boot_time, '%Y-%m-%d %H:%M:%S') AS BootTime,
+       timezone('UTC', date_time) AS DateTime
+FROM activity_log
+"""

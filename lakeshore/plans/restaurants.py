@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +32,7 @@ from lakeshore.operators.documents import (
     push_sorted,
     replace_field,
 )
-from lakeshore.operators.joins import bounded_broadcast
-from lakeshore.operators.relational import matches_ci, sample_n, top_k_per_group
+from lakeshore.operators.relational import matches_ci, row_positions, sample_n, top_k_per_group
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.session import run_folder
 from lakeshore.sources.tables import read_table
@@ -319,13 +317,9 @@ def restaurant_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int
 def restaurant_cuisine_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cuisine labels indexed by descending frequency (ties alphabetical), as a
     label indexer does before training."""
-    r = _restaurants(spark, base_dir)
-    model = StringIndexer(inputCol="cuisine", outputCol="idx", stringOrderType="frequencyDesc").fit(r)
-    labels = spark.createDataFrame(
-        [(label, i) for i, label in enumerate(model.labelsArray[0])], "cuisine string, idx int"
-    )
-    counts = r.groupBy("cuisine").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(bounded_broadcast(labels), "cuisine").select("cuisine", "n", "idx")
+    counts = _restaurants(spark, base_dir).groupBy("cuisine").agg(F.count(F.lit(1)).alias("n"))
+    placed = row_positions(counts, [F.desc("n"), F.col("cuisine")])
+    return placed.select("cuisine", "n", (F.col("pos") - 1).cast("int").alias("idx"))
 
 
 RESTAURANT_CUISINE_INDEX_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.dates import epoch_seconds, iso_week, iso_year, sunday_week
-from lakeshore.operators.joins import bounded_broadcast, greater_than_any, join_outer_filled, less_than_any, not_in, semi_join
+from lakeshore.operators.joins import bounded_broadcast, cogroup_values, greater_than_any, join_outer_filled, less_than_any, not_in, semi_join
 from lakeshore.operators.running import rank_by_value, running_aggregates
 from lakeshore.operators.relational import keep_latest_n, like, page_rows, row_positions, top_k_per_group
 from lakeshore.sources.tables import read_table
@@ -793,3 +793,23 @@ SELECT 'union' AS op, city FROM (SELECT city FROM buyers UNION SELECT city FROM
 UNION ALL SELECT 'intersect', city FROM (SELECT city FROM buyers INTERSECT SELECT city FROM salesmen)
 UNION ALL SELECT 'except', city FROM (SELECT city FROM buyers EXCEPT SELECT city FROM salesmen)
 """
+
+
+def customer_order_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer id of the buyers or the purchases, the names and the amounts known
+    for it; shows customers without orders and orders without a customer."""
+    return cogroup_values(
+        read_table(spark, base_dir, "buyers"),
+        read_table(spark, base_dir, "purchases"),
+        "customer_id",
+        {"names": "cust_name"},
+        {"amounts": "purch_amt"},
+    )
+
+
+CUSTOMER_ORDER_GROUPS_SQL = """
+SELECT COALESCE(b.customer_id, p.customer_id) AS customer_id, COALESCE(names, []) AS names, COALESCE(amounts, []) AS amounts
+FROM (SELECT customer_id, list(cust_name ORDER BY cust_name NULLS FIRST) AS names FROM buyers GROUP BY 1) b
+FULL JOIN (SELECT customer_id, list(purch_amt ORDER BY purch_amt NULLS FIRST) AS amounts FROM purchases GROUP BY 1) p
+  ON b.customer_id = p.customer_id
+"""

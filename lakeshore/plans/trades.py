@@ -20,8 +20,6 @@ from lakeshore.sources.tables import read_table, spread
 from lakeshore.streaming.jobs import (
     TRADE_FEED_SCHEMA,
     latest_window_totals,
-    current_window_totals,
-    start_arrival_window_stream,
     start_landing,
     start_microbatch_counts,
     start_trade_window_stream,
@@ -90,32 +88,13 @@ FROM starts GROUP BY 1, 2
 """
 
 
-def trade_window_report(
-    spark: SparkSession,
-    base_dir: str,
-    size: str = "15 minutes",
-    delay_minutes: int = 30,
-    out: str | None = None,
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Read the trade feed as a stream and total BUY and SELL amounts per
-    15-minute window, where a message is too late when its window ended at or
-    before the watermark of the messages before it minus 30 minutes.
-
-    The stream (``start_arrival_window_stream``) keeps the greatest creation
-    time seen and the window totals as checkpointed per-batch state, so the
-    result is the same for any micro-batch boundaries and a stopped query
-    resumes where it left off. The registered run replays the stored feed to
-    its end; in production pass a one-minute processing-time trigger. The
-    batch twin is ``arrival_watermarked_totals``.
-    """
-    out = out or run_folder(spark, "trade_window_report")
-    feed = _feed_stream(spark, base_dir)
-    query = start_arrival_window_stream(
-        feed, f"{out}/state", f"{out}/_checkpoint", trigger or {"availableNow": True}, size, delay_minutes
-    )
-    run_to_end(query)
-    return current_window_totals(spark, f"{out}/state")
+def trade_window_report(spark: SparkSession, base_dir: str, size: str = "15 minutes", delay_minutes: int = 30) -> DataFrame:
+    """BUY and SELL totals per 15-minute window, where a message is too late when its
+    window ended 30 minutes before the latest creation time of the messages before it.
+
+    Every message is judged by all that arrived before it, whatever batches they came
+    in; ``trade_window_stream`` is the job for a running feed."""
+    return arrival_watermarked_totals(timed_trades(spark, base_dir), size, delay_minutes)
 
 
 def arrival_watermarked_totals(

@@ -9,6 +9,7 @@ an argument, so a job never writes where it did not mean to.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,9 +22,14 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Keep text as it is in delimited files: outer spaces stay, and quotes are doubled.
 CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# Read such files back: an absent value is null, a quoted empty one is empty text,
-# and line breaks may stand inside quotes, so one task reads a whole file.
-CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\\N", "multiLine": "true"}
+
+
+def exact_csv_options() -> dict[str, str]:
+    """Options that read such files back: an absent value is null, a quoted empty one is
+    empty text, and line breaks may stand inside quotes, so one task reads a whole file.
+
+    The reader takes some text for null; a new random one for each read occurs in no file."""
+    return {"escape": '"', "nullValue": uuid.uuid4().hex, "multiLine": "true"}
 
 
 def scan_csv(
@@ -39,7 +45,7 @@ def scan_csv(
     ``exact`` reads files of ``write_csv`` with their text unchanged; without it,
     empty text is null and every line is a row.
     """
-    reader = spark.read.options(header=header, sep=sep, **(CSV_READ_OPTIONS if exact else {}))
+    reader = spark.read.options(header=header, sep=sep, **(exact_csv_options() if exact else {}))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)

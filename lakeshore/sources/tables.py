@@ -22,20 +22,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def save_table(df: DataFrame, name: str, path: str, mode: str = "append") -> DataFrame:
+    """Save ``df`` as the catalog table ``name`` stored at ``path`` and return the table."""
+    df.write.mode(mode).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a skinny scan over the cluster's cores before CPU-heavy row work.
 
-    A table stored as one large file yields one scan task, and parsing or
-    tokenising its rows would then run on one core. When the scan has fewer
-    partitions than the cluster has cores, rows are dealt round-robin over that
-    many partitions; a table of many files is returned unchanged, with no shuffle.
+    A table stored in fewer files than the cluster has cores may be read by a few
+    tasks only: a file is cut into splits, but rows come only from those that hold
+    the start of a row group. Its rows are dealt round-robin over as many partitions
+    as there are cores. Spark cuts small tables into about one split per core; a table
+    of clearly more splits is large and returned unchanged, with no shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
+        small = df.rdd.getNumPartitions() < 2 * cores and len(df.inputFiles()) < cores
     except Exception:
         # Sessions without an RDD view (Spark Connect) read as they are.
         return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if small else df

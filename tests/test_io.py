@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lakeshore.plans import activity, documents, prices, staff, vehicles, warehouse
+from lakeshore.session import unique_name
 from lakeshore.sources.jdbc import embedded_url, jdbc_export, jdbc_split_import
 
 
@@ -54,22 +55,40 @@ def test_partitioned_write_replaces_only_given_days(spark, sf_tiny):
     assert back.where(F.col("work_day") != days[0]).count() == n - n_first
 
 
-def test_incremental_import_twice_imports_nothing_new(spark, sf_tiny):
-    root = _scratch()
+def test_incremental_import_goes_on_from_the_table(spark, sf_tiny):
+    src = spark.read.parquet(os.path.join(sf_tiny, "purchases.parquet"))
+    ids = sorted(r.ord_no for r in src.collect())
+    mid = ids[len(ids) // 2]
+    table, path = unique_name("purchases"), _scratch()
+    first, mark = warehouse.incremental_import(src.where(F.col("ord_no") <= mid), "ord_no", table, path)
+    assert first.count() == len(ids) // 2 + 1 and mark == mid
+
+    # An import that broke off left files behind, but no partition that readers see.
+    src.limit(5).write.parquet(f"{path}/imported_after={mid}")
+    second, mark = warehouse.incremental_import(src, "ord_no", table, path)
+    assert mark == ids[-1] and sorted(r.ord_no for r in second.collect()) == ids[len(ids) // 2 + 1 :]
+    for last_value in (None, mark, mid):
+        again, same = warehouse.incremental_import(src, "ord_no", table, path, last_value)
+        assert again.count() == 0 and same == mark
+    assert sorted(r.ord_no for r in spark.table(table).collect()) == ids
+
+
+def test_incremental_import_from_a_given_mark(spark, sf_tiny):
     src = spark.read.parquet(os.path.join(sf_tiny, "purchases.parquet"))
-    rows1, mark1 = warehouse.incremental_import(src, "ord_no", None, f"{root}/t", f"{root}/m")
-    assert rows1.count() == src.count() and mark1 == src.agg(F.max("ord_no")).first()[0]
-    rows2, mark2 = warehouse.incremental_import(src, "ord_no", mark1, f"{root}/t", f"{root}/m")
-    assert rows2.count() == 0 and mark2 == mark1
-    assert warehouse.read_mark(spark, f"{root}/m") == mark1
-    table = spark.read.parquet(f"{root}/t")
-    assert table.count() == src.count() and "batch" in table.columns
-    mid = src.orderBy("ord_no").collect()[len(src.collect()) // 2].ord_no
-    root2 = _scratch()
-    a, m_a = warehouse.incremental_import(src, "ord_no", mid - 50, f"{root2}/t", f"{root2}/m")
-    b, _ = warehouse.incremental_import(src, "ord_no", m_a, f"{root2}/t", f"{root2}/m")
-    one = src.where(F.col("ord_no") > mid - 50)
-    assert a.unionByName(b).exceptAll(one).count() == 0 and one.exceptAll(a.unionByName(b)).count() == 0
+    ids = sorted(r.ord_no for r in src.collect())
+    rows, mark = warehouse.incremental_import(src, "ord_no", unique_name("purchases"), _scratch(), ids[9])
+    assert sorted(r.ord_no for r in rows.collect()) == ids[10:] and mark == ids[-1]
+    rows, mark = warehouse.incremental_import(src.limit(0), "ord_no", unique_name("purchases"), _scratch())
+    assert rows.count() == 0 and mark is None
+
+
+def test_store_scan_reads_six_columns_by_name(spark, sf_tiny):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = activity.activity_store_scan(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    fields = plan[plan.index("ReadSchema: ") :].split("\n")[0]
+    assert all(name in fields for name in ("user_name", "technology", "keyboard", "mouse", "boot_time", "date_time"))
+    assert fields.count(":") == 7 and "files_changed" not in fields
 
 
 def test_jdbc_split_import_does_not_depend_on_splits(spark, sf_tiny):

@@ -162,52 +162,6 @@ def test_keyed_state_stream_matches_batch_jobs_across_batches(spark, sf_tiny):
         assert (r.max_offset, r.max_amount, r.max_type) == best[off]
 
 
-def test_arrival_window_stream_is_exact_for_any_batching(spark, sf_tiny):
-    from lakeshore.plans.trades import trade_window_report
-    from lakeshore.streaming.jobs import current_window_totals, start_arrival_window_stream
-
-    # One message per batch on the worked example: the 10:01 message is late.
-    root = tempfile.mkdtemp(prefix="exact-", dir="/tmp")
-    src = os.path.join(root, "in")
-    os.makedirs(src)
-    rows = _feed_rows(TRADES + [("10:16", "BUY", 10), ("10:01", "BUY", 1)])
-    _write_batches(spark, src, [[r] for r in rows])
-    feed = file_stream(spark, src + "/*", TRADE_FEED_SCHEMA, max_files_per_trigger=1)
-    run_to_end(start_arrival_window_stream(feed, os.path.join(root, "out"), os.path.join(root, "ck"), {"availableNow": True}))
-    assert _totals(current_window_totals(spark, os.path.join(root, "out"))) == {
-        "10:00": (1100, 0), "10:15": (810, 400), "10:30": (900, 0), "10:45": (0, 600)
-    }
-
-    # The feed table split into several batches equals the batch report.
-    root = tempfile.mkdtemp(prefix="exact-", dir="/tmp")
-    src = os.path.join(root, "in")
-    os.makedirs(src)
-    feed_rows = spark.read.parquet(os.path.join(sf_tiny, "trade_feed.parquet")).orderBy("msg_offset").collect()
-    step = len(feed_rows) // 5 + 1
-    _write_batches(spark, src, [feed_rows[i:i + step] for i in range(0, len(feed_rows), step)])
-    feed = file_stream(spark, src + "/*", TRADE_FEED_SCHEMA, max_files_per_trigger=1)
-    run_to_end(start_arrival_window_stream(feed, os.path.join(root, "out"), os.path.join(root, "ck"), {"availableNow": True}))
-    got = current_window_totals(spark, os.path.join(root, "out"))
-    want = trade_window_report(spark, sf_tiny)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_missing_state_stops_the_window_stream(spark, sf_tiny, tmp_path):
-    """A resumed stream must not start its totals again when its state is gone."""
-    from lakeshore.streaming import jobs
-    out, checkpoint = str(tmp_path / "state"), str(tmp_path / "checkpoint")
-    feed = spark.read.parquet(f"{sf_tiny}/trade_feed.parquet").limit(50)
-    feed.write.parquet(str(tmp_path / "feed"))
-    stream = lambda where: jobs.start_arrival_window_stream(
-        spark.readStream.schema(feed.schema).parquet(str(tmp_path / "feed")), where, checkpoint, {"availableNow": True}
-    )
-    stream(out).awaitTermination()
-    assert jobs.current_window_totals(spark, out).count() > 0
-    feed.write.mode("append").parquet(str(tmp_path / "feed"))
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        stream(str(tmp_path / "elsewhere")).awaitTermination()
-
-
 def test_running_sums_stay_exact_beyond_double_precision():
     """Sums are whole numbers, also after a restart from saved state."""
     import pandas as pd
