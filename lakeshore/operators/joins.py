@@ -39,11 +39,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, compute
     """``df`` marked for broadcast when it is within ``max_rows`` and ``BROADCAST_MAX_BYTES``.
 
     Larger inputs are returned unmarked and join by shuffle. With ``computed``,
-    ``df`` is the result of an aggregation or join: it is cached, so that
-    measuring and joining it computes it once.
+    ``df`` is the result of an aggregation or join: it is checkpointed, so that
+    measuring and joining it computes it once and nothing stays in memory.
     """
     if computed:
-        df = df.persist()
+        df = df.checkpoint()
     size = measure_size(df).first()
     if size["rows"] <= max_rows and size["bytes"] <= BROADCAST_MAX_BYTES:
         return F.broadcast(df)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -175,3 +176,37 @@ def linear_batch_scorer(features: Sequence[str], coefficients, intercept: float,
 def apply_python_batches(df: DataFrame, fn, schema) -> DataFrame:
     """Run a Python function over Arrow batches of every partition (``mapInPandas``)."""
     return df.mapInPandas(fn, schema)
+
+
+def feature_moments(df: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per ``group``, the row count ``n`` and the sums of all products of two of ``columns``,
+    and of the columns themselves, as one array of doubles.
+
+    These sums are all that least squares needs of the rows. They can be added up over
+    groups, so that models of many sets of rows come from one pass over the table."""
+    terms = [F.lit(1.0), *[F.col(c).cast("double") for c in columns]]
+    sums = [F.sum(terms[i] * terms[j]) for i in range(len(terms)) for j in range(i, len(terms))]
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.array(*sums).alias("moments"))
+
+
+def solve_least_squares(moments: np.ndarray, n_features: int) -> np.ndarray | None:
+    """Intercept and coefficients from added-up ``feature_moments`` of features and label,
+    or None if the rows don't determine them uniquely.
+
+    The features are centred and scaled first, so neither their units nor their
+    level decides what counts as undetermined."""
+    size = n_features + 2
+    products = np.zeros((size, size))
+    products[np.triu_indices(size)] = moments
+    products = products + np.triu(products, 1).T
+    n, means = products[0, 0], products[0, 1:] / products[0, 0]
+    spread = products[1:, 1:] / n - np.outer(means, means)
+    scale = np.sqrt(np.maximum(np.diag(spread)[:-1], 0))
+    # Below this, the deviation is rounding error of the squares that it is left from.
+    if n <= n_features or (scale <= 1e-7 * np.sqrt(np.diag(products)[1:-1] / n)).any():
+        return None
+    related = spread[:-1, :-1] / np.outer(scale, scale)
+    if np.linalg.eigvalsh(related)[0] < 1e-12:
+        return None
+    slopes = np.linalg.solve(related, spread[:-1, -1] / scale) / scale
+    return np.concatenate([[means[-1] - slopes @ means[:-1]], slopes])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.dates import day_start
+from lakeshore.functions.dates import day_start, utc_day
 from lakeshore.functions.parsing import parse_time
 from lakeshore.operators.joins import bounded_broadcast
 from lakeshore.operators.running import previous_values, running_aggregates
@@ -41,11 +41,6 @@ def _log(spark, base_dir):
     return read_table(spark, base_dir, "activity_log")
 
 
-def utc_day(ts) -> F.Column:
-    """The UTC calendar date of a timestamp, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def activity_by_technology(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct users per technology text, exactly as written."""
     return _log(spark, base_dir).groupBy("technology").agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.sql import register_sql_functions
-from lakeshore.operators.ml import assemble, hash_split, regression_metrics
+from lakeshore.operators.ml import assemble, feature_moments, hash_split, regression_metrics, solve_least_squares
 from lakeshore.plans.activity import write_partitioned
 from lakeshore.session import run_folder
 from lakeshore.sources.files import run_stamp, scan_avro, scan_csv, scan_json, scan_parquet, write_csv, write_format
@@ -347,3 +348,41 @@ def price_tree_regressor(spark: SparkSession, base_dir: str, seed: int = 17) ->
 def price_forest_regressor(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFrame:
     """The same regression with a random forest; test RMSE."""
     return _tree_regression(spark, base_dir, RandomForestRegressor(seed=seed), seed, "random_forest")
+
+
+def price_walk_forward_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test the close-price regression as it would be used: for each quarter, fit it on
+    all earlier bars and measure its error on that quarter, beside that of taking the
+    opening price.
+
+    One pass sums up the products of features per quarter; running totals of these few
+    rows give every quarter's model. Another pass applies them. Prices and volumes are
+    taken relative to their overall means, which leaves the predictions the same and
+    keeps the sums exact enough."""
+    data = model_bars(spark, base_dir).withColumn("quarter_start", F.trunc("bar_date", "quarter"))
+    names = [*MODEL_FEATURES, MODEL_LABEL]
+    means = data.agg(*[F.avg(c).alias(c) for c in names]).first()
+    near = data.select("quarter_start", *[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in names])
+    # One row per calendar quarter.
+    quarters = sorted(feature_moments(near, ["quarter_start"], names).collect())
+    models, total = [], np.zeros(len(quarters[0].moments) if quarters else 0)
+    for quarter in quarters:
+        found = solve_least_squares(total, len(MODEL_FEATURES)) if total.any() else None
+        if found is not None:
+            models.append((quarter.quarter_start, int(total[0]), *map(float, found)))
+        total = total + quarter.moments
+    weights = [f"w_{name}" for name in MODEL_FEATURES]
+    fitted = spark.createDataFrame(models, "quarter_start date, n_train bigint, w double, " + ", ".join(f"{w} double" for w in weights))
+    tested = near.join(F.broadcast(fitted), "quarter_start")
+    predicted = F.col("w")
+    for name, weight in zip(MODEL_FEATURES, weights):
+        predicted = predicted + F.col(name) * F.col(weight)
+    opened = F.col("open") + F.lit((means["open"] or 0.0) - (means[MODEL_LABEL] or 0.0))
+    root = lambda error: F.sqrt(F.avg(error * error))
+    report = tested.groupBy("quarter_start", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        root(F.col(MODEL_LABEL) - predicted).alias("rmse"),
+        root(F.col(MODEL_LABEL) - opened).alias("open_rmse"),
+        (F.avg(MODEL_LABEL) + F.lit(means[MODEL_LABEL] or 0.0)).alias("mean_label"),
+    )
+    return report.withColumn("rmse_over_mean_label", F.col("rmse") / F.col("mean_label")).drop("mean_label")

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, decode_trades, parse_time
+from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, decode_trades, parse_once, parse_time
+from lakeshore.functions.dates import utc_day
+from lakeshore.operators.changes import append_unknown
 from lakeshore.operators.running import DEFAULT_CHUNK_WIDTH, running_aggregates
 from lakeshore.plans.sqltext import naive_utc
 from lakeshore.session import run_folder
@@ -485,3 +487,102 @@ LEFT JOIN LATERAL (
 ) r ON TRUE
 WINDOW w AS (PARTITION BY m.broker ORDER BY m.msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+# --- the typed trade table ---------------------------------------------------
+
+# Every field is read as written; the job decides what is valid.
+TRADE_TEXT_SCHEMA = "CreatedTime string, Type string, Amount string, BrokerCode string, _invalid string"
+
+
+def distinct_trades(feed: DataFrame) -> DataFrame:
+    """One row per trade of the feed, with its typed fields or the ``reason`` why it has none.
+
+    Messages equal in payload and key are one trade, for which the first one stands.
+    ``trade_key`` identifies it in every load. The payload is kept only with a reason.
+    """
+    first = feed.groupBy("payload", "msg_key").agg(F.min(F.struct("msg_offset", "ingested_at")).alias("m"))
+    parsed = parse_once(first, F.from_json("payload", TRADE_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_invalid"}), "t")
+    created = parse_time(F.when(F.col("t.CreatedTime").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.col("t.CreatedTime")))
+    kind = F.upper(F.trim("t.Type"))
+    amount = F.when(F.col("t.Amount").rlike(r"^-?\d+\z"), F.col("t.Amount").try_cast("bigint"))
+    named = F.col("payload").rlike(r'"BrokerCode"\s*:\s*"') & (F.trim("t.BrokerCode") != "")
+    is_object = F.col("t._invalid").isNull() & F.col("payload").rlike(r"^\s*\{")
+    typed = parsed.select(
+        F.unhex(F.md5(F.concat_ws(" ", F.octet_length("payload"), "payload", "msg_key"))).alias("trade_key"),
+        F.col("m.msg_offset").alias("msg_offset"),
+        F.col("t.BrokerCode").alias("broker"),
+        kind.alias("trade_type"),
+        amount.alias("amount"),
+        created.alias("created_time"),
+        F.floor((F.unix_micros("m.ingested_at") - F.unix_micros(created)) / F.lit(1_000_000)).alias("delay_s"),
+        F.when(~F.coalesce(is_object, F.lit(False)), "not_an_object")
+        .when(created.isNull(), "created_time")
+        .when(~F.coalesce(kind.isin("BUY", "SELL"), F.lit(False)), "type")
+        .when(amount.isNull(), "amount")
+        .when(~F.coalesce(named, F.lit(False)), "broker")
+        .alias("reason"),
+        "payload",
+    )
+    bad = F.col("reason").isNotNull()
+    return typed.withColumns({"payload": F.when(bad, F.col("payload")), "trade_day": F.when(~bad, utc_day(F.col("created_time")))})
+
+
+def load_trade_table(feed: DataFrame, path: str) -> DataFrame:
+    """Add the trades of ``feed`` to the table at ``path``, partitioned by trade day, and
+    return the table's valid trades. Trades that it already holds are left out, whether
+    the feed is loaded again or a message was sent again."""
+    spark = feed.sparkSession
+    # Written once, as loading looks at it twice.
+    incoming = distinct_trades(feed).checkpoint()
+    append_unknown(incoming, path, "trade_key", "trade_day")
+    return _trade_table(spark, path).where("reason IS NULL").select(
+        "msg_offset", "broker", "trade_type", "amount", "created_time", "trade_day", "delay_s"
+    )
+
+
+def _trade_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TRADE_TABLE_SCHEMA).parquet(path)
+
+
+TRADE_TABLE_SCHEMA = (
+    "trade_key binary, msg_offset bigint, broker string, trade_type string, amount bigint, created_time timestamp, "
+    "trade_day date, delay_s bigint, reason string, payload string"
+)
+
+
+def quarantined_trades(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that ``load_trade_table`` could not read, with the reason."""
+    return _trade_table(spark, path).where("reason IS NOT NULL").select("msg_offset", "payload", "reason")
+
+
+def trade_table_ingest(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Turn the raw trade feed into a clean, typed trade table: payloads decoded, messages
+    sent twice dropped and bad ones kept aside."""
+    feed = spread(read_table(spark, base_dir, "trade_feed"))
+    return load_trade_table(feed, path or run_folder(spark, "trade_table"))
+
+
+_VALID_TRADES_CTE = """
+WITH m AS (
+  SELECT payload, msg_key, min(msg_offset) AS msg_offset, arg_min(ingested_at, msg_offset) AS ingested_at
+  FROM trade_feed GROUP BY 1, 2
+), f AS (
+  SELECT *, payload::JSON ->> 'CreatedTime' AS c, upper(trim(payload::JSON ->> 'Type', ' ')) AS trade_type,
+         payload::JSON ->> 'Amount' AS a, payload::JSON ->> 'BrokerCode' AS broker,
+         json_type(payload::JSON -> 'BrokerCode') AS broker_type
+  FROM m WHERE json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT'
+), v AS (
+  SELECT *, try_strptime(c, '%Y-%m-%d %H:%M:%S') AS created_time, TRY_CAST(a AS BIGINT) AS amount FROM f
+  WHERE regexp_full_match(c, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d') AND regexp_full_match(a, '-?\\d+')
+), valid AS (
+  SELECT * FROM v WHERE created_time IS NOT NULL AND amount IS NOT NULL AND trade_type IN ('BUY', 'SELL')
+    AND broker_type = 'VARCHAR' AND trim(broker, ' ') <> ''
+)
+"""
+
+TRADE_TABLE_INGEST_SQL = _VALID_TRADES_CTE + """
+SELECT msg_offset, broker, trade_type, amount, created_time, CAST(created_time AS DATE) AS trade_day,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(created_time)) / 1000000) AS BIGINT) AS delay_s
+FROM valid
+"""

@@ -9,11 +9,12 @@ an argument, so a job never writes where it did not mean to.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,14 +74,56 @@ def scan_avro(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.load(path)
 
 
-def scan_text_records(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
-    """Lines of text files, optionally split into typed positional fields
-    (``schema`` as a DDL string such as ``"id INT, name STRING"``)."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    if schema is None:
-        return lines
-    parsed = lines.select(F.from_csv(F.col("value"), schema, {"sep": sep}).alias("r"))
-    return parsed.select("r.*")
+def _field_value(text: Column, dtype: str) -> Column:
+    """``text`` as a value of ``dtype``, or null unless it is written exactly as one."""
+    if dtype == "string":
+        return text
+    if dtype == "date":
+        return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    if dtype.startswith("decimal"):
+        value = text.try_cast("decimal(38,10)")
+        return F.when(text.rlike(r"^-?\d+(\.\d{1,10})?\z") & (value == value.try_cast(dtype)), value.try_cast(dtype))
+    if dtype in ("tinyint", "smallint", "int", "bigint"):
+        return F.when(text.rlike(r"^-?\d+\z"), text.try_cast(dtype))
+    raise ValueError(f"no text form for {dtype}")
+
+
+def scan_text_records(
+    spark: SparkSession, path: str | list[str], fields: dict[str, str], sep: str = ",", optional: Sequence[str] = ()
+) -> DataFrame:
+    """Lines of text files as records of typed fields by position.
+
+    ``fields`` maps names to types: string, date, decimals and whole numbers. Values
+    count as written, so spaces around a number make it malformed, as does an empty
+    field unless it is ``optional``, which gives null. Returns the fields, ``line`` and
+    ``reason``: null for a well-formed line, else ``field_count`` or the name of the
+    first malformed field. Every line is returned once."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    parts = lines.withColumn("_parts", F.split("line", re.escape(sep)))
+    values, reason = {}, F.when(F.size("_parts") != len(fields), "field_count")
+    for i, (name, dtype) in enumerate(fields.items()):
+        text = F.get("_parts", F.lit(i))
+        values[name] = _field_value(text, dtype)
+        missing = F.lit(False) if name in optional else text == ""
+        reason = reason.when(missing | ((text != "") & values[name].isNull()), name)
+    return parts.select(*[value.alias(name) for name, value in values.items()], "line", reason.alias("reason"))
+
+
+def ingest_text_records(spark: SparkSession, path: str | list[str], fields: dict[str, str], out: str, **options) -> DataFrame:
+    """Read lines as ``scan_text_records`` does, write them to ``out`` and return the typed rows.
+
+    Malformed lines go to a part of their own, see ``quarantined_lines``."""
+    records = scan_text_records(spark, path, fields, **options)
+    bad = F.col("reason").isNotNull()
+    kept = records.withColumns({"line": F.when(bad, F.col("line")), "quarantined": bad})
+    kept.write.partitionBy("quarantined").parquet(out)
+    return spark.read.schema(kept.schema).parquet(out).where("NOT quarantined").select(*fields)
+
+
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """``line`` and ``reason`` of the malformed lines that ``ingest_text_records`` wrote to ``out``."""
+    schema = "line string, reason string, quarantined boolean"
+    return spark.read.schema(schema).parquet(out).where("quarantined").select("line", "reason")
 
 
 def write_format(df: DataFrame, path: str, fmt: str, mode: str = "error", **options) -> None:

@@ -132,3 +132,41 @@ def test_batch_scoring_matches_stream_scoring(spark, sf_small):
     assert len(batch) > 0
     for r in stream:
         assert batch[(r.symbol, r.bar_time, r.open, r.volume)] == pytest.approx(r.predicted_close, abs=0.0101)
+
+
+def _walk_forward(rows):
+    """Quarter by quarter, least squares on all earlier rows."""
+    data = np.array([[r.open, r.high, r.low, r.volume, r.close] for r in rows], float)
+    quarters = np.array([r.bar_date.year * 4 + (r.bar_date.month - 1) // 3 for r in rows])
+    for quarter in sorted(set(quarters)):
+        train, test = data[quarters < quarter], data[quarters == quarter]
+        scaled = np.column_stack([np.ones(len(train)), train[:, :4] / np.maximum(np.abs(train[:, :4]).max(0, initial=1), 1)])
+        if len(train) and np.linalg.matrix_rank(scaled, tol=1e-9) == 5:
+            x = np.column_stack([np.ones(len(test)), test[:, :4] / np.maximum(np.abs(train[:, :4]).max(0, initial=1), 1)])
+            error = x @ np.linalg.lstsq(scaled, train[:, 4], rcond=None)[0] - test[:, 4]
+            root = lambda e: float(np.sqrt((e**2).mean()))
+            yield len(train), len(test), root(error), root(test[:, 0] - test[:, 4]), root(error) / test[:, 4].mean()
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_walk_forward_equals_refitting_each_quarter(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = [tuple(r)[1:] for r in prices.price_walk_forward_test(spark, base).orderBy("quarter_start").collect()]
+    want = list(_walk_forward(prices.model_bars(spark, base).collect()))
+    assert len(got) == len(want) > 5
+    for g, w in zip(got, want):
+        assert g == pytest.approx(w, rel=1e-6)
+
+
+def test_undetermined_coefficients_give_no_model():
+    from lakeshore.operators.ml import solve_least_squares
+
+    def solve(rows):
+        x = np.array(rows, float)
+        full = np.column_stack([np.ones(len(x)), x])
+        return solve_least_squares((full.T @ full)[np.triu_indices(full.shape[1])], x.shape[1] - 1)
+
+    assert solve([(1, 2, 9), (2, 4, 8), (3, 6, 7), (4, 8, 1)]) is None  # one feature doubles the other
+    assert solve([(1, 5, 9), (2, 5, 8), (3, 5, 7), (4, 5, 1)]) is None  # a constant feature
+    assert solve([(1, 2, 9), (2, 5, 8)]) is None
+    assert solve([(1, 2, 9), (2, 5, 17), (4, 4, 19)]) == pytest.approx([3, 2, 2])
