@@ -13,6 +13,7 @@ are all packed.
 """
 
 import os
+from collections import ChainMap
 from itertools import repeat
 
 import numpy as np
@@ -33,7 +34,8 @@ NEIGHBOURS = 64
 # Heaviest tokens by which documents are sorted into shards.
 SUBJECT_TERMS = 3
 K1, B = 1.2, 0.75
-CACHE_WORDS = 500_000
+# Words whose ids a Python worker remembers, about 60 MB.
+KNOWN_WORDS = 300_000
 
 
 def tokenizer_file() -> str:
@@ -46,9 +48,11 @@ class Encoder:
     With a tokenizer that drops white space, words do not depend on each other
     and each distinct word is encoded once. Other tokenizers, and texts with
     separators or special strings that it may treat otherwise, are encoded whole.
+    ``known`` holds the ids of words that were met before, and takes on new ones
+    until it is full.
     """
 
-    def __init__(self, definition: str, end: int):
+    def __init__(self, definition: str, end: int, known: dict[str, bytes]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4")
@@ -56,7 +60,7 @@ class Encoder:
         ids = lambda text: self.model.encode(text, add_special_tokens=False).ids
         self.by_word = ids(" one\n two ") == ids("one") + ids("two")
         self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known = known
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -67,23 +71,26 @@ class Encoder:
         if odd or not self.by_word:
             return self._pack(self.model.encode(text, add_special_tokens=False).ids) + self.end
         words = text.split()
-        new = list({word for word in words if word not in self.known})
+        new, known = list({word for word in words if word not in self.known}), self.known
         if new:
-            if len(self.known) + len(new) > CACHE_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.model.encode_batch(new, add_special_tokens=False)
-            self.known.update((word, self._pack(e.ids)) for word, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words)) + self.end
+            encoded = self.model.encode_batch(new, add_special_tokens=False)
+            found = {word: self._pack(e.ids) for word, e in zip(new, encoded)}
+            if len(known) + len(new) <= KNOWN_WORDS:
+                known.update(found)
+            else:
+                known = ChainMap(found, known)
+        return b"".join(map(known.__getitem__, words)) + self.end
 
 
 def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end: int) -> DataFrame:
     """``doc_id, deal, n, ids``: token ids, and a number that deals documents evenly."""
     with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        # A worker keeps a broadcast value from one task to the next, and so the words it has met.
+        shared = docs.sparkSession.sparkContext.broadcast((file.read(), {}))
 
     def run(frames):
-        encoder, at = Encoder(definition.value, end), 7919 * TaskContext.get().partitionId()
+        definition, known = shared.value
+        encoder, at = Encoder(definition, end, known), 7919 * TaskContext.get().partitionId()
         for frame in frames:
             for start in range(0, len(frame), 1000):
                 part = frame[start : start + 1000]
