@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -350,6 +350,13 @@ def price_forest_regressor(spark: SparkSession, base_dir: str, seed: int = 17) -
     return _tree_regression(spark, base_dir, RandomForestRegressor(seed=seed), seed, "random_forest")
 
 
+def _about_their_means(data: DataFrame, names: list[str]) -> tuple[dict[str, float], DataFrame]:
+    """The means of the columns ``names``, and ``data`` with these columns relative to them."""
+    found = data.agg(*[F.avg(c).alias(c) for c in names]).first()
+    means = {c: found[c] or 0.0 for c in names}
+    return means, data.withColumns({c: F.col(c) - F.lit(means[c]) for c in names})
+
+
 def price_walk_forward_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test the close-price regression as it would be used: for each quarter, fit it on
     all earlier bars and measure its error on that quarter, beside that of taking the
@@ -361,8 +368,7 @@ def price_walk_forward_test(spark: SparkSession, base_dir: str) -> DataFrame:
     keeps the sums exact enough."""
     data = model_bars(spark, base_dir).withColumn("quarter_start", F.trunc("bar_date", "quarter"))
     names = [*MODEL_FEATURES, MODEL_LABEL]
-    means = data.agg(*[F.avg(c).alias(c) for c in names]).first()
-    near = data.select("quarter_start", *[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in names])
+    means, near = _about_their_means(data, names)
     # One row per calendar quarter.
     quarters = sorted(feature_moments(near, ["quarter_start"], names).collect())
     models, total = [], np.zeros(len(quarters[0].moments) if quarters else 0)
@@ -377,12 +383,35 @@ def price_walk_forward_test(spark: SparkSession, base_dir: str) -> DataFrame:
     predicted = F.col("w")
     for name, weight in zip(MODEL_FEATURES, weights):
         predicted = predicted + F.col(name) * F.col(weight)
-    opened = F.col("open") + F.lit((means["open"] or 0.0) - (means[MODEL_LABEL] or 0.0))
+    opened = F.col("open") + F.lit(means["open"] - means[MODEL_LABEL])
     root = lambda error: F.sqrt(F.avg(error * error))
     report = tested.groupBy("quarter_start", "n_train").agg(
         F.count(F.lit(1)).alias("n_test"),
         root(F.col(MODEL_LABEL) - predicted).alias("rmse"),
         root(F.col(MODEL_LABEL) - opened).alias("open_rmse"),
-        (F.avg(MODEL_LABEL) + F.lit(means[MODEL_LABEL] or 0.0)).alias("mean_label"),
+        (F.avg(MODEL_LABEL) + F.lit(means[MODEL_LABEL])).alias("mean_label"),
     )
     return report.withColumn("rmse_over_mean_label", F.col("rmse") / F.col("mean_label")).drop("mean_label")
+
+
+def price_next_close_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast each symbol's next closing price from its latest bar, by one least-squares
+    model of a bar's next close on its own prices and volume. No rows if the bars don't
+    determine that model."""
+    features = [*MODEL_FEATURES, MODEL_LABEL]
+    data = model_bars(spark, base_dir)
+    for name in features:
+        data = data.where(F.abs(name) < float("inf"))
+    # A symbol has one bar a day.
+    bars = data.withColumn("next_close", F.lead(MODEL_LABEL).over(Window.partitionBy("symbol").orderBy("bar_date")))
+    means, near = _about_their_means(bars, features)
+    sums = feature_moments(near.where("next_close IS NOT NULL"), [], [*features, "next_close"]).first()
+    fitted = solve_least_squares(np.array(sums.moments, float), len(features)) if sums.n else None
+    latest = bars.where("next_close IS NULL")
+    predicted = F.lit(None).cast("double")
+    if fitted is not None:
+        predicted = F.lit(float(fitted[0]))
+        for name, weight in zip(features, fitted[1:].tolist()):
+            predicted = predicted + (F.col(name) - F.lit(means[name])) * F.lit(weight)
+    forecast = latest.select("symbol", F.col("bar_date").alias("last_date"), F.col("close").alias("last_close"), predicted.alias("next_close"))
+    return forecast if fitted is not None else forecast.limit(0)

@@ -512,3 +512,44 @@ SELECT restaurant_id, CAST(COALESCE(list_sum(list_transform(grades, lambda g: g.
             THEN list_concat(tags, list_transform(grades, lambda g: g.grade)) END AS labels
 FROM restaurants
 """
+
+
+def restaurant_inspection_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inspections per borough and cuisine: their number and mean score, and the share of
+    restaurants whose latest grade is A.
+
+    Boroughs are compared in lower case without outer spaces. Of inspections at the
+    same instant, the one stored first is the latest."""
+    entries = F.filter(F.coalesce("grades", F.array()), lambda g: g.isNotNull())
+    placed = F.transform(
+        F.filter(entries, lambda g: g["graded_on"].isNotNull()), lambda g, i: F.struct(g["graded_on"], -i, g["grade"].alias("grade"))
+    )
+    rows = _restaurants(spark, base_dir).select(
+        F.lower(F.trim("borough")).alias("borough"),
+        "cuisine",
+        F.size(entries).alias("entries"),
+        F.filter(entries["score"], lambda s: s.isNotNull()).alias("scores"),
+        F.array_max(placed).alias("latest"),
+    )
+    total = F.sum(F.aggregate("scores", F.lit(0).cast("bigint"), lambda a, s: a + s))
+    report = rows.groupBy("borough", "cuisine").agg(
+        F.count(F.lit(1)).alias("restaurants"),
+        F.count("latest").alias("inspected"),
+        F.sum("entries").alias("inspections"),
+        F.try_divide(total, F.sum(F.size("scores"))).alias("mean_score"),
+        F.count_if(F.col("latest.grade") == "A").alias("latest_a"),
+    )
+    return report.withColumn("a_share", F.try_divide("latest_a", "inspected"))
+
+
+RESTAURANT_INSPECTION_REPORT_SQL = """
+WITH r AS (
+  SELECT lower(trim(borough, ' ')) AS borough, cuisine, list_filter(COALESCE(grades, []), lambda g: g IS NOT NULL) AS e FROM restaurants
+), d AS (SELECT *, list_filter(e, lambda g: g.graded_on IS NOT NULL) AS dated FROM r),
+m AS (SELECT *, list_max(list_transform(dated, lambda g: g.graded_on)) AS newest FROM d),
+l AS (SELECT *, list_filter(dated, lambda g: g.graded_on = newest)[1].grade AS grade FROM m)
+SELECT borough, cuisine, count(*) AS restaurants, count(newest) AS inspected, CAST(sum(len(e)) AS BIGINT) AS inspections,
+       sum(list_sum(list_transform(e, lambda g: g.score))) / nullif(sum(len(list_filter(e, lambda g: g.score IS NOT NULL))), 0) AS mean_score,
+       count(*) FILTER (WHERE grade = 'A') AS latest_a, count(*) FILTER (WHERE grade = 'A') / nullif(count(newest), 0) AS a_share
+FROM l GROUP BY 1, 2
+"""

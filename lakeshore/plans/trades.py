@@ -9,7 +9,7 @@ the same declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.parsing import TRADE_TIME_FORMAT, decode_trade, decode_trades, parse_once, parse_time
@@ -586,3 +586,36 @@ SELECT msg_offset, broker, trade_type, amount, created_time, CAST(created_time A
        CAST(floor((epoch_us(ingested_at) - epoch_us(created_time)) / 1000000) AS BIGINT) AS delay_s
 FROM valid
 """
+
+
+def broker_daily_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each broker bought and sold on every trading day since its first trade, and
+    its position at the end of that day.
+
+    Trades are summed up per broker and day first; only these sums are accumulated and
+    spread over the calendar."""
+    valid = distinct_trades(spread(read_table(spark, base_dir, "trade_feed"))).where("reason IS NULL")
+    sums = [F.sum(F.when(F.col("trade_type") == kind, F.col("amount")).otherwise(0)).alias(out) for kind, out in (("BUY", "bought"), ("SELL", "sold"))]
+    daily = valid.groupBy("broker", "trade_day").agg(*sums).checkpoint()
+    # One row per calendar day with trades.
+    calendar = F.broadcast(daily.select("trade_day").distinct())
+    since = daily.groupBy("broker").agg(F.min("trade_day").alias("first_day"))
+    days = since.join(calendar, F.col("trade_day") >= F.col("first_day")).join(daily, ["broker", "trade_day"], "left")
+    days = days.select("broker", "trade_day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("bought", "sold")])
+    so_far = Window.partitionBy("broker").orderBy("trade_day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("position", F.sum(F.col("bought") - F.col("sold")).over(so_far))
+
+
+BROKER_DAILY_POSITIONS_SQL = _VALID_TRADES_CTE + """
+, d AS (
+  SELECT broker, CAST(created_time AS DATE) AS trade_day, COALESCE(sum(amount) FILTER (WHERE trade_type = 'BUY'), 0) AS bought,
+         COALESCE(sum(amount) FILTER (WHERE trade_type = 'SELL'), 0) AS sold
+  FROM valid GROUP BY 1, 2
+), grid AS (
+  SELECT b.broker, c.trade_day FROM (SELECT broker, min(trade_day) AS first_day FROM d GROUP BY 1) b
+  JOIN (SELECT DISTINCT trade_day FROM d) c ON c.trade_day >= b.first_day
+)
+SELECT broker, trade_day, CAST(COALESCE(bought, 0) AS BIGINT) AS bought, CAST(COALESCE(sold, 0) AS BIGINT) AS sold,
+       CAST(sum(COALESCE(bought, 0) - COALESCE(sold, 0)) OVER (PARTITION BY broker ORDER BY trade_day) AS BIGINT) AS position
+FROM grid LEFT JOIN d USING (broker, trade_day)
+"""

@@ -170,3 +170,29 @@ def test_undetermined_coefficients_give_no_model():
     assert solve([(1, 5, 9), (2, 5, 8), (3, 5, 7), (4, 5, 1)]) is None  # a constant feature
     assert solve([(1, 2, 9), (2, 5, 8)]) is None
     assert solve([(1, 2, 9), (2, 5, 17), (4, 4, 19)]) == pytest.approx([3, 2, 2])
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_forecast_uses_each_bars_next_close(spark, request, which):
+    base = request.getfixturevalue(which)
+    rows = sorted(prices.model_bars(spark, base).collect(), key=lambda r: (r.symbol, r.bar_date))
+    features = lambda r: [1, r.open, r.high, r.low, r.close, r.volume / 1e6]
+    pairs = [(features(a), b.close) for a, b in zip(rows, rows[1:]) if a.symbol == b.symbol]
+    weights = np.linalg.lstsq(np.array([x for x, _ in pairs]), np.array([y for _, y in pairs]), rcond=None)[0]
+    latest = {r.symbol: r for r in rows}
+    got = prices.price_next_close_forecast(spark, base).collect()
+    assert len(got) == len(latest) > 0
+    for r in got:
+        assert (r.last_date, r.last_close) == (latest[r.symbol].bar_date, latest[r.symbol].close)
+        assert r.next_close == pytest.approx(float(weights @ features(latest[r.symbol])), rel=1e-6)
+
+
+def test_model_selection_saves_the_best(spark, sf_small, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    path = str(tmp_path / "model")
+    first, second = ([tuple(r) for r in patients.patient_model_selection(spark, sf_small, path).collect()] for _ in range(2))
+    assert first == second and len(first) == 4
+    (best,) = [r for r in first if r[-1]]
+    assert best[4] == max(r[4] for r in first) > 0.7 and all(0.5 < r[3] <= 1 for r in first)
+    assert PipelineModel.load(path).stages
