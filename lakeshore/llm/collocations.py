@@ -2,17 +2,18 @@
 
 Phrases are counted by fingerprint. Every word is hashed from its characters and every
 run of words from the hashes of its words, both by prefix sums of a polynomial, so a
-batch of texts is hashed by a few array operations. Tasks add up their own fingerprints;
-only these numbers are shuffled.
+batch of texts is hashed by a few array operations. Tasks add up their own fingerprints,
+with the key of a document that holds the phrase; only these numbers are shuffled.
 
 Phrases are counted from short to long. A phrase can only be frequent if the two phrases
 without its last and without its first word are, so all others are passed over. Tasks
 know the frequent fingerprints from a bit map of fixed size. A bit that two of them share
 lets a phrase be counted in vain but never loses one.
 
-Only frequent phrases are written out: another pass finds a document for each of them,
-which is read again and searched for the fingerprint. A second, independent fingerprint tells whether several phrases share the
-first one; such phrases are counted by their texts instead.
+Only frequent phrases are written out: a document that holds one is read again and
+searched for its fingerprint. A second, independent fingerprint, added up over all
+occurrences, tells whether several phrases share the first one; such phrases are
+counted by their texts instead.
 
 Letters A-Z count as small ones. Null and empty texts have no words, a missing language
 counts as ``und``, and equal rows count each time. Other columns are ignored.
@@ -151,40 +152,43 @@ def map_place(prints: np.ndarray) -> np.ndarray:
 
 
 def _count(docs: DataFrame, lengths: tuple[int, ...], known) -> DataFrame:
-    """``words, print, n`` of all phrases of ``lengths`` words that could be frequent.
+    """``words, print, n, doc, check`` of all phrases of ``lengths`` words that could be frequent.
 
-    ``known`` is the broadcast map of the phrases one word shorter.
+    ``doc`` is the key of a document that holds the phrase, and ``check`` adds up the second
+    fingerprints of all its occurrences. ``known`` is the broadcast map of the phrases one word
+    shorter.
     """
 
     def count(batches):
         held: dict[int, list] = {length: [] for length in lengths}
 
         def add_up(length: int) -> None:
-            prints, ns = (np.concatenate(column) for column in zip(*held[length]))
+            prints, ns, keys, checks = (np.concatenate(column) for column in zip(*held[length]))
             order = np.argsort(prints)
-            prints, ns = prints[order], ns[order]
+            prints = prints[order]
             new = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-            held[length] = [(prints[new], np.add.reduceat(ns, new))]
+            held[length] = [(prints[new], np.add.reduceat(ns[order], new), keys[order[new]], np.add.reduceat(checks[order], new, dtype=np.uint32))]
 
         def passed_on(length: int):
-            prints, ns = held[length].pop()
+            prints, ns, keys, checks = held[length].pop()
             for at in range(0, len(prints), 100_000):
-                columns = [prints[at : at + 100_000].view(np.int64), ns[at : at + 100_000]]
-                lengths_of = np.full(len(columns[0]), length, np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (lengths_of, *columns)], ["words", "print", "n"])
+                part = slice(at, at + 100_000)
+                columns = [np.full(len(prints[part]), length, np.int32), prints[part].view(np.int64), ns[part], keys[part], checks[part].view(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["words", "print", "n", "doc", "check"])
 
         bits = None if known is None else known.value
         for batch in slices(batches):
-            words, langs = Words(batch.column("body")), lang_salts(batch.column("lang").to_pylist())
+            words, langs, keys = Words(batch.column("body")), lang_salts(batch.column("lang").to_pylist()), batch.column("doc").to_numpy()
             for length in lengths:
-                at, prints, _ = words.phrases(length, langs)
+                at, prints, seconds = words.phrases(length, langs)
                 if bits is not None and len(at):
                     starts, shorter, _ = words.phrases(length - 1, langs)
                     frequent = np.zeros(len(words.starts) + 1, bool)
                     frequent[starts] = marked(bits, shorter)
-                    prints = prints[frequent[at] & frequent[at + 1]]
-                if len(prints):
-                    held[length].append((prints, np.ones(len(prints), np.int64)))
+                    both = frequent[at] & frequent[at + 1]
+                    at, prints, seconds = at[both], prints[both], seconds[both]
+                if len(at):
+                    held[length].append((prints, np.ones(len(at), np.int64), keys[words.docs[at]], seconds.astype(np.uint32)))
                 if sum(len(part[0]) for part in held[length]) > HELD:
                     add_up(length)
                     if len(held[length][0][0]) > HELD // 2:
@@ -194,37 +198,8 @@ def _count(docs: DataFrame, lengths: tuple[int, ...], known) -> DataFrame:
                 add_up(length)
                 yield from passed_on(length)
 
-    parts = docs.mapInArrow(count, "words int, print long, n long")
-    return parts.groupBy("words", "print").agg(F.sum("n").alias("n"))
-
-
-def _located(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``frequent`` with the key of a ``doc`` that holds the phrase, and the least and greatest second fingerprint."""
-    known = _bit_map(docs.sparkSession, frequent)
-
-    def locate(batches):
-        seen = set()
-        for batch in slices(batches):
-            words, langs, keys = Words(batch.column("body")), lang_salts(batch.column("lang").to_pylist()), batch.column("doc").to_numpy()
-            for length in range(MAX_WORDS + 1):
-                at, prints, seconds = words.phrases(length, langs)
-                hit = np.flatnonzero(marked(known.value, prints))
-                # Each phrase once, by both fingerprints together, and not again if it is remembered.
-                both, first = np.unique(mixed(prints[hit]) + seconds[hit], return_index=True)
-                new = np.array([phrase not in seen for phrase in both.tolist()], bool)
-                if len(seen) < HELD // 4:
-                    seen.update(both[new].tolist())
-                hit = hit[first[new]]
-                columns = [prints[hit].view(np.int64), seconds[hit].view(np.int64), keys[words.docs[at[hit]]]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (np.full(len(columns[0]), length, np.int32), *columns)], ["words", "print", "second", "doc"]
-                )
-
-    places = docs.mapInArrow(locate, "words int, print long, second long, doc long").groupBy("words", "print")
-    places = places.agg(F.min("doc").alias("doc"), F.min("second").alias("low"), F.max("second").alias("high"))
-    located = stage(frequent.join(places, ["words", "print"]), "phrase-places")
-    known.unpersist()
-    return located
+    parts = docs.mapInArrow(count, "words int, print long, n long, doc int, check int")
+    return parts.groupBy("words", "print").agg(F.sum("n").alias("n"), F.min("doc").alias("doc"), F.sum("check").alias("check"))
 
 
 def _bit_map(spark: SparkSession, frequent: DataFrame):
@@ -243,27 +218,41 @@ def _bit_map(spark: SparkSession, frequent: DataFrame):
 
 
 def _written_out(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``lang, phrase, words, n`` of the ``frequent`` fingerprints, found again in their documents."""
+    """``words, print, lang, phrase, n`` of the ``frequent`` fingerprints, found again in their documents.
+
+    ``sure`` tells that all occurrences have the phrase's second fingerprint too.
+    """
 
     def search(batches):
         for batch in batches:
             words, langs = Words(batch.column("body")), batch.column("lang").to_pylist()
-            salts, out = lang_salts(langs), []
-            wanted = {(doc, w["words"], w["print"], w["low"]): w["n"] for doc, row in enumerate(batch.column("wanted").to_pylist()) for w in row}
+            salts, found = lang_salts(langs), {}
+            wanted = {(doc, w["words"], w["print"]): (w["n"], w["check"]) for doc, row in enumerate(batch.column("wanted").to_pylist()) for w in row}
             sought = np.array([key[2] for key in wanted], np.int64).view(np.uint64)
             for length in range(MAX_WORDS + 1):
                 at, prints, seconds = words.phrases(length, salts)
-                for i in np.flatnonzero(np.isin(prints, sought)).tolist():
-                    doc = int(words.docs[at[i]])
-                    n = wanted.pop((doc, length, int(prints[i].view(np.int64)), int(seconds[i].view(np.int64))), None)
-                    if n is not None:
-                        out.append((langs[doc], words.text(at[i], length).decode("utf-8", "replace"), length, n))
+                hits = np.flatnonzero(np.isin(prints, sought))
+                rows = zip(words.docs[at[hits]].tolist(), prints[hits].view(np.int64).tolist(), seconds[hits].tolist(), at[hits].tolist())
+                for doc, own, second, first in rows:
+                    key = doc, length, own
+                    if key in wanted and not (key in found and found[key][0]):
+                        n, check = wanted[key]
+                        found[key] = (n * second - check) % 2**32 == 0, first
+            out = [
+                (length, own, sure, langs[doc], words.text(first, length).decode("utf-8", "replace"), wanted[doc, length, own][0])
+                for (doc, length, own), (sure, first) in found.items()
+            ]
             yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=schema.names), schema=schema, preserve_index=False)
 
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int64()), ("n", pa.int64())])
-    wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("words", "print", "low", "n")).alias("wanted"))
-    found = docs.join(bounded_broadcast(stage(wanted, "phrase-documents")), "doc").select("body", "lang", "wanted")
-    return found.mapInArrow(search, "lang string, phrase string, words long, n long").distinct()
+    schema = pa.schema(
+        [("words", pa.int32()), ("print", pa.int64()), ("sure", pa.bool_()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())]
+    )
+    wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("words", "print", "n", "check")).alias("wanted"))
+    places = docs.join(bounded_broadcast(stage(wanted, "phrase-documents")), "doc").select("body", "lang", "wanted")
+    found = places.mapInArrow(search, "words int, print long, sure boolean, lang string, phrase string, n long")
+    # Several documents may have the same key.
+    best = found.groupBy("words", "print").agg(F.max(F.struct("sure", "lang", "phrase", "n")).alias("best"))
+    return stage(best.select("words", "print", "best.*"), "written-phrases")
 
 
 def _recounted(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -295,7 +284,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", do
     """
     spark = docs.sparkSession
     rows = docs.select(
-        F.col(text).alias("body"), F.coalesce(lang, F.lit(UNKNOWN_LANG)).alias("lang"), F.xxhash64(doc_id, text, lang).alias("doc")
+        F.col(text).alias("body"), F.coalesce(lang, F.lit(UNKNOWN_LANG)).alias("lang"), F.hash(doc_id, text, lang).alias("doc")
     )
     frequent, known = None, None
     for lengths in ((0, 1), *[(length,) for length in range(2, MAX_WORDS + 1)]):
@@ -306,9 +295,8 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", do
         known = _bit_map(spark, counts.where(F.col("words") == lengths[-1]))
         frequent = counts if frequent is None else frequent.union(counts)
     known.unpersist()
-    frequent = _located(rows, frequent)
-    written = _written_out(rows, frequent.where("low = high"))
-    shared = frequent.where("low != high")
+    found = _written_out(rows, frequent)
+    written, shared = found.where("sure").select("lang", "phrase", "words", "n"), found.where("NOT sure")
     if not shared.isEmpty():
         written = written.union(_recounted(rows, shared).where(F.col("n") >= min_count))
     return stage(written, "phrases")
