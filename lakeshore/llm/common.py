@@ -11,6 +11,10 @@ from lakeshore.session import run_folder
 from lakeshore.sources.tables import read_table, spread
 
 
+# Whether a query's shuffle files are removed when it ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_spread(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A table of ``base_dir``, dealt over the cluster's cores if it is one small file."""
     return spread(read_table(spark, base_dir, name))
@@ -20,11 +24,17 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps read the files, so a lost executor costs a reread and not a
-    recomputation, and no step sees two different evaluations of ``df``.
+    recomputation, and no step sees two different evaluations of ``df``. The shuffle
+    files that it took to write them are removed at once.
     """
-    folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, job)
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.unset(REMOVE_SHUFFLES) if before is None else spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def batch_function(schema: str, prepare: Callable[[], Callable[[pd.Series], pd.DataFrame]]):
