@@ -20,7 +20,7 @@ that lies around the stretch.
 Null and empty texts have no lines to compare. Lines of fewer than ``MIN_CHARS``
 characters are always kept. Equal rows (same id and text) count as one document.
 Of repeated lines, that of the smallest document id is kept, a missing id first.
-Characters outside the basic multilingual plane count as two.
+Characters outside the basic multilingual plane count as one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

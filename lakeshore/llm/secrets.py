@@ -125,7 +125,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "novel"],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        count("novel").alias("n_novel"),
     )
