@@ -1,21 +1,16 @@
-"""Line dedup: lines that repeat earlier ones, exactly, within a few edits or but for a changed word.
+"""Line dedup: lines that repeat earlier ones, exactly or but for one changed word.
 
-Lines are joined by segments. A line is cut into one segment more than the edits
-allowed, so two lines within that distance share a segment. Each line is filed
-under its segments, and looks up the substrings of its own that could match a
-segment of a line of its length or slightly longer. The few pairs that meet are
-verified with a banded bit-parallel edit distance.
+Lines of at least ``LEAST_WORDS`` words are compared by words, others by characters;
+these are a line's units. Two lines are similar if one edit apart: one unit changed,
+added or left out. A line is cut into two segments, one more than the edits allowed,
+so similar lines share a segment. Each line is filed under its segments, and looks up
+those that a line of one unit more could have.
 
-If many lines meet in one segment and one edit is allowed, they are joined again
-by all of the line but one of sixteen pieces, the one that holds the edit. So even
-a large family of similar lines does not lead to comparing all its pairs. With
-more edits allowed, all lines that share a segment are compared.
-
-Lines of at least ``LONG_CHARS`` characters also count as similar if they differ
-in one stretch of at most ``STRETCH_CHARS``, such as a changed word. At least half
-of what surrounds the stretch lies on one side of it, so such lines share their
-beginning or their end. Where many lines share one, they are joined again by all
-that lies around the stretch.
+Lines that meet in a segment are cut again, within the part that differs, until that
+part is a single unit. All lines that then meet are equal but for this unit, so they
+are similar to each other. They form a group, and no pairs are listed: each line is
+only verified against the first of its group, with a banded bit-parallel edit distance.
+So the work grows in proportion to the lines, also in a large family of similar ones.
 
 Null and empty texts have no lines to compare. Lines of fewer than ``MIN_CHARS``
 characters are always kept. Equal rows (same id and text) count as one document.
@@ -23,6 +18,8 @@ Of repeated lines, that of the smallest document id is kept, a missing id first.
 Characters outside the basic multilingual plane count as one.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +27,9 @@ from lakeshore.llm.common import read_spread, stage
 from lakeshore.llm.graph import components
 from lakeshore.operators.joins import bounded_broadcast
 
-MAX_EDITS = 1
 MIN_CHARS = 20
-# A changed word with the signs beside it, and the lines that are long enough to stay the same in spite of it.
-STRETCH_CHARS = 12
-LONG_CHARS = 40
-# Lines that may meet in a segment before they are told apart by smaller pieces.
-BUCKET_LINES = 32
+LEAST_WORDS = 8
+# Pieces that the differing part is cut into, after the first two segments.
 PIECES = 16
 
 
@@ -75,141 +68,84 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     return (F.abs(apart) <= edits) & (F.call_function("shiftright", last, apart + edits).bitwiseAND(F.lit(1)) == 1)
 
 
-def within_stretch(left: Column, right: Column, stretch: int) -> Column:
-    """Whether two texts are equal but for one stretch of at most ``stretch`` characters."""
-    sizes = F.char_length(left), F.char_length(right)
-
-    def longer(same: Column, step: Column) -> Column:
-        """The common beginning is found by halving steps."""
-        equal = F.substring(left, same + 1, step) == F.substring(right, same + 1, step)
-        return same + F.when((step <= F.least(*sizes) - same) & equal, step).otherwise(0)
-
-    same = F.aggregate(F.array(*[F.lit(1 << i) for i in range(30, -1, -1)]), F.lit(0), longer)
-    rest = F.greatest(F.greatest(*sizes) - stretch - same, F.lit(0))
-    return (F.abs(sizes[0] - sizes[1]) <= stretch) & (F.substring(left, -rest, rest) == F.substring(right, -rest, rest))
-
-
-def _segments(edits: int) -> Column:
-    """Where a line is filed and what it looks up: ``bucket``, and ``filed`` for the former."""
-    length, keys = F.char_length("line"), []
-    for longer in range(edits + 1):
-        whole = length + longer
-        for i in range(edits + 1):
-            first = F.floor(whole * i / (edits + 1)).cast("int")
-            size = F.floor(whole * (i + 1) / (edits + 1)).cast("int") - first
-            # The match can be shifted by the edits before it, and by those after it.
-            for shift in range(max(-i, i - edits - longer), min(i, edits - i - longer) + 1):
-                bucket = F.xxhash64(whole, F.lit(i), F.substring("line", first + shift + 1, size))
-                keys.append(F.struct(bucket.alias("bucket"), F.lit(longer == shift == 0).alias("filed")))
-    return F.array(*keys)
-
-
-def _pieces() -> Column:
-    """The same for one edit, by the line without the piece that holds it."""
-    length, keys = F.char_length("line"), []
-    for longer in (0, 1):
-        whole = length + longer
-        for i in range(PIECES):
-            before = F.floor(whole * i / PIECES).cast("int")
-            after = whole - F.floor(whole * (i + 1) / PIECES).cast("int")
-            tail = F.substring("line", length - after + 1, after)
-            bucket = F.xxhash64(whole, F.lit(i), F.substring("line", F.lit(1), before), tail)
-            keys.append(F.struct(bucket.alias("bucket"), F.lit(not longer).alias("filed")))
-    return F.array(*keys)
-
-
-def _sides(stretch: int) -> Column:
-    """A line's beginning and end, of the sizes that it shares with lines up to ``stretch`` longer."""
-    keys, step = [], stretch // 2 + 2
-    for longer in (0, stretch):
-        size = (F.floor((F.char_length("line") + longer - stretch) / (2 * step)) * step).cast("int")
-        for side, part in enumerate((F.substring("line", F.lit(1), size), F.substring("line", -size, size))):
-            keys.append(F.struct(F.xxhash64(F.lit(side), size, part).alias("bucket"), F.lit(True).alias("filed")))
-    return F.array(*keys)
-
-
-def _surroundings(stretch: int) -> Column:
-    """What lies around each place of a line that could hold the stretch, in whole steps of about an eighth of the line."""
-    length = F.char_length("line")
-
-    def around(step: Column) -> Column:
-        def ends(i: Column) -> Column:
-            left = length - i * step
-            least = F.greatest(F.ceil((left - stretch - 2 * (step - 1)) / step).cast("int"), F.lit(0))
-            return F.transform(F.sequence(least, F.floor(left / step).cast("int")), lambda j: key(i, j))
-
-        def key(i: Column, j: Column) -> Column:
-            tail = F.substring("line", -j * step, j * step)
-            bucket = F.xxhash64(step, i, j, F.substring("line", F.lit(1), i * step), tail)
-            return F.struct(bucket.alias("bucket"), F.lit(True).alias("filed"))
-
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.floor(length / step).cast("int")), ends))
-
-    steps = F.array(*[F.pow(F.lit(2), F.floor(F.log2((length + longer) / 8))).cast("int") for longer in (0, stretch)])
-    return F.flatten(F.transform(F.array_distinct(steps), around))
-
-
-def _meetings(lines: DataFrame, keys: Column) -> DataFrame:
-    """``bucket, filed, line_id`` in the buckets where different lines meet, with their number of ``lines``."""
-    dealt = lines.select("line_id", F.explode(keys).alias("key")).select("line_id", "key.*")
-    mark = F.xxhash64("line_id")
-    shared = dealt.groupBy("bucket").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.max("filed").alias("filed"))
-    shared = stage(shared.where("filed AND low != high").select("bucket"), "shared-segments")
-    met = stage(dealt.join(bounded_broadcast(shared), "bucket").distinct(), "line-segments")
-    return met.join(met.groupBy("bucket").agg(F.count(F.lit(1)).alias("lines")), "bucket")
-
-
-def _pairs(met: DataFrame) -> DataFrame:
-    other = met.select("bucket", F.col("line_id").alias("other"))
-    found = met.where("filed").join(other, "bucket").where(F.col("line_id") != F.col("other"))
-    return found.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
-
+def _by_words() -> Column:
+    return F.size(F.split("line", " ")) >= LEAST_WORDS
 
-def _candidates(lines: DataFrame, keys: Column, narrower: Column | None) -> DataFrame:
-    """Pairs ``a, b`` of ids that share one of ``keys``, or of the ``narrower`` ones where many lines meet."""
-    met = _meetings(lines, keys)
-    if narrower is None:
-        return stage(_pairs(met).distinct(), "line-pairs")
-    crowded = stage(met.where(F.col("lines") > BUCKET_LINES).select("line_id").distinct(), "crowded-lines")
-    again = _meetings(lines.join(bounded_broadcast(crowded), "line_id"), narrower)
-    return stage(_pairs(met.where(F.col("lines") <= BUCKET_LINES)).union(_pairs(again)).distinct(), "line-pairs")
 
+def _units() -> Column:
+    return F.when(_by_words(), F.split("line", " ")).otherwise(F.split("line", ""))
 
-def _paired(lines: DataFrame, pairs: DataFrame, content: Column) -> DataFrame:
-    """``pairs`` with the ``content`` of both lines as ``left`` and ``right``."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    paired = lines.join(bounded_broadcast(ids, computed=True), "line_id").dropDuplicates(["line_id"])
-    stored = stage(paired.select("line_id", content.alias("content")), "paired-lines")
-    return pairs.join(stored.toDF("a", "left"), "a").join(stored.toDF("b", "right"), "b")
 
+def _piece(part: Column | int, parts: Column | int) -> Column:
+    """One of the ``parts`` of the units from ``start`` to ``end``, and the ``bucket`` of lines that are equal around it.
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a, b`` between the ids of different lines at most ``edits`` apart."""
-    long_enough = lines.where(F.char_length("line") >= max(min_chars, 2 * edits + 2)).select("line_id", "line")
-    pairs = _candidates(long_enough, _segments(edits), _pieces() if edits == 1 else None)
-    both = _paired(long_enough, pairs, F.split("line", ""))
-    return both.where(within_edits(F.col("left"), F.col("right"), edits)).select("a", "b")
-
-
-def reworded_lines(lines: DataFrame, stretch: int = STRETCH_CHARS, min_chars: int = LONG_CHARS) -> DataFrame:
-    """Links ``a, b`` between the ids of different lines that are equal but for one stretch."""
-    long_enough = lines.where(F.char_length("line") >= max(min_chars, 3 * stretch)).select("line_id", "line")
-    pairs = _candidates(long_enough, _sides(stretch), _surroundings(stretch))
-    both = _paired(long_enough, pairs, F.col("line"))
-    return both.where(within_stretch(F.col("left"), F.col("right"), stretch)).select("a", "b")
-
+    Places are those of a line of ``whole`` units. A line that has one less can
+    be equal around the piece too, and is not ``filed`` there.
+    """
+    size = F.col("end") - F.col("start")
+    start, end = [(F.col("start") + F.floor(size * i / parts)).cast("int") for i in (part, part + 1)]
+    after = F.col("whole") - end
+    around = F.slice("units", F.lit(1), start), F.slice("units", F.size("units") - after + 1, after)
+    return F.struct(
+        F.xxhash64("by_words", "whole", start, end, *around).alias("bucket"),
+        "whole",
+        start.alias("start"),
+        end.alias("end"),
+        (F.size("units") == F.col("whole")).alias("filed"),
+        # Leaving out any unit of a run gives the same line, which counts at the first.
+        (~F.get("units", start).eqNullSafe(F.get("units", start - 1))).alias("leads"),
+    )
+
+
+def _meeting(dealt: DataFrame) -> DataFrame:
+    """The rows of ``dealt``, once each, whose bucket holds another line too."""
+    mark = F.xxhash64("line_id")
+    shared = dealt.groupBy("bucket").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.max("filed").alias("filed"))
+    shared = stage(shared.where("filed AND low != high").select("bucket"), "shared-segments")
+    return stage(dealt.join(bounded_broadcast(shared), "bucket").distinct(), "line-segments")
 
-def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a, b`` between the ids of all lines that count as similar."""
-    # A single edit is a stretch too, so long lines need not be compared twice.
-    rest = lines if edits > 1 else lines.where(F.char_length("line") <= LONG_CHARS)
-    reworded = reworded_lines(lines, min_chars=max(min_chars, LONG_CHARS))
-    return similar_lines(rest, edits, min_chars).union(reworded).distinct()
 
+def similar_lines(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Groups of different lines that are all similar to each other: ``bucket, line_id, first, filed, leads``.
 
-def judge_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
-) -> DataFrame:
+    Two lines are similar if and only if they share a group. ``first`` is the
+    group's smallest id. Lines that are not ``filed`` lack the unit in which the
+    others differ; there is at most one in a group.
+    """
+    texts = lines.where(F.char_length("line") >= min_chars).select("line_id", "line")
+    split = texts.select("line_id", _by_words().alias("by_words"), _units().alias("units"))
+    layouts = F.explode(F.array(F.size("units"), F.size("units") + 1)).alias("whole")
+    halves = split.select("*", layouts).select("*", F.lit(0).alias("start"), F.col("whole").alias("end"))
+    met = _meeting(halves.select("line_id", F.explode(F.array(_piece(0, 2), _piece(1, 2))).alias("piece")).select("line_id", "piece.*"))
+    texts = texts.join(bounded_broadcast(met.select("line_id").distinct(), computed=True), "line_id").dropDuplicates(["line_id"])
+    texts = stage(texts, "meeting-lines")
+    split = texts.select("line_id", _by_words().alias("by_words"), _units().alias("units"))
+    groups = [met.where("end - start = 1")]
+    while not (wide := met.where("end - start > 1")).isEmpty():
+        parts = F.least(F.col("end") - F.col("start"), F.lit(PIECES))
+        pieces = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: _piece(i, parts))
+        within = split.join(wide.select("line_id", "whole", "start", "end"), "line_id")
+        met = _meeting(within.select("line_id", F.explode(pieces).alias("piece")).select("line_id", "piece.*"))
+        groups.append(met.where("end - start = 1"))
+    members = reduce(DataFrame.union, groups).select("bucket", "line_id", "filed", "leads")
+    firsts = stage(members.groupBy("bucket").agg(F.min("line_id").alias("first")), "line-groups")
+    both = members.join(bounded_broadcast(firsts), "bucket").join(split.select("line_id", F.col("units").alias("left")), "line_id")
+    others = texts.join(firsts.select(F.col("first").alias("line_id")).distinct(), "line_id")
+    both = both.join(bounded_broadcast(others).select(F.col("line_id").alias("first"), _units().alias("right")), "first")
+    return both.where(within_edits(F.col("left"), F.col("right"), 1)).select("bucket", "line_id", "first", "filed", "leads")
+
+
+def count_links(groups: DataFrame) -> DataFrame:
+    """``line_id, n_links``: how many different lines are similar to each line of ``groups``."""
+    leading = F.col("filed") & F.col("leads")
+    sizes = groups.groupBy("bucket").agg(
+        F.count_if("filed").alias("n_filed"), F.count_if(leading).alias("n_leading"), F.count_if(~F.col("filed")).alias("n_shorter")
+    )
+    own = F.when(F.col("filed"), F.col("n_filed") - 1 + F.when(F.col("leads"), F.col("n_shorter")).otherwise(0)).otherwise(F.col("n_leading"))
+    return groups.join(bounded_broadcast(sizes, computed=True), "bucket").groupBy("line_id").agg(F.sum(own).alias("n_links"))
+
+
+def judge_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """Every line's class of similar lines, and whether it is the first of its class.
 
     Returns ``doc_id, doc_key, line_no, class_id, n_links, kept``. ``n_links``
@@ -217,9 +153,9 @@ def judge_lines(
     are ignored.
     """
     lines = stage(document_lines(docs, doc_id, text), "lines")
-    links = stage(line_links(lines, edits, min_chars), "line-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
-    linked = stage(components(links).withColumnRenamed("node", "line_id").join(degree, "line_id"), "line-classes")
+    groups = stage(similar_lines(lines, min_chars), "similar-lines")
+    classes = components(groups, "line_id", "first").withColumnRenamed("node", "line_id")
+    linked = stage(classes.join(count_links(groups), "line_id"), "line-classes")
     place = F.struct("doc_id", "doc_key", "line_no").alias("place")
     classed = lines.where(F.char_length("line") >= min_chars).select("line_id", place).join(bounded_broadcast(linked), "line_id", "left")
     classed = classed.select(F.coalesce("component", "line_id").alias("class_id"), "place")
@@ -232,11 +168,9 @@ def judge_lines(
     return out.select("doc_id", "doc_key", "line_no", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), kept.alias("kept"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs``, all rows and columns, with repeated lines taken out of their text."""
-    judged = stage(judge_lines(docs, doc_id, text, edits, min_chars), "judged-lines")
+    judged = stage(judge_lines(docs, doc_id, text, min_chars), "judged-lines")
     changed = judged.where("NOT kept").select("doc_key").distinct()
     # Equal rows share their key, so a line number can occur more than once.
     flags = judged.join(bounded_broadcast(changed, computed=True), "doc_key").groupBy("doc_key", "line_no").agg(F.max("kept").alias("kept"))

@@ -1,6 +1,8 @@
 """Similar lines against edit distances of all pairs."""
 
+import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,41 +31,59 @@ def made_up_lines():
     return sorted({x for x in lines if len(x) >= 20})
 
 
-@pytest.mark.parametrize("edits, crowd", [(1, 32), (1, 1), (2, 32)])
-def test_links_match_all_pairs(spark, monkeypatch, edits, crowd):
-    monkeypatch.setattr(d, "BUCKET_LINES", crowd)
-    lines = made_up_lines()
-    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
-    found = d.similar_lines(d.document_lines(docs), edits)
-    names = {bytes(r.line_id): r.line for r in d.document_lines(docs).collect()}
-    got = {tuple(sorted((names[bytes(r.a)], names[bytes(r.b)]))) for r in found.collect()}
-    want = {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if distance(a, b) <= edits}
-    assert got == want and want
+def made_up_sentences():
+    rng = random.Random(5)
+    lines = [rng.choices(["to", "sea", "harbour", "é", "", "sea,"], k=rng.choice([8, 9, 20, 70])) for _ in range(12)]
+    for _ in range(150):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randrange(1, 3)):
+            i = rng.randrange(len(line))
+            line[i : i + rng.randrange(2)] = rng.choices(["to", "sea", "storm"], k=rng.randrange(2))
+        lines.append(line)
+    return sorted({x for x in map(" ".join, lines) if len(x) >= 20})
 
 
-def apart(a, b):
-    """Size of the one stretch in which two texts differ."""
-    n = min(len(a), len(b))
-    start = next((i for i in range(n) if a[i] != b[i]), n)
-    end = next((i for i in range(n - start) if a[-1 - i] != b[-1 - i]), n - start)
-    return max(len(a), len(b)) - start - end
+def units(line):
+    return line.split(" ") if line.count(" ") >= 7 else list(line)
 
 
-@pytest.mark.parametrize("crowd", [32, 1])
-def test_lines_with_a_changed_word_match_all_pairs(spark, monkeypatch, crowd):
-    monkeypatch.setattr(d, "BUCKET_LINES", crowd)
-    rng = random.Random(5)
-    lines = ["".join(rng.choices("ab é", k=rng.choice([40, 52, 63, 64, 130, 250]))) for _ in range(12)]
-    for _ in range(150):
-        line = rng.choice(lines)
-        i = rng.randrange(len(line))
-        lines.append(line[:i] + "".join(rng.choices("abc", k=rng.randrange(15))) + line[i + rng.randrange(15) :])
-    lines = sorted({x for x in lines if len(x) >= 40})
-    table = d.document_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+@pytest.mark.parametrize("pieces", [16, 3])
+def test_groups_match_edit_distances_of_all_pairs(spark, monkeypatch, pieces):
+    monkeypatch.setattr(d, "PIECES", pieces)
+    # A line of single letters as words, and the same letters as characters.
+    lines = made_up_lines() + made_up_sentences() + [" ".join("abcdefghijklmnopqrst"), "abcdefghijklmnopqrst"]
+    table = d.document_lines(spark.createDataFrame(list(enumerate(lines)) * 2, "doc_id long, text string"))
     names = {bytes(r.line_id): r.line for r in table.collect()}
-    got = {tuple(sorted((names[bytes(r.a)], names[bytes(r.b)]))) for r in d.reworded_lines(table).collect()}
-    want = {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if apart(a, b) <= 12}
-    assert got == want and len(want) > 50
+    groups = d.similar_lines(table)
+    held = {}
+    for row in groups.collect():
+        held.setdefault(row.bucket, set()).add(names[bytes(row.line_id)])
+    got = {pair for group in held.values() for pair in itertools.combinations(sorted(group), 2)}
+    kinds = {x: (x.count(" ") >= 7, units(x)) for x in names.values()}
+    want = {
+        (a, b)
+        for a, b in itertools.combinations(sorted(kinds), 2)
+        if kinds[a][0] == kinds[b][0] and distance(kinds[a][1], kinds[b][1]) <= 1
+    }
+    assert got == want and sum(kinds[a][0] for a, _ in want) > 50 and sum(not kinds[a][0] for a, _ in want) > 10
+    links = {names[bytes(r.line_id)]: r.n_links for r in d.count_links(groups).collect()}
+    assert links == Counter(x for pair in want for x in pair)
+
+
+def test_edit_distance_matches_the_plain_one(spark):
+    pairs = [(a, b) for a, b in itertools.combinations(made_up_lines()[:60], 2)]
+    table = spark.createDataFrame([(a, b, list(a), list(b)) for a, b in pairs], "a string, b string, x array<string>, y array<string>")
+    for edits in (1, 2, 3):
+        near = {(r.a, r.b) for r in table.where(d.within_edits(F.col("x"), F.col("y"), edits)).collect()}
+        assert near == {(a, b) for a, b in pairs if distance(a, b) <= edits}
+
+
+def test_a_large_family_is_grouped_without_pairs(spark):
+    rows = [(i, f"the boat number {i} came back to the harbour before the storm") for i in range(2000)]
+    table = d.document_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    groups = d.similar_lines(table)
+    assert groups.count() == 2000 and groups.select("first").distinct().count() == 1
+    assert {r.n_links for r in d.count_links(groups).collect()} == {1999}
 
 
 def test_a_line_with_a_changed_word_goes(spark):
