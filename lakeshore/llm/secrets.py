@@ -1,10 +1,10 @@
 """Secret scans: credentials left in texts and code.
 
 Three patterns find assigned passwords and keys, cloud access keys and long
-hexadecimal strings. On top of them, long tokens near a sensitive word (such as
-``auth`` or ``bearer``) are weighed by their novelty: how many bytes they add to
-a zstandard frame whose dictionary holds the surrounding text and identifiers
-common in code. Names and repeated values compress away; a random secret does
+hexadecimal strings. On top of them, long tokens of letters and digits near a
+sensitive word (such as ``auth`` or ``bearer``) are weighed by their novelty: how
+many bytes they add to a zstandard frame whose dictionary holds the surrounding text
+and identifiers common in code. Tokens without a digit count as names. Names and repeated values compress away; a random secret does
 not, and is reported as ``novel``.
 
 Offsets count code points, ends are exclusive. Null and empty texts hold no

@@ -115,3 +115,27 @@ def test_long_text_keeps_its_other_lines(spark):
     body = "\n".join(["the same line of some length again"] * 3000 + [f"a line that is unlike others {i * 7919}" * 2 for i in range(50)])
     out = d.drop_repeated_lines(spark.createDataFrame([(1, body)], "doc_id long, text string")).select(F.split("text", "\n")).first()[0]
     assert len(out) == 51
+
+
+def test_classes_and_kept_lines_match_plain_ones(spark):
+    lines = made_up_lines()[:60] + made_up_sentences()[:60] + ["short", ""]
+    rng = random.Random(6)
+    docs = [(i, rng.choices(lines, k=5)) for i in range(40)]
+    table = spark.createDataFrame([(i, "\n".join(body)) for i, body in docs], "doc_id long, text string")
+    classes = {x: {x} for x in lines}
+    for a, b in itertools.combinations(sorted({x for _, body in docs for x in body if len(x) >= 20}), 2):
+        if (a.count(" ") >= 7) == (b.count(" ") >= 7) and distance(units(a), units(b)) <= 1:
+            joined = classes[a] | classes[b]
+            classes.update(dict.fromkeys(joined, joined))
+    seen, kept = set(), {}
+    for i, body in docs:
+        for n, x in enumerate(body):
+            kept[i, n] = len(x) < 20 or not classes[x] & seen
+            seen.add(x)
+    rows = d.judge_lines(table).collect()
+    assert {(r.doc_id, r.line_no): r.kept for r in rows} == kept and not all(kept.values())
+    names, text = {}, dict(docs)
+    for r in rows:
+        names.setdefault(bytes(r.class_id), set()).add(text[r.doc_id][r.line_no])
+    used = {x for _, body in docs for x in body}
+    assert {frozenset(held) for held in names.values()} == {frozenset(classes[x] & used) for x in used}

@@ -1,6 +1,7 @@
 """Packed sequences hold every token of every document once."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,3 +63,31 @@ def test_documents_on_a_rare_subject_share_a_shard(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert p.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_neighbours_match_plain_bm25():
+    rng = random.Random(12)
+    docs = [rng.choices(range(200), weights=[1 / (i + 1) for i in range(200)], k=rng.randrange(1, 80)) for _ in range(p.NEIGHBOURS)]
+    counts, mean = [Counter(doc) for doc in docs], sum(map(len, docs)) / len(docs)
+    held = Counter(t for c in counts for t in c)
+    rarity = [np.log(1 + (len(docs) - held[t] + 0.5) / (held[t] + 0.5)) for t in range(200)]
+
+    def weight(doc, term):
+        n = counts[doc][term]
+        return rarity[term] * n * (p.K1 + 1) / (n + p.K1 * (1 - p.B + p.B * len(docs[doc]) / mean))
+
+    index = p.ShardIndex([np.array(doc, "<u2") for doc in docs], np.array(rarity, np.float32), mean)
+    index.unused[::5] = False
+    for seed in range(0, len(docs), 5):
+        terms = sorted(counts[seed], key=lambda t: (-weight(seed, t), t))[: p.QUERY_TERMS]
+        score = {i: sum(weight(i, t) for t in terms if t in counts[i]) for i in range(len(docs)) if i % 5}
+        found = index.neighbours(seed)
+        assert set(found) == {i for i, s in score.items() if s > 0}
+        assert [score[i] for i in found] == pytest.approx(sorted((score[i] for i in found), reverse=True), rel=1e-4)
+
+
+def test_repeated_documents_are_all_packed(spark):
+    docs = spark.createDataFrame([(1, "one river"), (1, "one river"), (2, "one river"), (None, None), (None, None)], "doc_id long, text string")
+    rows = p.pack_documents(docs).collect()
+    assert Counter(r.doc_id for r in rows) == {1: 2, 2: 1, None: 2}
+    assert sorted(r.offset for r in rows)[0] == 0 and len({(r.sequence_id, r.offset) for r in rows}) == 5

@@ -1,6 +1,10 @@
 """Importance resampling: what is drawn resembles the documents labelled good."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
 
 import pytest
 
@@ -43,3 +47,32 @@ def test_selection_from_documents(spark, sf_small):
     share = {r.quality: r.share for r in labels.join(drawn.selectExpr("doc_id", "1 as hit"), "doc_id", "left").groupBy("quality").agg(
         {"hit": "count", "doc_id": "count"}).selectExpr("quality", "`count(hit)` / `count(doc_id)` as share").collect()}
     assert share[1] > 0.95 and share[0] < 0.2
+
+
+def test_importance_matches_plain_counts(spark):
+    docs = made_up_docs()[:60] + [(60, "A river, née 42!"), (61, "")]
+    labels = [(i, int(i % 3 > 0)) for i in range(30)]
+
+    def grams(text):
+        codes = [zlib.crc32(t.encode()) for t in re.findall(r"\w+|[^\w\s]+", text)]
+        pairs = [(a * 0x9E3779B1 + b) % 2**64 for a, b in zip(codes, codes[1:])]
+        return [c % q.BUCKETS for c in codes] + [(p ^ p >> 29) % q.BUCKETS for p in pairs]
+
+    good = {i for i, quality in labels if quality}
+    raw = Counter(g for _, text in docs for g in grams(text))
+    target = Counter(g for i, text in docs if i in good for g in grams(text))
+    n_raw, n_target, smooth = sum(raw.values()) + q.BUCKETS, sum(target.values()), q.SMOOTHING * q.BUCKETS
+    prior = [(raw[b] + 1) / n_raw for b in range(q.BUCKETS)]
+    wanted = [(target[b] + smooth * prior[b]) / (n_target + smooth) for b in range(q.BUCKETS)]
+    ratio = [math.log(w / p) for w, p in zip(wanted, prior)]
+    typical = sum(w * r for w, r in zip(wanted, ratio))
+
+    def weight(text):
+        found = grams(text)
+        mean = (sum(ratio[g] for g in found) + q.PRIOR_GRAMS * typical) / (len(found) + q.PRIOR_GRAMS)
+        return mean * q.SCALE_GRAMS if found else 0.0
+
+    weighed = q.importance(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")
+    )
+    assert {r.doc_id: r.log_weight for r in weighed.collect()} == pytest.approx({i: weight(text) for i, text in docs})
