@@ -7,9 +7,9 @@ own; other words are classed by their ending. Within a class, words are as
 likely as they are frequent in the training documents, with some of the
 probability kept for words that were never seen there.
 
-Frequencies are counted over all training documents. The network learns from a
-fixed share of them: tasks train copies of it on their own documents, and the
-copies are averaged after every round. Common words, a bounded number, are known
+Frequencies are counted over all training documents, and the network learns from
+each of them once: they are dealt over a few rounds, in which tasks train copies of
+it on their own documents, and the copies are averaged after every round. Common words, a bounded number, are known
 to every task; the counts of all others are joined to the documents' rare words.
 
 Words are separated by ASCII white space after A-Z are lower-cased, and every
@@ -36,8 +36,7 @@ OWN_CLASS = 95
 ENDINGS = 96
 # Count that a seen word gives up for unseen ones.
 DISCOUNT = 0.5
-# One in so many training documents teaches the network, dealt over the rounds.
-TRAIN_ONE_IN = 4
+# The training documents are dealt over so many rounds.
 ROUNDS = 4
 TASK_TOKENS = 400_000
 # Tokens a task scores together, and distinct words it counts before passing them on.
@@ -196,8 +195,7 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
     lessons = rows.where("learned")
     counts = stage(count_words(lessons, "body"), "word-counts")
     vocabulary = read_vocabulary(counts, lessons.count())
-    taught = lessons.where(F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(TRAIN_ONE_IN)) == 0)
-    weights = train_network(taught, "body", vocabulary).weights
+    weights = train_network(lessons, "body", vocabulary).weights
     load = _shared(spark, vocabulary)
     fields = "key long, word string, class long, n long, doc_id long, learned boolean, copies long, n_tokens long, n_known long, base double, score double"
 

@@ -11,6 +11,7 @@ import heapq
 import numpy as np
 
 END = 0
+BLOCK = 512
 
 
 def lay_out(sequences: list[np.ndarray], lanes: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -30,10 +31,6 @@ def lay_out(sequences: list[np.ndarray], lanes: int) -> tuple[np.ndarray, list[t
     return grid, places
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 class GatedNetwork:
     """Weights: ``enter`` (symbol to gates), ``again`` (state to gates), ``leave`` and ``bias`` (state to symbols)."""
 
@@ -57,19 +54,32 @@ class GatedNetwork:
         """Hidden states of a window, with what training needs. A sequence starts from a zero state."""
         w, hidden = self.weights, state.shape[1]
         shown = np.concatenate([before[None], window[:-1]])
-        gates_in = w["enter"][np.maximum(shown, END)]
-        fresh = (shown == END)[:, :, None]
-        states, olds, zs, rs, ns, us = [], [], [], [], [], []
-        for gate_in, new in zip(gates_in, fresh):
-            old = np.where(new, np.float32(0), state)
-            turned = old @ w["again"]
-            zr = _sigmoid(gate_in[:, : 2 * hidden] + turned[:, : 2 * hidden])
-            z, r, u = zr[:, :hidden], zr[:, hidden:], turned[:, 2 * hidden :]
-            n = np.tanh(gate_in[:, 2 * hidden :] + r * u)
-            state = n + z * (old - n)
-            for kept, value in zip((states, olds, zs, rs, ns, us), (state, old, z, r, n, u)):
-                kept.append(value)
-        return shown, np.stack(states), (olds, zs, rs, ns, us)
+        fresh = shown == END
+        some_fresh = fresh.any(axis=1)
+        # Lanes come last within a step, so that each gate's values lie together. Each
+        # step turns its part of ``gates`` from inputs into the gates' values.
+        gates = np.ascontiguousarray(w["enter"][np.maximum(shown, END)].transpose(0, 2, 1))
+        states, olds, us = (np.empty((len(window), hidden, window.shape[1]), gates.dtype) for _ in range(3))
+        again, state = np.ascontiguousarray(w["again"].T), state.T
+        for t in range(len(window)):
+            old, zr, n = olds[t], gates[t, : 2 * hidden], gates[t, 2 * hidden :]
+            old[:] = state
+            if some_fresh[t]:
+                old[:, fresh[t]] = 0
+            turned = again @ old
+            us[t] = turned[2 * hidden :]
+            zr += turned[: 2 * hidden]
+            np.negative(zr, out=zr)
+            np.exp(zr, out=zr)
+            zr += 1
+            np.reciprocal(zr, out=zr)
+            n += zr[hidden:] * us[t]
+            np.tanh(n, out=n)
+            state = states[t]
+            np.subtract(old, n, out=state)
+            state *= zr[:hidden]
+            state += n
+        return shown, np.ascontiguousarray(states.transpose(0, 2, 1)), (olds, gates, us)
 
     def _log_probabilities(self, states: np.ndarray) -> np.ndarray:
         logits = states.reshape(-1, states.shape[-1]) @ self.weights["leave"] + self.weights["bias"]
@@ -91,10 +101,16 @@ class GatedNetwork:
             live = order[: int((lengths > start).sum())]
             part = grid[start : start + window, live]
             _, states, _ = self._read(part, before[live], state[live])
-            logits = states.reshape(-1, states.shape[-1]) @ self.weights["leave"] + self.weights["bias"]
-            chosen = logits[np.arange(len(logits)), np.maximum(part, 0).ravel()]
-            np.exp(logits, out=logits)
-            gains[start : start + window, live] = (chosen - np.log(logits.sum(axis=1))).reshape(part.shape)
+            flat, target = states.reshape(-1, states.shape[-1]), np.maximum(part, 0).ravel()
+            gain = np.empty(len(flat), np.float32)
+            # In blocks that stay in the processor's cache.
+            for i in range(0, len(flat), BLOCK):
+                logits = flat[i : i + BLOCK] @ self.weights["leave"]
+                logits += self.weights["bias"]
+                chosen = logits[np.arange(len(logits)), target[i : i + BLOCK]]
+                np.exp(logits, out=logits)
+                gain[i : i + BLOCK] = chosen - np.log(logits.sum(axis=1))
+            gains[start : start + window, live] = gain.reshape(part.shape)
             state[live], before[live] = states[-1], part[-1]
         return np.array([
             gains[start : start + len(symbols), lane].sum(dtype=np.float64)
@@ -131,26 +147,47 @@ class GatedNetwork:
     def _gradients(self, window: np.ndarray, before: np.ndarray, state: np.ndarray):
         """Gradients of the mean loss over a window, and the state after it."""
         w, hidden = self.weights, state.shape[1]
-        shown, states, (olds, zs, rs, ns, us) = self._read(window, before, state)
+        shown, states, (olds, gates, us) = self._read(window, before, state)
+        zs, rs, ns = (gates[:, i * hidden : (i + 1) * hidden] for i in range(3))
         flat, target = states.reshape(-1, hidden), window.ravel()
-        error = np.exp(self._log_probabilities(states))
-        error[np.arange(len(target)), np.maximum(target, 0)] -= 1
-        error *= (target >= 0)[:, None] / np.float32(max(1, (target >= 0).sum()))
-        out = {"leave": flat.T @ error, "bias": error.sum(axis=0), "again": np.zeros_like(w["again"])}
-        d_states = (error @ w["leave"].T).reshape(states.shape)
-        d_gates = np.empty((*window.shape, 3 * hidden), np.float32)
-        carry = np.zeros_like(state)
+        scale = (target >= 0) / flat.dtype.type(max(1, (target >= 0).sum()))
+        out = {name: np.zeros_like(w[name]) for name in ("leave", "bias")}
+        d_states, back = np.empty_like(states), np.ascontiguousarray(w["leave"].T)
+        room = np.empty((BLOCK, len(back)), flat.dtype)
+        # In blocks that stay in the processor's cache.
+        for i in range(0, len(flat), BLOCK):
+            part, wanted, share = flat[i : i + BLOCK], target[i : i + BLOCK], scale[i : i + BLOCK]
+            error = np.matmul(part, w["leave"], out=room[: len(part)])
+            error += w["bias"]
+            np.exp(error, out=error)
+            error *= (share / error.sum(axis=1))[:, None]
+            error[np.arange(len(part)), np.maximum(wanted, 0)] -= share
+            out["leave"] += part.T @ error
+            out["bias"] += error.sum(axis=0)
+            np.matmul(error, back, out=d_states.reshape(-1, hidden)[i : i + BLOCK])
+        d_states = np.ascontiguousarray(d_states.transpose(0, 2, 1))
+        d_gates, d_turned, d_again = np.empty_like(gates), np.empty_like(gates[0]), np.zeros_like(w["again"].T)
+        some_fresh = (shown == END).any(axis=1)
+        carry = np.zeros_like(olds[0])
         for t in range(len(window) - 1, -1, -1):
-            d = d_states[t] + carry
-            old, z, r, n, u = olds[t], zs[t], rs[t], ns[t], us[t]
-            d_n = d * (1 - z) * (1 - n * n)
-            d_gates[t, :, :hidden] = d * (old - n) * z * (1 - z)
-            d_gates[t, :, hidden : 2 * hidden] = d_n * u * r * (1 - r)
-            d_gates[t, :, 2 * hidden :] = d_n
-            d_turned = d_gates[t].copy()
-            d_turned[:, 2 * hidden :] *= r
-            out["again"] += old.T @ d_turned
-            carry = np.where((shown[t] == END)[:, None], np.float32(0), d * z + d_turned @ w["again"].T)
+            d, old, z, r, n = d_states[t], olds[t], zs[t], rs[t], ns[t]
+            d += carry
+            kept = d * z
+            d_n = (d - kept) * (1 - n * n)
+            by_r = d_n * r
+            d_gates[t, :hidden] = (old - n) * (kept - kept * z)
+            d_gates[t, hidden : 2 * hidden] = by_r * (us[t] - us[t] * r)
+            d_gates[t, 2 * hidden :] = d_n
+            # The state before reaches the third gate through the second one.
+            d_turned[: 2 * hidden] = d_gates[t, : 2 * hidden]
+            d_turned[2 * hidden :] = by_r
+            d_again += d_turned @ old.T
+            carry = w["again"] @ d_turned
+            carry += kept
+            if some_fresh[t]:
+                carry[:, shown[t] == END] = 0
+        out["again"] = np.ascontiguousarray(d_again.T)
+        d_gates = np.ascontiguousarray(d_gates.transpose(0, 2, 1))
         # Summed by symbol through sorting, as most symbols occur many times.
         symbols = np.maximum(shown, END).ravel()
         order = np.argsort(symbols, kind="stable")

@@ -66,6 +66,19 @@ def test_scores_of_documents(spark):
     assert m.score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    taught, train = [], m.train_network
+
+    def watched(docs, text, vocabulary):
+        taught.extend(r[text] for r in docs.select(text).collect())
+        return train(docs, text, vocabulary)
+
+    monkeypatch.setattr(m, "train_network", watched)
+    rows = [(i, f"word{i} common words") for i in range(40)]
+    m.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 != 0)
+    assert sorted(taught) == sorted(text for i, text in rows if i % 10)
+
+
 def test_tasks_without_documents_count_nothing(spark):
     docs = spark.createDataFrame([("one two two",), (None,)], "text string").repartition(7)
     counts = {r.word: r.n for r in m.count_words(docs, "text").collect()}
