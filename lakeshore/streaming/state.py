@@ -27,9 +27,13 @@ RUNNING_STATE_SCHEMA = (
 )
 
 
-def running_fold():
+def running_fold(rows: int = 100_000):
     """The per-key fold for ``applyInPandasWithState``.
 
+    A key's new records wait for sorting as plain numbers, some thirty bytes each,
+    and are folded and emitted ``rows`` at a time, so a key that holds most of a
+    micro-batch needs little memory.
+
     Built inside a function so the closure is shipped to the Python workers by
     value; workers then need only numpy and pandas, not this package.
     """
@@ -39,65 +43,79 @@ def running_fold():
         import numpy as np
         import pandas as pd
 
-        parts = [b for b in batches if len(b)]
+        kinds: dict = {}
+
+        def numbers(batch):
+            """Copies, as views would keep the whole batch in memory."""
+            codes, found = pd.factorize(batch["type"])
+            places = np.array([*(kinds.setdefault(kind, len(kinds)) for kind in found), -1], np.int32)
+            return (
+                batch["msg_offset"].to_numpy().astype(np.int64),
+                batch["amount"].to_numpy().astype(np.int64),
+                batch["present"].to_numpy().astype(bool),
+                batch["created_time"].to_numpy().astype("datetime64[ns]"),
+                places[codes],
+            )
+
+        parts = [numbers(b) for b in batches if len(b)]
         if not parts:
             return
-        frame = pd.concat(parts, ignore_index=True).sort_values("msg_offset", kind="stable")
-        if state.exists:
-            total, n, low, high, best_amount, best_offset, best_time, best_type = state.get
-        else:
-            total, n, low, high, best_amount, best_offset, best_time, best_type = 0, 0, None, None, None, None, None, None
-
-        # Whole numbers throughout: sums beyond 2**53 are not exact as floating point.
-        amount, present = frame["amount"].to_numpy(np.int64), frame["present"].to_numpy(bool)
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        parts.clear()
+        names = np.array([*kinds, None], dtype=object)
+        order = np.argsort(columns[0], kind="stable")
+        carried = state.get if state.exists else (0, 0, None, None, None, None, None, None)
         least, most = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-        run_sum = total + np.cumsum(np.where(present, amount, 0))
-        run_n = n + np.cumsum(present)
-        seen = run_n > 0
-        lo = np.minimum(np.minimum.accumulate(np.where(present, amount, most)), most if low is None else low)
-        hi = np.maximum(np.maximum.accumulate(np.where(present, amount, least)), least if high is None else high)
-
-        def whole(values, known=seen):
-            return pd.arrays.IntegerArray(values.astype(np.int64), ~known)
-
-        # The record holding the running maximum: a record takes over only when it
-        # is strictly greater, so the earliest of equal amounts stays.
-        before = np.concatenate([[least if high is None else high], hi[:-1]])
-        takes_over = present & (amount > before)
-        idx = np.where(takes_over, np.arange(len(frame)), -1)
-        idx = np.maximum.accumulate(idx)
-        has_new = idx >= 0
-        safe = np.where(has_new, idx, 0)
-
-        offsets = frame["msg_offset"].to_numpy()
-        times = frame["created_time"].to_numpy()
-        types = frame["type"].to_numpy(dtype=object)
-        out = pd.DataFrame(
-            {
-                "msg_offset": offsets,
-                "broker": key[0],
-                "created_time": frame["created_time"],
-                "amount": whole(amount, present),
-                "running_sum": run_sum,
-                "running_count": run_n.astype("int64"),
-                "running_min": whole(lo),
-                "running_max": whole(hi),
-                "running_avg": np.where(run_n > 0, run_sum / np.maximum(run_n, 1), np.nan),
-                "max_offset": whole(np.where(has_new, offsets[safe], best_offset or 0)),
-                "max_created_time": np.where(has_new, times[safe], best_time),
-                "max_type": np.where(has_new, types[safe], best_type),
-                "max_amount": whole(hi),
-            }
-        )
-        out["running_avg"] = out["running_avg"].where(run_n > 0, None)
-        last = out.iloc[-1]
-        record = (None,) * 6
-        if seen[-1]:
-            when = pd.Timestamp(last["max_created_time"]).to_pydatetime()
-            record = int(lo[-1]), int(hi[-1]), int(hi[-1]), int(last["max_offset"]), when, last["max_type"]
-        state.update((int(run_sum[-1]), int(run_n[-1]), *record))
-        out["max_created_time"] = pd.to_datetime(out["max_created_time"])
-        yield out
+
+        for start in range(0, len(order), rows):
+            offsets, amount, present, times, types = (column[order[start : start + rows]] for column in columns)
+            types = names[types]
+            total, n, low, high, best_amount, best_offset, best_time, best_type = carried
+
+            # Whole numbers throughout: sums beyond 2**53 are not exact as floating point.
+            run_sum = total + np.cumsum(np.where(present, amount, 0))
+            run_n = n + np.cumsum(present)
+            seen = run_n > 0
+            lo = np.minimum(np.minimum.accumulate(np.where(present, amount, most)), most if low is None else low)
+            hi = np.maximum(np.maximum.accumulate(np.where(present, amount, least)), least if high is None else high)
+
+            def whole(values, known=seen):
+                return pd.arrays.IntegerArray(values.astype(np.int64), ~known)
+
+            # The record holding the running maximum: a record takes over only when it
+            # is strictly greater, so the earliest of equal amounts stays.
+            before = np.concatenate([[least if high is None else high], hi[:-1]])
+            takes_over = present & (amount > before)
+            idx = np.maximum.accumulate(np.where(takes_over, np.arange(len(amount)), -1))
+            has_new = idx >= 0
+            safe = np.where(has_new, idx, 0)
+
+            earlier = np.datetime64("NaT" if best_time is None else best_time, "ns")
+            out = pd.DataFrame(
+                {
+                    "msg_offset": offsets,
+                    "broker": key[0],
+                    "created_time": times,
+                    "amount": whole(amount, present),
+                    "running_sum": run_sum,
+                    "running_count": run_n.astype("int64"),
+                    "running_min": whole(lo),
+                    "running_max": whole(hi),
+                    "running_avg": np.where(seen, run_sum / np.maximum(run_n, 1), np.nan),
+                    "max_offset": whole(np.where(has_new, offsets[safe], best_offset or 0)),
+                    "max_created_time": np.where(has_new, times[safe], earlier),
+                    "max_type": np.where(has_new, types[safe], best_type),
+                    "max_amount": whole(hi),
+                }
+            )
+            last = out.iloc[-1]
+            record = (None,) * 6
+            if seen[-1]:
+                when = pd.Timestamp(last["max_created_time"]).to_pydatetime()
+                record = int(lo[-1]), int(hi[-1]), int(hi[-1]), int(last["max_offset"]), when, last["max_type"]
+            carried = int(run_sum[-1]), int(run_n[-1]), *record
+            state.update(carried)
+            yield out
 
     return fold_running
 

@@ -187,3 +187,31 @@ def test_running_sums_stay_exact_beyond_double_precision():
     assert first["running_sum"].tolist() == [0, 2**53, 2**53 + 1]
     assert second["running_sum"].tolist() == [2**53 + 2] * 2
     assert second["max_offset"].tolist() == [1, 1] and second["running_min"].tolist() == [1, 1]
+
+
+def test_hot_key_is_folded_a_few_records_at_a_time():
+    """However many records a key has, few rows are held at once, and cuts change nothing."""
+    import numpy as np
+    import pandas as pd
+
+    from lakeshore.streaming.state import running_fold
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    rng = np.random.default_rng(3)
+    n = 500
+    records = pd.DataFrame({
+        "msg_offset": rng.permutation(n), "created_time": pd.Timestamp("2026-03-02") + pd.to_timedelta(np.arange(n), "s"),
+        "type": rng.choice(["BUY", "SELL", None], n), "amount": rng.integers(-50, 50, n), "present": rng.random(n) < 0.7,
+    })
+    batches = [records[i : i + 60] for i in range(0, n, 60)]
+    whole, cut = State(), State()
+    (want,) = running_fold()(("X",), iter(batches), whole)
+    got = list(running_fold(rows=7)(("X",), iter(batches), cut))
+    assert max(map(len, got)) == 7 and whole.get == cut.get
+    pd.testing.assert_frame_equal(pd.concat(got, ignore_index=True), want)
+    assert want["msg_offset"].tolist() == list(range(n))
