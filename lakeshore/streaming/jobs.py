@@ -9,12 +9,13 @@ and neither loses nor repeats output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions.parsing import decode_trade, decode_trades
+from lakeshore.session import session_settings
 from lakeshore.streaming.windows import watermarked_totals
 
 TRADE_FEED_SCHEMA = T.StructType(
@@ -53,6 +54,13 @@ def start_type_split(
     )
 
 
+def _plain_files(spark: SparkSession) -> dict[str, str]:
+    """Settings that write local files without checksum files, unless the cluster names its own file system for them."""
+    if spark.conf.get("spark.hadoop.fs.file.impl", None):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def start_landing(
     feed: DataFrame, out: str, checkpoint: str, trigger: dict, rows_per_file: int = 100, writers: int | None = None
 ) -> StreamingQuery:
@@ -61,16 +69,16 @@ def start_landing(
     ``writers`` deals each micro-batch round-robin over that many tasks first;
     leave it unset when the source is already split (one task per topic
     partition), set it when a replayed file arrives as one partition.
+
+    Creating the many small files takes most of the time. On a local or mounted
+    disk they are written without a checksum file beside each one, which would
+    double their number; Parquet keeps a checksum in every page.
     """
     if writers:
         feed = feed.repartition(writers)
-    return (
-        feed.writeStream.format("parquet")
-        .option("maxRecordsPerFile", rows_per_file)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start(out)
-    )
+    landing = feed.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file)
+    with session_settings(feed.sparkSession, _plain_files(feed.sparkSession)):
+        return landing.option("checkpointLocation", checkpoint).trigger(**trigger).start(out)
 
 
 def start_microbatch_counts(feed: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -125,6 +125,9 @@ def test_landing_rolls_files(spark, writers):
     feed = file_stream(spark, src + "/*", TRADE_FEED_SCHEMA)
     run_to_end(start_landing(feed, out, os.path.join(root, "ck"), {"availableNow": True}, rows_per_file=4, writers=writers))
     files = [f for f in os.listdir(out) if f.endswith(".parquet")]
+    # No checksum file beside a landed one, which would double the files to create.
+    assert not [f for f in os.listdir(out) if f.endswith(".parquet.crc")]
+    assert spark.conf.get("fs.file.impl", None) is None
     counts = [spark.read.parquet(os.path.join(out, f)).count() for f in files]
     assert max(counts) <= 4 and sum(counts) == len(rows)
     assert sorted(r["msg_offset"] for r in spark.read.parquet(out).collect()) == list(range(len(rows)))
