@@ -13,8 +13,9 @@ are all packed.
 """
 
 import os
-from collections import ChainMap
+from collections.abc import Iterable
 from itertools import repeat
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,8 @@ class Encoder:
     """Token ids of texts as unsigned integers of ``width`` bytes.
 
     With a tokenizer that drops white space, words do not depend on each other
-    and each distinct word is encoded once. Other tokenizers, and texts with
+    and each distinct word is encoded once. If it also parts letters from signs,
+    signs that end a word are encoded apart from it. Other tokenizers, and texts with
     separators or special strings that it may treat otherwise, are encoded whole.
     ``known`` holds the ids of words that were met before, and takes on new ones
     until it is full.
@@ -60,26 +62,54 @@ class Encoder:
         ids = lambda text: self.model.encode(text, add_special_tokens=False).ids
         self.by_word = ids(" one\n two ") == ids("one") + ids("two")
         self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
+        # An apostrophe can belong to the letters around it.
+        self.signs = "".join(sign for sign in punctuation if sign != "'" and self._parts_from_letters(sign))
         self.known = known
 
+    def _parts_from_letters(self, sign: str) -> bool:
+        cutter = self.model.pre_tokenizer
+        return cutter is not None and cutter.pre_tokenize_str("one" + sign)[0][0] == "one"
+
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        odd = any(c in text for c in "\x1c\x1d\x1e\x1f") or any(s in text for s in self.special)
-        if odd or not self.by_word:
-            return self._pack(self.model.encode(text, add_special_tokens=False).ids) + self.end
-        words = text.split()
-        new, known = list({word for word in words if word not in self.known}), self.known
-        if new:
-            encoded = self.model.encode_batch(new, add_special_tokens=False)
-            found = {word: self._pack(e.ids) for word, e in zip(new, encoded)}
-            if len(known) + len(new) <= KNOWN_WORDS:
-                known.update(found)
-            else:
-                known = ChainMap(found, known)
-        return b"".join(map(known.__getitem__, words)) + self.end
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Words of letters alone are encoded as one text, which is faster."""
+        plain = [word for word in words if word.isalpha()]
+        whole = self.model.encode("\n".join(plain), add_special_tokens=False)
+        owner, found = np.array(whole.word_ids, np.int64), {}
+        if len(plain) and len(owner) and np.array_equal(np.unique(owner), np.arange(len(plain))):
+            cuts = (np.searchsorted(owner, np.arange(len(plain) + 1)) * self.dtype.itemsize).tolist()
+            ids = self._pack(whole.ids)
+            found = {word: ids[start:stop] for word, start, stop in zip(plain, cuts, cuts[1:])}
+        rest = [word for word in words if word not in found]
+        encoded = self.model.encode_batch_fast(rest, add_special_tokens=False)
+        return found | {word: self._pack(e.ids) for word, e in zip(rest, encoded)}
+
+    def _learn(self, words: set[str]) -> list[str]:
+        """Add the ids of new words to ``known``; returns those to forget after use."""
+        ends = {}
+        for word in words:
+            stem = word.rstrip(self.signs)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                ends[word] = stem, word[len(stem) :]
+        parts = (words - ends.keys()).union(*ends.values()).difference(self.known)
+        room = len(self.known) + len(parts) <= KNOWN_WORDS
+        self.known.update(self._encode_words(list(parts)))
+        self.known.update({word: self.known[stem] + self.known[signs] for word, (stem, signs) in ends.items()})
+        return list(ends) if room else [*ends, *parts]
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        texts = [text or "" for text in texts]
+        odd = [not self.by_word or any(s in text for s in (*"\x1c\x1d\x1e\x1f", *self.special)) for text in texts]
+        split = [[] if whole else text.split() for text, whole in zip(texts, odd)]
+        used = self._learn(set().union(*split).difference(self.known))
+        out = [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+        for word in used:
+            del self.known[word]
+        for i in np.nonzero(odd)[0]:
+            out[i] = self._pack(self.model.encode(texts[i], add_special_tokens=False).ids) + self.end
+        return out
 
 
 def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end: int) -> DataFrame:
@@ -92,9 +122,9 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end: int)
         definition, known = shared.value
         encoder, at = Encoder(definition, end, known), 7919 * TaskContext.get().partitionId()
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                part = frame[start : start + 1000]
-                ids = [encoder.encode(body) for body in part["body"]]
+            for start in range(0, len(frame), 200):
+                part = frame[start : start + 200]
+                ids = encoder.encode(part["body"])
                 sizes = [len(i) // encoder.dtype.itemsize for i in ids]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "deal": range(at, at + len(ids)), "n": sizes, "ids": ids})
                 at += len(ids)

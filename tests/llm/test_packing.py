@@ -31,6 +31,17 @@ def test_round_trip(spark, monkeypatch, shard_tokens):
     assert sum(n < 512 for n in filled.values()) <= len(shards)
 
 
+def test_signs_that_end_a_word_are_encoded_apart(monkeypatch):
+    monkeypatch.setattr(p, "KNOWN_WORDS", 12)
+    with open(p.tokenizer_file(), encoding="utf-8") as file:
+        encoder = p.Encoder(file.read(), 2, {})
+    texts = ["river, river. River; (river) stone's. it's, dogs' ...", "e\u0301. e\u0301te\u0301, x= 4. a_b_ a.b.. '. 日本。 ²! «ça»."]
+    for text in texts + [" ".join(f"word{c}ly{c}!" for c in "abcdefgh"), texts[0]]:
+        want = [*encoder.model.encode(text, add_special_tokens=False).ids, 2]
+        assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == want
+    assert "river" in encoder.known and "river," not in encoder.known and len(encoder.known) <= 12
+
+
 def test_neighbours_share_a_sequence():
     docs = [np.array([10 * (i % 4) + 1, 10 * (i % 4) + 2, 5], "<u2") for i in range(40)]
     index = p.ShardIndex(docs, np.r_[np.ones(5), 0.01, np.ones(40)].astype(np.float32), 3.0)
