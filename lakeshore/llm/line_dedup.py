@@ -1,21 +1,22 @@
 """Line dedup: lines that repeat earlier ones, exactly, within a few edits or but for a changed word.
 
-Lines are joined by segments. A line is cut into one segment more than the edits
-allowed, so two lines within that distance share a segment. Each line is filed
-under its segments, and looks up the substrings of its own that could match a
-segment of a line of its length or slightly longer. The few pairs that meet are
-verified with a banded bit-parallel edit distance.
-
-If many lines meet in one segment and one edit is allowed, they are joined again
-by all of the line but one of sixteen pieces, the one that holds the edit. So even
-a large family of similar lines does not lead to comparing all its pairs. With
-more edits allowed, all lines that share a segment are compared.
-
-Lines of at least ``LONG_CHARS`` characters also count as similar if they differ
-in one stretch of at most ``STRETCH_CHARS``, such as a changed word. At least half
-of what surrounds the stretch lies on one side of it, so such lines share their
-beginning or their end. Where many lines share one, they are joined again by all
-that lies around the stretch.
+Lines of at least ``LONG_CHARS`` characters count as similar if they are equal but for
+one stretch of at most ``STRETCH_CHARS``, such as a changed word. Shorter lines may
+differ by one edit, which is a stretch of one character.
+
+At least half of what surrounds the stretch lies on one side of it, so similar lines
+share their beginning or their end. Lines that do are compared by all that lies around
+a part that may differ. Where lines meet, this part is cut into smaller ones, until it
+is as small as the stretch. All lines that then meet are similar to each other. They
+form a group, and no pairs are listed: links are counted from the sizes of the groups.
+So the work grows in proportion to the lines, also in a large family of similar ones.
+
+With more edits allowed, lines are also joined by segments. A line is cut into one
+segment more than the edits allowed, so two lines within that distance share a segment.
+Each line is filed under its segments, and looks up the substrings of its own that
+could match a segment of a line of its length or slightly longer. The pairs that meet
+are verified with a banded bit-parallel edit distance. All lines that share a segment
+are compared then, so a large family of similar lines costs its square.
 
 Null and empty texts have no lines to compare. Lines of fewer than ``MIN_CHARS``
 characters are always kept. Equal rows (same id and text) count as one document.
@@ -23,6 +24,8 @@ Of repeated lines, that of the smallest document id is kept, a missing id first.
 Characters outside the basic multilingual plane count as one.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ MIN_CHARS = 20
 # A changed word with the signs beside it, and the lines that are long enough to stay the same in spite of it.
 STRETCH_CHARS = 12
 LONG_CHARS = 40
+# Pieces that a part which may differ is cut into. Most lines that share a side differ too much, which a few pieces show.
+PARTS = 6
 # Lines that may meet in a segment before they are told apart by smaller pieces.
 BUCKET_LINES = 32
 PIECES = 16
@@ -75,20 +80,6 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     return (F.abs(apart) <= edits) & (F.call_function("shiftright", last, apart + edits).bitwiseAND(F.lit(1)) == 1)
 
 
-def within_stretch(left: Column, right: Column, stretch: int) -> Column:
-    """Whether two texts are equal but for one stretch of at most ``stretch`` characters."""
-    sizes = F.char_length(left), F.char_length(right)
-
-    def longer(same: Column, step: Column) -> Column:
-        """The common beginning is found by halving steps."""
-        equal = F.substring(left, same + 1, step) == F.substring(right, same + 1, step)
-        return same + F.when((step <= F.least(*sizes) - same) & equal, step).otherwise(0)
-
-    same = F.aggregate(F.array(*[F.lit(1 << i) for i in range(30, -1, -1)]), F.lit(0), longer)
-    rest = F.greatest(F.greatest(*sizes) - stretch - same, F.lit(0))
-    return (F.abs(sizes[0] - sizes[1]) <= stretch) & (F.substring(left, -rest, rest) == F.substring(right, -rest, rest))
-
-
 def _segments(edits: int) -> Column:
     """Where a line is filed and what it looks up: ``bucket``, and ``filed`` for the former."""
     length, keys = F.char_length("line"), []
@@ -118,35 +109,98 @@ def _pieces() -> Column:
     return F.array(*keys)
 
 
-def _sides(stretch: int) -> Column:
+def _side_size(length: Column) -> Column:
+    """Characters that similar lines share at their beginning or end, if the longer one has this ``length``."""
+    step = F.floor(F.col("stretch") / 2) + 2
+    return (F.floor((length - F.col("stretch")) / (2 * step)) * step).cast("int")
+
+
+def _sides() -> Column:
     """A line's beginning and end, of the sizes that it shares with lines up to ``stretch`` longer."""
-    keys, step = [], stretch // 2 + 2
-    for longer in (0, stretch):
-        size = (F.floor((F.char_length("line") + longer - stretch) / (2 * step)) * step).cast("int")
-        for side, part in enumerate((F.substring("line", F.lit(1), size), F.substring("line", -size, size))):
-            keys.append(F.struct(F.xxhash64(F.lit(side), size, part).alias("bucket"), F.lit(True).alias("filed")))
+    keys = []
+    for longer in (F.lit(0), F.col("stretch")):
+        size = _side_size(F.char_length("line") + longer)
+        for ending, part in ((False, F.substring("line", F.lit(1), size)), (True, F.substring("line", -size, size))):
+            bucket = F.xxhash64("stretch", F.lit(ending), size, part)
+            keys.append(F.struct(bucket.alias("bucket"), size.alias("size"), F.lit(ending).alias("ending")))
     return F.array(*keys)
 
 
-def _surroundings(stretch: int) -> Column:
-    """What lies around each place of a line that could hold the stretch, in whole steps of about an eighth of the line."""
-    length = F.char_length("line")
+def _parts() -> Column:
+    """The pieces of the part of a line that may differ, and the ``bucket`` of lines that are equal around each.
+
+    The stretch begins at one of ``places`` characters from ``start``, counted from 0 in a
+    line of ``whole`` characters. Shorter lines can be equal around it too.
+    """
+    count = F.least("places", F.lit(PARTS))
 
-    def around(step: Column) -> Column:
-        def ends(i: Column) -> Column:
-            left = length - i * step
-            least = F.greatest(F.ceil((left - stretch - 2 * (step - 1)) / step).cast("int"), F.lit(0))
-            return F.transform(F.sequence(least, F.floor(left / step).cast("int")), lambda j: key(i, j))
+    def part(i: Column) -> Column:
+        start, end = [(F.col("start") + F.floor(F.col("places") * j / count)).cast("int") for j in (i, i + 1)]
+        after = F.col("whole") - F.col("stretch") - end + 1
+        around = F.substring("line", F.lit(1), start), F.substring("line", F.char_length("line") - after + 1, after)
+        # Lines hold no line ends, so these can part the values.
+        bucket = F.unhex(F.md5(F.concat_ws("\n", "stretch", "whole", start, end, *around)))
+        # What the stretch begins with; nothing at the last place, as no later one can follow.
+        begins = F.when(start < F.col("whole") - F.col("stretch"), F.substring("line", start + 1, F.lit(1)))
+        return F.struct(bucket.alias("bucket"), start.alias("start"), (end - start).alias("places"), begins.alias("begins"))
 
-        def key(i: Column, j: Column) -> Column:
-            tail = F.substring("line", -j * step, j * step)
-            bucket = F.xxhash64(step, i, j, F.substring("line", F.lit(1), i * step), tail)
-            return F.struct(bucket.alias("bucket"), F.lit(True).alias("filed"))
+    return F.transform(F.sequence(F.lit(0), count - 1), part)
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.floor(length / step).cast("int")), ends))
 
-    steps = F.array(*[F.pow(F.lit(2), F.floor(F.log2((length + longer) / 8))).cast("int") for longer in (0, stretch)])
-    return F.flatten(F.transform(F.array_distinct(steps), around))
+def _meeting(dealt: DataFrame) -> DataFrame:
+    """The different rows of ``dealt`` whose bucket holds several lines, one of them ``filed``."""
+    mark = F.xxhash64("line_id")
+    shared = dealt.groupBy("bucket").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.max("filed").alias("filed"))
+    shared = stage(shared.where("filed AND low != high").select("bucket"), "shared-segments")
+    return stage(dealt.join(bounded_broadcast(shared), "bucket").distinct(), "line-segments")
+
+
+def line_groups(lines: DataFrame) -> DataFrame:
+    """Groups of different ``lines`` (``line_id, line, stretch``) that are equal but for one stretch of that size.
+
+    Returns ``bucket, line_id, stretch, whole, filed, begins``. Lines are similar if
+    and only if they share a group where one of them is ``filed``, as its length is
+    ``whole``, the largest there. They can share several; exactly one of these tells
+    them apart by what the stretch ``begins`` with, or has null there.
+    """
+    length = F.char_length("line")
+    dealt = lines.select("line_id", "stretch", length.alias("length"), F.explode(_sides()).alias("side"))
+    met = _meeting(dealt.select("line_id", "stretch", "length", "side.*", F.lit(True).alias("filed")))
+    # A bucket's lines are of few lengths, as it holds beginnings or ends of one size.
+    lengths = met.groupBy("bucket").agg(F.collect_set("length").alias("lengths"))
+    fits = lambda whole: whole.between(F.col("length"), F.col("length") + F.col("stretch")) & (_side_size(whole) == F.col("size"))
+    wide = met.join(lengths, "bucket").select("line_id", "stretch", "size", "ending", F.explode(F.filter("lengths", fits)).alias("whole"))
+    # Lines with the same beginning first differ after it; others that are similar differ before that place.
+    start = F.when(F.col("ending"), 0).otherwise(F.col("size"))
+    places = F.when(F.col("ending"), F.col("size")).otherwise(F.col("whole") - F.col("stretch") + 1 - F.col("size"))
+    wide = wide.select("line_id", "stretch", "whole", start.alias("start"), places.alias("places")).where("places > 0")
+    wide = stage(wide.distinct(), "line-layouts")
+    texts = lines.select("line_id", "line").join(bounded_broadcast(wide.select("line_id").distinct(), computed=True), "line_id")
+    texts = stage(texts.dropDuplicates(["line_id"]), "meeting-lines")
+    groups = []
+    while not groups or not wide.isEmpty():
+        parts = texts.join(wide.select("line_id", "stretch", "whole", "start", "places"), "line_id")
+        parts = parts.select("line_id", "stretch", "whole", (length == F.col("whole")).alias("filed"), F.explode(_parts()).alias("part"))
+        met = _meeting(parts.select("line_id", "stretch", "whole", "filed", "part.*"))
+        groups.append(met.where("places = 1").select("bucket", "line_id", "stretch", "whole", "filed", "begins"))
+        wide = met.where("places > 1")
+    return reduce(DataFrame.union, groups)
+
+
+def count_links(groups: DataFrame) -> DataFrame:
+    """``line_id, n_links``: how many different lines are similar to each line of ``groups``."""
+    alike = groups.groupBy("bucket", "begins").agg(F.count(F.lit(1)).alias("n"), F.count_if("filed").alias("n_filed"))
+    sizes = alike.groupBy("bucket").agg(F.sum("n").alias("n_all"), F.sum("n_filed").alias("n_all_filed"))
+    alike = stage(alike.join(sizes, "bucket"), "group-sizes").withColumnRenamed("bucket", "group").withColumnRenamed("begins", "as")
+    met = groups.join(bounded_broadcast(alike), (F.col("bucket") == F.col("group")) & F.col("begins").eqNullSafe(F.col("as")))
+    # Two lines of this length are compared as long ones.
+    peers = F.col("filed") & ((F.col("whole") != LONG_CHARS) | (F.col("stretch") == STRETCH_CHARS))
+
+    def others(n: str, n_filed: str) -> Column:
+        return F.when(peers, F.col(n)).when(F.col("filed"), F.col(n) - F.col(n_filed)).otherwise(F.col(n_filed))
+
+    same = F.when(F.col("begins").isNotNull(), others("n", "n_filed")).otherwise(peers.cast("long"))
+    return met.groupBy("line_id").agg(F.sum(others("n_all", "n_all_filed") - same).alias("n_links"))
 
 
 def _meetings(lines: DataFrame, keys: Column) -> DataFrame:
@@ -193,18 +247,27 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
 
 def reworded_lines(lines: DataFrame, stretch: int = STRETCH_CHARS, min_chars: int = LONG_CHARS) -> DataFrame:
     """Links ``a, b`` between the ids of different lines that are equal but for one stretch."""
-    long_enough = lines.where(F.char_length("line") >= max(min_chars, 3 * stretch)).select("line_id", "line")
-    pairs = _candidates(long_enough, _sides(stretch), _surroundings(stretch))
-    both = _paired(long_enough, pairs, F.col("line"))
-    return both.where(within_stretch(F.col("left"), F.col("right"), stretch)).select("a", "b")
-
-
-def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a, b`` between the ids of all lines that count as similar."""
-    # A single edit is a stretch too, so long lines need not be compared twice.
-    rest = lines if edits > 1 else lines.where(F.char_length("line") <= LONG_CHARS)
-    reworded = reworded_lines(lines, min_chars=max(min_chars, LONG_CHARS))
-    return similar_lines(rest, edits, min_chars).union(reworded).distinct()
+    long_enough = lines.where(F.char_length("line") >= max(min_chars, 3 * stretch))
+    return _pairs(line_groups(long_enough.withColumn("stretch", F.lit(stretch)))).distinct()
+
+
+def line_classes(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``line_id, component, n_links`` of all lines that are similar to others."""
+    if edits > 1:
+        reworded = reworded_lines(lines, min_chars=max(min_chars, LONG_CHARS))
+        links = stage(similar_lines(lines, edits, min_chars).union(reworded).distinct(), "line-links")
+        degree = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
+    else:
+        length = F.char_length("line")
+        # Lines of exactly this length are compared with shorter and with longer ones.
+        long = F.when(length >= max(min_chars, LONG_CHARS), STRETCH_CHARS)
+        short = F.when(length.between(max(min_chars, 2 * edits + 2), LONG_CHARS), edits)
+        compared = lines.select("line_id", "line", F.explode(F.array_compact(F.array(long, short))).alias("stretch"))
+        groups = stage(line_groups(compared), "line-groups")
+        firsts = groups.groupBy("bucket").agg(F.min("line_id").alias("b"))
+        links = groups.join(bounded_broadcast(firsts, computed=True), "bucket").select(F.col("line_id").alias("a"), "b")
+        degree = count_links(groups)
+    return components(links).withColumnRenamed("node", "line_id").join(degree, "line_id")
 
 
 def judge_lines(
@@ -217,9 +280,7 @@ def judge_lines(
     are ignored.
     """
     lines = stage(document_lines(docs, doc_id, text), "lines")
-    links = stage(line_links(lines, edits, min_chars), "line-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
-    linked = stage(components(links).withColumnRenamed("node", "line_id").join(degree, "line_id"), "line-classes")
+    linked = stage(line_classes(lines, edits, min_chars), "line-classes")
     place = F.struct("doc_id", "doc_key", "line_no").alias("place")
     classed = lines.where(F.char_length("line") >= min_chars).select("line_id", place).join(bounded_broadcast(linked), "line_id", "left")
     classed = classed.select(F.coalesce("component", "line_id").alias("class_id"), "place")

@@ -67,6 +67,44 @@ def test_lines_with_a_changed_word_match_all_pairs(spark, monkeypatch, crowd):
     assert got == want and len(want) > 50
 
 
+@pytest.mark.parametrize("parts", [6, 2])
+def test_classes_and_links_match_all_pairs(spark, monkeypatch, parts):
+    monkeypatch.setattr(d, "PARTS", parts)
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("ab é", k=rng.choice([30, 39, 40, 41, 52, 90]))) for _ in range(14)]
+    for _ in range(160):
+        line = rng.choice(lines)
+        i, size = rng.randrange(len(line)), rng.choice([1, 1, 1, 8, 14])
+        lines.append(line[:i] + "".join(rng.choices("ab", k=rng.randrange(size + 1))) + line[i + rng.randrange(size + 1) :])
+    lines = sorted({x for x in lines if len(x) >= 20})
+    near = {i: set() for i in range(len(lines))}
+    for (i, a), (j, b) in itertools.combinations(enumerate(lines), 2):
+        if apart(a, b) <= (12 if min(len(a), len(b)) >= 40 else 1 if max(len(a), len(b)) <= 40 else -1):
+            near[i].add(j), near[j].add(i)
+    first = {}
+    for i in near:
+        reached, new = set(), {i}
+        while new:
+            reached |= new
+            new = set().union(*(near[j] for j in new)) - reached
+        first[i] = min(reached)
+    got = d.judge_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: len(near[i]) for i in near}
+    assert {r.doc_id for r in got if r.kept} == set(first.values())
+    classes = {r.doc_id: bytes(r.class_id) for r in got}
+    assert all(classes[i] == classes[first[i]] for i in first) and len(set(classes.values())) == len(set(first.values())) < len(lines)
+
+
+def test_a_large_family_of_similar_lines_is_not_paired(spark):
+    n = 2000
+    lines = [(i, f"the boats of the year {1000 + i} come back to the harbour before the storm") for i in range(n)]
+    table = d.document_lines(spark.createDataFrame(lines, "doc_id long, text string"))
+    groups = d.line_groups(table.withColumn("stretch", F.lit(12)))
+    assert groups.count() <= 20 * n
+    links = d.count_links(groups)
+    assert links.where(F.col("n_links") == n - 1).count() == links.count() == n
+
+
 def test_a_line_with_a_changed_word_goes(spark):
     rows = [(1, "the boats come back to the harbour before the storm"), (2, "the boats come back to the village before the storm\nown")]
     out = d.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
