@@ -13,12 +13,14 @@ are all packed.
 """
 
 import os
-from collections.abc import Iterable
-from itertools import repeat
-from string import punctuation
+import re
+from itertools import accumulate, chain, repeat
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,21 +39,46 @@ SUBJECT_TERMS = 3
 K1, B = 1.2, 0.75
 # Words whose ids a Python worker remembers, about 60 MB.
 KNOWN_WORDS = 300_000
+# Texts that are encoded together, so that a word they share is looked up once.
+TEXTS = 2500
+# Stands for characters that are not letters.
+OTHER = "\n"
 
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class Letters(dict):
+    """What a tokenizer makes of each letter before its model reads a word, for ``str.translate``.
+
+    Other characters, and letters that it does not simply take into the word, give ``OTHER``.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.normal, self.cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def _read(self, text: str) -> list[str]:
+        text = self.normal.normalize_str(text) if self.normal else text
+        return [part for part, _ in self.cutter.pre_tokenize_str(text)] if self.cutter else [text]
+
+    def __missing__(self, code: int) -> str:
+        read = self._read(f"a{chr(code)}a")
+        # Later scripts have letters that merge with their neighbours.
+        simple = code < 0x1100 and chr(code).isalpha() and self._read("aa") == ["aa"] and len(read) == 1
+        self[code] = read[0][1:-1] if simple else OTHER
+        return self[code]
+
+
 class Encoder:
     """Token ids of texts as unsigned integers of ``width`` bytes.
 
     With a tokenizer that drops white space, words do not depend on each other
-    and each distinct word is encoded once. If it also parts letters from signs,
-    signs that end a word are encoded apart from it. Other tokenizers, and texts with
-    separators or special strings that it may treat otherwise, are encoded whole.
-    ``known`` holds the ids of words that were met before, and takes on new ones
-    until it is full.
+    and each distinct word is encoded once. If it also parts letters from signs, or
+    ignores case, words of letters are encoded apart from signs that end them, or in
+    lower case. Other tokenizers, and texts with separators or special strings that
+    it may treat otherwise, are encoded whole. ``known`` holds the ids of words that
+    were met before, and takes on new ones until it is full.
     """
 
     def __init__(self, definition: str, end: int, known: dict[str, bytes]):
@@ -61,54 +88,62 @@ class Encoder:
         self.end = np.array([end], self.dtype).tobytes()
         ids = lambda text: self.model.encode(text, add_special_tokens=False).ids
         self.by_word = ids(" one\n two ") == ids("one") + ids("two")
-        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
+        special = [token.content for token in self.model.get_added_tokens_decoder().values()]
+        self.odd = "|".join(["[\x1c-\x1f]", *map(re.escape, special)])
         # An apostrophe can belong to the letters around it.
         self.signs = "".join(sign for sign in punctuation if sign != "'" and self._parts_from_letters(sign))
+        normal, cutter = self.model.normalizer, self.model.pre_tokenizer
+        self.ignores_case = normal is not None and normal.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.letters = Letters(self.model)
         self.known = known
 
     def _parts_from_letters(self, sign: str) -> bool:
         cutter = self.model.pre_tokenizer
         return cutter is not None and cutter.pre_tokenize_str("one" + sign)[0][0] == "one"
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word. Words of letters alone are encoded as one text, which is faster."""
-        plain = [word for word in words if word.isalpha()]
-        whole = self.model.encode("\n".join(plain), add_special_tokens=False)
-        owner, found = np.array(whole.word_ids, np.int64), {}
-        if len(plain) and len(owner) and np.array_equal(np.unique(owner), np.arange(len(plain))):
-            cuts = (np.searchsorted(owner, np.arange(len(plain) + 1)) * self.dtype.itemsize).tolist()
-            ids = self._pack(whole.ids)
-            found = {word: ids[start:stop] for word, start, stop in zip(plain, cuts, cuts[1:])}
-        rest = [word for word in words if word not in found]
-        encoded = self.model.encode_batch_fast(rest, add_special_tokens=False)
-        return found | {word: self._pack(e.ids) for word, e in zip(rest, encoded)}
-
-    def _learn(self, words: set[str]) -> list[str]:
-        """Add the ids of new words to ``known``; returns those to forget after use."""
-        ends = {}
-        for word in words:
-            stem = word.rstrip(self.signs)
-            if len(stem) < len(word) and stem[-1:].isalpha():
-                ends[word] = stem, word[len(stem) :]
-        parts = (words - ends.keys()).union(*ends.values()).difference(self.known)
-        room = len(self.known) + len(parts) <= KNOWN_WORDS
-        self.known.update(self._encode_words(list(parts)))
-        self.known.update({word: self.known[stem] + self.known[signs] for word, (stem, signs) in ends.items()})
-        return list(ends) if room else [*ends, *parts]
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        texts = [text or "" for text in texts]
-        odd = [not self.by_word or any(s in text for s in (*"\x1c\x1d\x1e\x1f", *self.special)) for text in texts]
-        split = [[] if whole else text.split() for text, whole in zip(texts, odd)]
-        used = self._learn(set().union(*split).difference(self.known))
-        out = [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
-        for word in used:
-            del self.known[word]
-        for i in np.nonzero(odd)[0]:
-            out[i] = self._pack(self.model.encode(texts[i], add_special_tokens=False).ids) + self.end
+        # The model alone takes a fraction of the time of the whole tokenizer.
+        forms, model = [word.translate(self.letters) for word in words], self.model.model
+        ids = [[token.id for token in model.tokenize(form)] if OTHER not in form else None for form in forms]
+        rest = [i for i, known in enumerate(ids) if known is None]
+        for i, encoded in zip(rest, self.model.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            ids[i] = encoded.ids
+        flat = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
+        cuts = [0, *accumulate(len(i) * self.dtype.itemsize for i in ids)]
+        return {word: flat[start:stop] for word, start, stop in zip(words, cuts, cuts[1:])}
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the different ``words``."""
+        stems = pc.utf8_rtrim(words, characters=self.signs) if self.signs else words
+        lower = pc.ascii_lower(stems) if self.ignores_case else stems
+        ends = pc.replace_substring_regex(words, r"^\pL+", "")
+        whole = pc.add(pc.binary_length(stems), pc.binary_length(ends))
+        # Words of letters and then signs, if any; others stay whole.
+        parted = pc.and_(pc.utf8_is_alpha(stems), pc.equal(whole, pc.binary_length(words)))
+        parts = pa.concat_arrays([pc.if_else(parted, lower, words), pc.if_else(parted, ends, "")]).dictionary_encode()
+        met = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [part for part in met if part not in self.known]
+        room = max(0, KNOWN_WORDS - len(self.known))
+        self.known.update(self._encode_words(new))
+        ids = pa.array([self.known[part] for part in met], pa.binary()).take(parts.indices)
+        for part in new[room:]:
+            del self.known[part]
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        odd = pc.match_substring_regex(texts, self.odd if self.by_word else "")
+        split = pc.utf8_split_whitespace(pc.if_else(odd, "", texts))
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).cast(pa.large_binary()).take(words.indices)
+        # The ids of all words lie one after another; these are the places where a text's words begin.
+        _, places, data = ids.buffers()
+        firsts = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
+        cuts = np.frombuffer(places, np.int64)[firsts].tolist() if len(ids) else [0] * len(firsts)
+        out = [data[start:stop].to_pybytes() + self.end if stop > start else self.end for start, stop in zip(cuts, cuts[1:])]
+        for i in np.nonzero(odd.to_numpy(zero_copy_only=False))[0].tolist():
+            whole = self.model.encode(texts[i].as_py(), add_special_tokens=False).ids
+            out[i] = np.array(whole, self.dtype).tobytes() + self.end
         return out
 
 
@@ -118,33 +153,36 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end: int)
         # A worker keeps a broadcast value from one task to the next, and so the words it has met.
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), {}))
 
-    def run(frames):
+    def run(batches):
         definition, known = shared.value
         encoder, at = Encoder(definition, end, known), 7919 * TaskContext.get().partitionId()
-        for frame in frames:
-            for start in range(0, len(frame), 200):
-                part = frame[start : start + 200]
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
                 ids = encoder.encode(part["body"])
                 sizes = [len(i) // encoder.dtype.itemsize for i in ids]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "deal": range(at, at + len(ids)), "n": sizes, "ids": ids})
+                deal = pa.array(range(at, at + len(ids)), pa.int64())
+                columns = [part["doc_id"], deal, pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "deal", "n", "ids"])
                 at += len(ids)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"))
-    return rows.mapInPandas(run, f"doc_id {kind}, deal long, n long, ids binary")
+    return rows.mapInArrow(run, f"doc_id {kind}, deal long, n long, ids binary")
 
 
-def document_frequencies(tokens: DataFrame, dtype: str) -> dict[int, int]:
+def document_frequencies(tokens: DataFrame, dtype: str, vocabulary: int) -> dict[int, int]:
     """In how many documents each token occurs; at most one entry per vocabulary entry."""
 
     def count(frames):
-        total = np.zeros(1 << 16, np.int64)
+        total, last = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
         for frame in frames:
-            for ids in frame["ids"]:
-                used = np.unique(np.frombuffer(ids, dtype))
-                if used[-1] >= len(total):
-                    total = np.pad(total, (0, int(used[-1]) + 1 - len(total)))
-                total[used] += 1
+            for document in frame["ids"]:
+                ids = np.frombuffer(document, dtype)
+                places = np.arange(len(ids))
+                # Each token keeps one of its places, and is counted there.
+                last[ids] = places
+                total[ids[last[ids] == places]] += 1
         token = np.nonzero(total)[0]
         yield pd.DataFrame({"token": token, "n": total[token]})
 
@@ -246,10 +284,11 @@ def pack_documents(
     defaults to ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
     """
     path = tokenizer or tokenizer_file()
-    dtype = "<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4"
+    model = Tokenizer.from_file(path)
+    dtype = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
     tokens = stage(tokenize(docs, path, doc_id, text, end), "tokens")
     total, count = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequencies = document_frequencies(tokens, dtype)
+    frequencies = document_frequencies(tokens, dtype, max(end, *model.get_vocab().values()) + 1)
     rarity = np.zeros(max(frequencies, default=0) + 1, np.float32)
     for token, n in frequencies.items():
         rarity[token] = np.log(1 + (count - n + 0.5) / (n + 0.5))

@@ -42,6 +42,16 @@ def test_signs_that_end_a_word_are_encoded_apart(monkeypatch):
     assert "river" in encoder.known and "river," not in encoder.known and len(encoder.known) <= 12
 
 
+def test_words_are_known_in_any_case():
+    with open(p.tokenizer_file(), encoding="utf-8") as file:
+        encoder = p.Encoder(file.read(), 2, {})
+    texts = ["River RIVER, river", "H\u0331 h\u0331 \u1e96! \u0130 \u0130s, i\u0307 \u01c5a \u00aa \u1112\u1161\u11ab \ufb01n \u03a3\u03a3. \u212aa", None, "  "]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        want = [*encoder.model.encode(text or "", add_special_tokens=False).ids, 2]
+        assert np.frombuffer(ids, encoder.dtype).tolist() == want
+    assert "river" in encoder.known and not {"River", "RIVER"} & encoder.known.keys()
+
+
 def test_neighbours_share_a_sequence():
     docs = [np.array([10 * (i % 4) + 1, 10 * (i % 4) + 2, 5], "<u2") for i in range(40)]
     index = p.ShardIndex(docs, np.r_[np.ones(5), 0.01, np.ones(40)].astype(np.float32), 3.0)
