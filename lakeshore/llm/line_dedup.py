@@ -115,15 +115,15 @@ def _side_size(length: Column) -> Column:
     return (F.floor((length - F.col("stretch")) / (2 * step)) * step).cast("int")
 
 
-def _sides() -> Column:
-    """A line's beginning and end, of the sizes that it shares with lines up to ``stretch`` longer."""
-    keys = []
-    for longer in (F.lit(0), F.col("stretch")):
-        size = _side_size(F.char_length("line") + longer)
-        for ending, part in ((False, F.substring("line", F.lit(1), size)), (True, F.substring("line", -size, size))):
-            bucket = F.xxhash64("stretch", F.lit(ending), size, part)
-            keys.append(F.struct(bucket.alias("bucket"), size.alias("size"), F.lit(ending).alias("ending")))
-    return F.array(*keys)
+def _sides(lines: DataFrame) -> DataFrame:
+    """Each line's beginning and end as a ``bucket``, of the sizes that it shares with lines up to ``stretch`` longer."""
+    # A row for each side and size first: Java does not compile the long method that computes all of them at once.
+    ways = F.array(*[F.struct(F.lit(n).alias("longer"), F.lit(ending).alias("ending")) for n in (0, 1) for ending in (False, True)])
+    sides = lines.select("line_id", "line", "stretch", F.char_length("line").alias("length"), F.explode(ways).alias("way"))
+    size = _side_size(F.col("length") + F.col("way.longer") * F.col("stretch")).alias("size")
+    sides = sides.select("line_id", "line", "stretch", "length", size, "way.ending")
+    part = F.when(F.col("ending"), F.substring("line", -F.col("size"), F.col("size"))).otherwise(F.substring("line", F.lit(1), F.col("size")))
+    return sides.select("line_id", "stretch", "length", F.xxhash64("stretch", "ending", "size", part).alias("bucket"), "size", "ending")
 
 
 def _parts() -> Column:
@@ -164,8 +164,7 @@ def line_groups(lines: DataFrame) -> DataFrame:
     them apart by what the stretch ``begins`` with, or has null there.
     """
     length = F.char_length("line")
-    dealt = lines.select("line_id", "stretch", length.alias("length"), F.explode(_sides()).alias("side"))
-    met = _meeting(dealt.select("line_id", "stretch", "length", "side.*", F.lit(True).alias("filed")))
+    met = _meeting(_sides(lines).withColumn("filed", F.lit(True)))
     # A bucket's lines are of few lengths, as it holds beginnings or ends of one size.
     lengths = met.groupBy("bucket").agg(F.collect_set("length").alias("lengths"))
     fits = lambda whole: whole.between(F.col("length"), F.col("length") + F.col("stretch")) & (_side_size(whole) == F.col("size"))
@@ -262,7 +261,7 @@ def line_classes(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
         # Lines of exactly this length are compared with shorter and with longer ones.
         long = F.when(length >= max(min_chars, LONG_CHARS), STRETCH_CHARS)
         short = F.when(length.between(max(min_chars, 2 * edits + 2), LONG_CHARS), edits)
-        compared = lines.select("line_id", "line", F.explode(F.array_compact(F.array(long, short))).alias("stretch"))
+        compared = lines.select("line_id", "line", F.explode(F.array(long, short)).alias("stretch")).where("stretch IS NOT NULL")
         groups = stage(line_groups(compared), "line-groups")
         firsts = groups.groupBy("bucket").agg(F.min("line_id").alias("b"))
         links = groups.join(bounded_broadcast(firsts, computed=True), "bucket").select(F.col("line_id").alias("a"), "b")

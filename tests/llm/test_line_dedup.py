@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,11 @@ def test_edit_distance_matches_the_plain_one(spark):
     for edits in (1, 2, 3):
         near = {(r.a, r.b) for r in table.where(d.within_edits(F.col("x"), F.col("y"), edits)).collect()}
         assert near == {(a, b) for a, b in pairs if distance(a, b) <= edits}
+
+
+def test_java_compiles_the_code_for_sides(spark, capsys):
+    lines = spark.range(9).selectExpr("cast(cast(id as string) as binary) line_id", "repeat(cast(id as string), 50) line", "12 stretch")
+    d._sides(lines).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Longer methods are interpreted.
+    assert sizes and max(sizes) < 8000
